@@ -34,7 +34,7 @@ def feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES,
         StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withMean=True, withStd=True),
         StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True),
         VectorAssembler(inputCols=["numeric_scaled", *ohe], outputCol=out),
     ]
 
