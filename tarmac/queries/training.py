@@ -203,3 +203,18 @@ def ensure_model(spark: SparkSession, base_dir: str):
     if not is_complete_output(spark, path + "/metadata"):
         train_and_select(spark, base_dir)
     return models.load_model(path)
+
+
+# Lookup attributes and the key column they describe.
+_DERIVED_FROM = {"Origin_City": "Origin", "Origin_State": "Origin", "Dest_City": "Dest", "Dest_State": "Dest"}
+
+
+def choose_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which profiled columns enter the delay model, from label correlation, collinearity,
+    level spread, cardinality and the outlier view of the cleaned training rows."""
+    from tarmac.operators.selection import choose_features
+    numeric = [c for c in TRAINING_MEASURES if c != "ArrDelay"]
+    categorical = ["Year", "Month", "DayofMonth", "DayOfWeek", "IsWeekend", "DepHour", "UniqueCarrier",
+                   "Origin", "Origin_City", "Origin_State", "Dest", "Dest_City", "Dest_State", "PlaneManufacturer"]
+    return choose_features(spark, pre_outlier(spark, base_dir), numeric, categorical, "ArrDelay",
+                           TRAINING_MEASURES, _DERIVED_FROM)
