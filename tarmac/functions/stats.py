@@ -87,7 +87,9 @@ def whitening_matrix(cov: np.ndarray, columns: Sequence[str]) -> np.ndarray:
     except np.linalg.LinAlgError as exc:
         raise SingularCovarianceError(
             f"covariance of {', '.join(columns)} is singular") from exc
-    diag = np.abs(np.diag(chol))
-    if diag.min() <= 1e-12 * max(diag.max(), 1e-300):
+    # L_kk^2 / S_kk is the share of column k's variance not explained by the earlier
+    # columns; a share at rounding level means the column is (nearly) collinear.
+    unexplained = np.diag(chol) ** 2 / np.diag(cov)
+    if not np.all(unexplained > 1e-10):
         raise SingularCovarianceError(f"covariance of {', '.join(columns)} is singular")
     return np.linalg.solve(chol, np.eye(len(columns)))

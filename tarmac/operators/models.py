@@ -34,6 +34,16 @@ def linear(label: str = "ArrDelay", reg: float = 0.1, l1: float = 0.0) -> Linear
                             regParam=reg, elasticNetParam=l1, standardization=True, fitIntercept=True)
 
 
+def ridge_with_sample_deviation(n: int, label: str = "ArrDelay", reg: float = 0.1) -> LinearRegression:
+    """Ridge whose penalty is reg / s * diag(C), s being the label's sample deviation.
+
+    MLlib scales the penalty by the label's population deviation; over n rows
+    that equals a regularisation of reg * sqrt((n - 1) / n) against the sample one.
+    """
+    scale = ((n - 1) / n) ** 0.5 if n > 1 else 1.0
+    return linear(label, reg * scale, 0.0)
+
+
 def tree(label: str = "ArrDelay", max_depth: int = 5, seed: int = 42) -> DecisionTreeRegressor:
     return DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION,
                                  maxDepth=max_depth, seed=seed, maxBins=32, impurity="variance")

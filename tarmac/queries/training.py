@@ -125,7 +125,8 @@ def _fit(spark: SparkSession, base_dir: str, estimator):
 
 def fit_ridge_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ridge coefficients (L2 weight 0.1 on standardised coefficients) per named slot, and the intercept."""
-    _, model = _fit(spark, base_dir, models.linear())
+    df = build_training_table(spark, base_dir)
+    model = models.fit_pipeline(df, models.ridge_with_sample_deviation(df.count()))
     return spark.createDataFrame(models.coefficients(model), "feature string, coefficient double")
 
 
