@@ -1,6 +1,6 @@
 """Command line: score a later year's flight file with a saved delay model.
 
-    spark-submit -m tarmac.cli FLIGHTS PLANES MODEL
+    spark-submit tarmac/cli.py FLIGHTS PLANES MODEL    (or: python -m tarmac.cli ...)
 
 FLIGHTS is a CSV file (plain or bz2; several may be given, comma-separated)
 or a Parquet dataset; PLANES is the aircraft registry as CSV or Parquet.

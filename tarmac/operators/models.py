@@ -17,6 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,11 +205,16 @@ def save_model(model, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved cross-validated model's best model, or a plain pipeline model."""
-    try:
+    """Load a saved cross-validated model's best model, or a plain pipeline model.
+
+    The saved metadata names the model class, so the right reader is picked
+    without a failed attempt.
+    """
+    spark = SparkSession.getActiveSession()
+    meta = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
+    if meta["class"].endswith("CrossValidatorModel"):
         return CrossValidatorModel.load(path).bestModel
-    except Exception:
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def predict(model, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

@@ -26,9 +26,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Session setting naming a workspace, so separate runs or teams sharing one
+# checkpoint folder keep separate intermediate tables and models.
+WORKSPACE_CONF = "spark.tarmac.workspace"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under `<shared root>/tarmac/`."""
-    return "/".join([shared_root(spark), "tarmac", *parts])
+    """A path under `<shared root>/tarmac/<workspace>/`."""
+    workspace = spark.conf.get(WORKSPACE_CONF, None) or "default"
+    return "/".join([shared_root(spark), "tarmac", workspace, *parts])
 
 
 def _fs_and_path(spark: SparkSession, path: str):
