@@ -1,12 +1,16 @@
-"""Command line: score a later year's flight file with a saved delay model.
+"""Command line for the two batch jobs.
 
-    spark-submit tarmac/cli.py FLIGHTS PLANES MODEL    (or: python -m tarmac.cli ...)
+    python -m tarmac.cli train FLIGHTS PLANES AIRPORTS OUT
+        Raw flight CSV files (comma-separated list; plain or bz2) and the
+        aircraft and airport CSV lists to the model-ready table, then model
+        selection; the table, stage counts and selected model go under OUT.
 
-FLIGHTS is a CSV file (plain or bz2; several may be given, comma-separated)
-or a Parquet dataset; PLANES is the aircraft registry as CSV or Parquet.
-Prints rows scored, RMSE and R-squared. The schema is validated before
-any other work; any error ends the run with a failure status, and the
-session is stopped at the end either way.
+    python -m tarmac.cli score FLIGHTS PLANES MODEL
+        Validate a later year's flight file (CSV or Parquet), prepare it,
+        score it with a saved model and print rows scored, RMSE and R-squared.
+
+The same module runs under spark-submit. Any error ends the run with a
+failure status, and the session is stopped at the end either way.
 """
 
 from __future__ import annotations
@@ -15,8 +19,8 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.plans.evaluation import score_and_evaluate
 from tarmac.sources.files import scan_csv_typed
 from tarmac.sources.schema import FLIGHT_SCHEMA
 
@@ -30,20 +34,42 @@ def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def train(spark: SparkSession, flights: str, planes: str, airports: str, out: str) -> None:
+    from tarmac.operators import models
+    from tarmac.operators.sampling import assign_parts, sample_rows
+    from tarmac.plans.training import TrainingTable, build_training_table, read_raw_inputs
+    f, p, a = read_raw_inputs(spark, flights.split(","), planes, airports)
+    table = build_training_table(spark, f, p, a, TrainingTable(out))
+    parts = assign_parts(sample_rows(table, 0.2, seed=42), (0.8, 0.2), ("train", "test"), seed=42).persist()
+    try:
+        sel = models.select_model(parts.filter(F.col("part") == "train").drop("part"),
+                                  parts.filter(F.col("part") == "test").drop("part"), models.default_candidates())
+        models.save_model(sel.best_model, out + "/delay_model")
+    finally:
+        parts.unpersist()
+    for row in sel.rows:
+        print(dict(zip(["family", "max_depth", "max_iter", "reg_param", "cv_rmse", "selected", "test_rmse",
+                        "test_r2"], row)))
+
+
+def score(spark: SparkSession, flights: str, planes: str, model: str) -> None:
+    from tarmac.plans.evaluation import score_and_evaluate
+    row = score_and_evaluate(_read(spark, flights, FLIGHT_SCHEMA), _read(spark, planes), model).first()
+    print(f"rows scored: {row['rows_scored']}\nRMSE: {row['rmse']:.4f} minutes\nR2: {row['r2']}")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
-    if len(args) != 3:
+    commands = {"train": (train, 4), "score": (score, 3)}
+    if not args or args[0] not in commands or len(args) - 1 != commands[args[0]][1]:
         print(__doc__, file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("tarmac-score").getOrCreate()
+    spark = SparkSession.builder.appName(f"tarmac-{args[0]}").getOrCreate()
     try:
-        flights = _read(spark, args[0], FLIGHT_SCHEMA)
-        planes = _read(spark, args[1])
-        row = score_and_evaluate(flights, planes, args[2]).first()
-        print(f"rows scored: {row['rows_scored']}\nRMSE: {row['rmse']:.4f} minutes\nR2: {row['r2']}")
+        commands[args[0]][0](spark, *args[1:])
         return 0
     except Exception:
-        logging.getLogger(__name__).exception("scoring failed")
+        logging.getLogger(__name__).exception("%s failed", args[0])
         return 1
     finally:
         spark.stop()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,30 +40,30 @@ def require_non_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
-def audit_columns(spark: SparkSession, columns: Sequence[str],
-                  leakage: Sequence[str] = LEAKAGE_COLUMNS,
+def audit_columns(df: DataFrame, leakage: Sequence[str] = LEAKAGE_COLUMNS,
                   status: Sequence[str] = STATUS_COLUMNS,
                   expected_kept: int | None = None) -> DataFrame:
-    """Classify columns as 'leakage', 'status' or 'kept', then check the drop.
+    """Classify the frame's columns as 'leakage', 'status' or 'kept', then check the drop.
 
-    Fails when a leakage or status column would survive the drop, or when
-    the number of kept columns differs from `expected_kept`
-    (by default: all columns minus the leakage and status ones).
+    The leakage and status columns are dropped from the frame's schema; the
+    audit fails when one of them survives, or when the number of remaining
+    columns differs from `expected_kept` (by default: all columns minus the
+    leakage and status ones).
     """
+    columns = df.columns
     rows = []
     for c in columns:
         role = "leakage" if c in leakage else "status" if c in status else "kept"
         rows.append((c, role, role == "kept"))
-    kept_after_drop = [c for c in columns if c not in set(leakage) | set(status)]
-    survivors = [c for c in kept_after_drop if c in leakage or c in status]
+    remaining = df.drop(*leakage).drop(*status).columns
+    survivors = [c for c in remaining if c in leakage or c in status]
     if survivors:
         raise ColumnAuditError(f"forbidden columns survive the drop: {survivors}")
     if expected_kept is None:
         expected_kept = len(columns) - len(leakage) - len(status)
-    if len(kept_after_drop) != expected_kept:
-        raise ColumnAuditError(
-            f"{len(kept_after_drop)} columns kept, expected {expected_kept}")
-    return spark.createDataFrame(rows, "column string, role string, kept boolean")
+    if len(remaining) != expected_kept:
+        raise ColumnAuditError(f"{len(remaining)} columns kept, expected {expected_kept}")
+    return df.sparkSession.createDataFrame(rows, "column string, role string, kept boolean")
 
 
 def sanitize_strings(df: DataFrame, tokens: tuple[str, ...] = ("None",)) -> DataFrame:

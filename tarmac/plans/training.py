@@ -185,3 +185,21 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
         .coalesce(1).write.mode("overwrite").parquet(out.stage_counts)
     result = spark.read.parquet(out.model_ready)
     return require_rows(result, "outlier removal")
+
+
+def read_raw_inputs(spark: SparkSession, flight_paths, planes_path: str, airports_path: str,
+                    null: str = "NA") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw CSV inputs of the build: flight files (plain or bz2) under the declared 29-column
+    schema, and the aircraft and airport lists with `null` as the missing-value text.
+
+    Lookup text stays text (build years are parsed later, so a malformed year
+    only nulls that row's age); airport coordinates are read as doubles.
+    """
+    from tarmac.sources.files import scan_csv_typed
+    from tarmac.sources.schema import FLIGHT_SCHEMA
+    flights = scan_csv_typed(spark, flight_paths, FLIGHT_SCHEMA, null)
+    lookups = spark.read.option("header", True).option("nullValue", null)
+    planes = lookups.csv(planes_path)
+    airports = lookups.csv(airports_path).withColumns({
+        "lat": F.col("lat").try_cast("double"), "long": F.col("long").try_cast("double")})
+    return flights, planes, airports

@@ -22,7 +22,7 @@ def describe_flight_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def leakage_column_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every flight column classified as 'leakage', 'status' or 'kept'; fails when a forbidden
     column would survive or the kept count is not 29 - 10 - 2."""
-    return audit_columns(spark, tables.flights(spark, base_dir).columns, expected_kept=29 - 10 - 2)
+    return audit_columns(tables.flights(spark, base_dir), expected_kept=29 - 10 - 2)
 
 
 def completed_flights(spark: SparkSession, base_dir: str) -> DataFrame:

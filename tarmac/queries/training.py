@@ -18,7 +18,8 @@ from tarmac.operators.profile import correlation_matrix, moments
 from tarmac.operators.sampling import assign_parts, sample_rows
 from tarmac.plans.training import STAGES, TrainingTable, build_training_table as build
 from tarmac.sources import tables
-from tarmac.sources.schema import CATEGORICAL_FEATURES, MODEL_COLUMNS, TRAINING_MEASURES
+from tarmac.sources.contracts import validate_schema
+from tarmac.sources.schema import CATEGORICAL_FEATURES, FLIGHT_SCHEMA, MODEL_COLUMNS, TRAINING_MEASURES
 from tarmac.storage import input_fingerprint, is_complete_output, work_path
 
 _BUILD_LOCK = threading.Lock()
@@ -36,8 +37,9 @@ def ensure_training_table(spark: SparkSession, base_dir: str) -> TrainingTable:
     loc = training_location(spark, base_dir)
     with _BUILD_LOCK:
         if not (is_complete_output(spark, loc.model_ready) and is_complete_output(spark, loc.stage_counts)):
-            build(spark, tables.flights(spark, base_dir), tables.planes(spark, base_dir),
-                  tables.airports(spark, base_dir), loc)
+            flights = tables.flights(spark, base_dir)
+            validate_schema(spark, flights.schema, FLIGHT_SCHEMA, raise_on_error=True)
+            build(spark, flights, tables.planes(spark, base_dir), tables.airports(spark, base_dir), loc)
     return loc
 
 

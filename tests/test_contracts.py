@@ -63,10 +63,13 @@ def test_typed_csv_rejects_a_reordered_header(spark, tmp_path):
 
 
 def test_column_audit_counts_seventeen_kept(spark):
-    df = audit_columns(spark, list(FLIGHT_COLUMNS), expected_kept=17)
+    flights = spark.createDataFrame([], FLIGHT_SCHEMA)
+    df = audit_columns(flights, expected_kept=17)
     assert df.filter("kept").count() == 17
     with pytest.raises(ColumnAuditError):
-        audit_columns(spark, list(FLIGHT_COLUMNS), expected_kept=18)
+        audit_columns(flights, expected_kept=18)
+    with pytest.raises(ColumnAuditError):
+        audit_columns(flights.drop("Year"), expected_kept=17)
 
 
 def test_empty_input_stops(spark):
