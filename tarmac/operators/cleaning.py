@@ -96,3 +96,48 @@ def deduplicate(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     if not ignore:
         return df.dropDuplicates()
     return df.dropDuplicates([c for c in df.columns if c not in set(ignore)])
+
+
+def filter_domain(df: DataFrame, label: str = "ArrDelay", non_negative: str = "PlaneAge",
+                  allow_null: bool = True) -> DataFrame:
+    """Rows with a label and a non-negative `non_negative` column (null allowed when `allow_null`)."""
+    ok = F.col(non_negative) >= 0
+    if allow_null:
+        ok = F.col(non_negative).isNull() | ok
+    return df.filter(F.col(label).isNotNull() & ok)
+
+
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fix the column set and order."""
+    return df.select(*cols)
+
+
+def lookup_rows(df: DataFrame, equals: dict, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose columns equal the given values (a pushed-down equality filter), projected."""
+    out = df
+    for c, v in equals.items():
+        out = out.filter(F.col(c) == F.lit(v))
+    return out.select(*cols) if cols else out
+
+
+def safe_cast(df: DataFrame, schema: T.StructType, tokens: tuple[str, ...] = ("None",)) -> DataFrame:
+    """Clean every column as text (trim, placeholder to null) and restore its target type;
+    a value that does not parse becomes null. One projection."""
+    out = []
+    for f in schema.fields:
+        text = sanitize_text(F.col(f.name).cast("string"), tokens)
+        out.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
+    return df.select(*out)
+
+
+def normalize_categories(df: DataFrame, lower: Sequence[str] = ("PlaneManufacturer",),
+                         trim: Sequence[str] = ("UniqueCarrier", "Origin", "Dest")) -> DataFrame:
+    """Trim and lower-case the `lower` columns; trim the `trim` columns."""
+    changes = {c: F.lower(F.trim(F.col(c))) for c in lower if c in df.columns}
+    changes.update({c: F.trim(F.col(c)) for c in trim if c in df.columns})
+    return df.withColumns(changes)
+
+
+def prepare_label(df: DataFrame, label: str = "ArrDelay") -> DataFrame:
+    """Label cast to double; rows without a label dropped."""
+    return df.withColumn(label, F.col(label).cast("double")).filter(F.col(label).isNotNull())

@@ -23,18 +23,38 @@ from tarmac.sources.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 FEATURES = "features"
 
 
+def assemble_numeric(cols: Sequence[str] = NUMERIC_FEATURES, out: str = "numeric_raw") -> VectorAssembler:
+    """Pack numeric columns into one vector; a null is an error."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
+
+
+def standardize(col: str = "numeric_raw", out: str = "numeric_scaled") -> StandardScaler:
+    """Centre and divide by the sample deviation; a constant column gives 0."""
+    return StandardScaler(inputCol=col, outputCol=out, withMean=True, withStd=True)
+
+
+def index_categories(cols: Sequence[str] = CATEGORICAL_FEATURES) -> StringIndexer:
+    """Index levels by falling frequency, ties by level; null and unseen get the last index."""
+    return StringIndexer(inputCols=list(cols), outputCols=[f"{c}_idx" for c in cols], handleInvalid="keep",
+                         stringOrderType="frequencyDesc")
+
+
+def one_hot(cols: Sequence[str] = CATEGORICAL_FEATURES) -> OneHotEncoder:
+    """One slot per seen level; the dropped last slot is the null/unseen index, so it encodes as zeros."""
+    return OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_ohe" for c in cols],
+                         dropLast=True)
+
+
 def feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES,
                    categorical: Sequence[str] = CATEGORICAL_FEATURES,
                    out: str = FEATURES) -> list:
     """Unfitted stages: assemble and scale numerics, index and one-hot categoricals, concatenate."""
-    idx = [f"{c}_idx" for c in categorical]
     ohe = [f"{c}_ohe" for c in categorical]
     return [
-        VectorAssembler(inputCols=list(numeric), outputCol="numeric_raw", handleInvalid="error"),
-        StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withMean=True, withStd=True),
-        StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True),
+        assemble_numeric(numeric),
+        standardize(),
+        index_categories(categorical),
+        one_hot(categorical),
         VectorAssembler(inputCols=["numeric_scaled", *ohe], outputCol=out),
     ]
 

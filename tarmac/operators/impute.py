@@ -31,9 +31,13 @@ def apply_group_means(df: DataFrame, means: DataFrame, col: str, keys: Sequence[
     The column becomes double. The means table has one row per group, so it
     is broadcast when its size is proven small and shuffle-joined otherwise.
     """
-    out = df.join(bounded_broadcast(means), list(keys), "inner")
-    return (out.withColumn(col, F.coalesce(F.col(col).cast("double"), F.col("__group_mean")))
-            .drop("__group_mean").select(*df.columns))
+    right = bounded_broadcast(means.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
+                                           "__group_mean"))
+    # Null-safe equality: a null key is a group of its own, as in the aggregation.
+    cond = [df[k].eqNullSafe(right[f"__key_{i}"]) for i, k in enumerate(keys)]
+    out = df.join(right, cond, "inner")
+    return out.select(*[F.coalesce(F.col(c).cast("double"), F.col("__group_mean")).alias(c) if c == col
+                        else df[c] for c in df.columns])
 
 
 def impute_group_mean(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
@@ -53,6 +57,14 @@ def lower_median(df: DataFrame, col: str) -> DataFrame:
         F.count(col).alias("n"))
 
 
+def impute_median(df: DataFrame, col: str, flag: str | None = None) -> DataFrame:
+    """Fill nulls of `col` with the lower median of its present values (unchanged when none)."""
+    median = lower_median(df, col).first()["median"]
+    if median is None:
+        return df.withColumn(flag, F.col(col).isNull()) if flag else df
+    return fill_with(df, col, median, flag)
+
+
 def approx_quantile(df: DataFrame, col: str, p: float = 0.5, rel_err: float = 0.001) -> DataFrame:
     """One row (value, n): an observed value whose rank is within rel_err * n of p * n."""
     accuracy = max(1, int(round(1.0 / rel_err)))

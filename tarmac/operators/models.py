@@ -81,6 +81,25 @@ def rmse(scored: DataFrame, label: str = "ArrDelay") -> float:
     return regression_metrics(scored, label).first()["rmse"]
 
 
+def r2(scored: DataFrame, label: str = "ArrDelay") -> float | None:
+    return regression_metrics(scored, label).first()["r2"]
+
+
+def param_grid(estimator, axes: dict[str, list]) -> list:
+    """Cartesian grid of parameter maps, e.g. {"maxDepth": [5, 8]}."""
+    builder = ParamGridBuilder()
+    for name, values in axes.items():
+        builder = builder.addGrid(estimator.getParam(name), values)
+    return builder.build()
+
+
+def top_coefficients(model: PipelineModel, k: int = 20) -> list[tuple[int, str, float, float]]:
+    """(rank, slot, coefficient, |coefficient|) of the k largest coefficients, ties by name."""
+    coefs = [(n, c) for n, c in coefficients(model) if n != "intercept"]
+    ranked = sorted(coefs, key=lambda nc: (-abs(nc[1]), nc[0]))[:k]
+    return [(i + 1, n, c, abs(c)) for i, (n, c) in enumerate(ranked)]
+
+
 def final_stage(model: PipelineModel):
     return model.stages[-1]
 

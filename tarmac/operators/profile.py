@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import safe_ratio
 
 
 def _stack(names: Sequence[str], value_cols: Sequence[str], out: str) -> Column:
@@ -221,5 +220,10 @@ def top_values(df: DataFrame, col: str, k: int = 10, name: str = "value",
                       F.col(col).alias(name), count_name)
 
 
-def ratio(num: Column, den: Column) -> Column:
-    return safe_ratio(num, den)
+def preview(df: DataFrame, cols: Sequence[str] | None = None, n: int = 5,
+            order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first n rows; with `order_by`, a deterministic top-n (planned as a take-ordered)."""
+    out = df.select(*cols) if cols else df
+    if order_by:
+        out = out.orderBy(*order_by)
+    return out.limit(n)

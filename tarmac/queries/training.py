@@ -134,12 +134,9 @@ def fit_ridge_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 ridge coefficients largest in absolute value, ties by name."""
-    coefs = fit_ridge_regression(spark, base_dir).filter(F.col("feature") != "intercept")
-    ranked = coefs.withColumn("abs_coefficient", F.abs("coefficient")) \
-        .orderBy(F.col("abs_coefficient").desc(), F.col("feature").asc()).limit(20)
-    rows = ranked.collect()
-    return spark.createDataFrame([(i + 1, r["feature"], r["coefficient"], r["abs_coefficient"])
-                                  for i, r in enumerate(rows)],
+    df = build_training_table(spark, base_dir)
+    model = models.fit_pipeline(df, models.ridge_with_sample_deviation(df.count()))
+    return spark.createDataFrame(models.top_coefficients(model, 20),
                                  "rank int, feature string, coefficient double, abs_coefficient double")
 
 

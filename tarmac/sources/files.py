@@ -56,3 +56,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def scan_dimensions(spark: SparkSession, paths: dict[str, str], null: str = "NA") -> dict[str, DataFrame]:
+    """Named lookup tables from CSV files with a header, all columns as text and `null` as missing."""
+    reader = spark.read.option("header", True).option("nullValue", null)
+    return {name: reader.csv(path) for name, path in paths.items()}
