@@ -20,11 +20,27 @@ from tarmac.functions.columns import normalize_key
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def is_bounded(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when `dim` has at most `max_rows` rows; the count stops after max_rows + 1."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint for a lookup table of proven size, the table itself otherwise."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if is_bounded(dim, max_rows) else dim
+
+
+def _left_join(facts: DataFrame, right: DataFrame, fact_key: Column, right_key: str,
+               max_broadcast_rows: int) -> DataFrame:
+    """Left join on one key. A small lookup is broadcast. A large one is shuffle-joined
+    only by the rows that can match: rows with a null key, which may be many, skip the
+    shuffle and get null lookup columns, so they cannot pile up in one task."""
+    if is_bounded(right, max_broadcast_rows):
+        return facts.join(F.broadcast(right), fact_key == right[right_key], "left")
+    matched = facts.filter(fact_key.isNotNull()).join(right, fact_key == right[right_key], "left")
+    nulls = facts.filter(fact_key.isNull()).select(
+        *facts.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    return matched.unionByName(nulls)
 
 
 def prepare_dimension(dim: DataFrame, required: Sequence[str], rename: Mapping[str, str]) -> DataFrame:
@@ -46,8 +62,10 @@ def enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     fk: Column = normalize_key(fact_key) if normalized else F.col(fact_key)
     key_name = "__lookup_key"
     right = dim.withColumn(key_name, normalize_key(dim_key) if normalized else F.col(dim_key)).drop(dim_key)
-    right = bounded_broadcast(right, max_broadcast_rows)
-    joined = facts.join(right, fk == right[key_name], how)
+    if how == "left":
+        joined = _left_join(facts, right, fk, key_name, max_broadcast_rows)
+    else:
+        joined = facts.join(bounded_broadcast(right, max_broadcast_rows), fk == right[key_name], how)
     return joined.drop(key_name)
 
 
@@ -66,8 +84,11 @@ def enrich_roles(facts: DataFrame, dim: DataFrame, dim_key: str, roles: Mapping[
         key_name = f"__{prefix}_key"
         right = dim.select(F.col(dim_key).alias(key_name),
                            *[F.col(src).alias(f"{prefix}_{suffix}") for src, suffix in columns])
-        right = bounded_broadcast(right, max_broadcast_rows)
-        out = out.join(right, F.col(fact_key) == right[key_name], how).drop(key_name)
+        if how == "left":
+            out = _left_join(out, right, F.col(fact_key), key_name, max_broadcast_rows).drop(key_name)
+        else:
+            out = out.join(bounded_broadcast(right, max_broadcast_rows), F.col(fact_key) == right[key_name],
+                           how).drop(key_name)
     return out
 
 

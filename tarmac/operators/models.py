@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -178,33 +179,36 @@ def select_model(train: DataFrame, test: DataFrame, candidates: Sequence[Candida
     """Cross-validate each candidate on `train`, pick the lowest mean RMSE (earlier wins
     ties), refit the winner on all of `train` and measure it on `test`.
 
-    A failing candidate is logged and recorded with a null score; when every
-    candidate fails, the selection raises. Each candidate is timed.
+    Up to `parallelism` candidates are cross-validated at once, each from its
+    own driver thread, so their Spark jobs share the cluster. A failing
+    candidate is logged and recorded with a null score; when every candidate
+    fails, the selection raises. Each candidate is timed.
     """
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
-    scores: list[float | None] = []
-    fitted: list[CrossValidatorModel | None] = []
-    for cand in candidates:
+
+    def run(cand: Candidate) -> tuple[float | None, CrossValidatorModel | None]:
         start = time.perf_counter()
         try:
             cv = CrossValidator(estimator=model_pipeline(cand.estimator),
                                 estimatorParamMaps=ParamGridBuilder().build(),
-                                evaluator=evaluator, numFolds=folds, seed=seed,
-                                parallelism=parallelism)
+                                evaluator=evaluator, numFolds=folds, seed=seed)
             cv_model = cv.fit(train)
-            scores.append(float(cv_model.avgMetrics[0]))
-            fitted.append(cv_model)
+            result = (float(cv_model.avgMetrics[0]), cv_model)
         except Exception as exc:  # a failing family must not stop the selection
             log.warning("candidate %s (depth %s) failed: %s", cand.family, cand.max_depth, exc)
-            scores.append(None)
-            fitted.append(None)
-        log.info("candidate %s depth=%s trained in %.1f s", cand.family, cand.max_depth,
+            result = (None, None)
+        log.info("candidate %s depth=%s cross-validated in %.1f s", cand.family, cand.max_depth,
                  time.perf_counter() - start)
-    ok = [i for i, s in enumerate(scores) if s is not None]
+        return result
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(run, candidates))
+    scores = [o[0] for o in outcomes]
+    ok = [i for i, sc in enumerate(scores) if sc is not None]
     if not ok:
         raise RuntimeError("every candidate model failed to train")
     best = min(ok, key=lambda i: (scores[i], i))
-    best_model = fitted[best]
+    best_model = outcomes[best][1]
     m = regression_metrics(best_model.bestModel.transform(test), label).first()
     sel = Selection(best_model=best_model, best_index=best)
     for i, cand in enumerate(candidates):

@@ -61,15 +61,29 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def covariance_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One wide row: count, means and sample covariances (upper triangle) over complete rows."""
-    complete = df.dropna(subset=list(cols))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(c).cast("double")).alias(f"mean_{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_samp(F.col(a).cast("double"), F.col(cols[j]).cast("double"))
-                        .alias(f"cov_{i}_{j}"))
-    return complete.agg(*aggs)
+    """One wide row: count n, means mean_i and sample covariances cov_i_j (i <= j) over
+    rows complete in all columns.
+
+    Two passes, the numerically stable textbook method: the first finds the
+    means, the second sums products of deviations from those means (as
+    literals). Plain sums are far cheaper per row than running co-moment
+    updates, and both passes combine partially on each task.
+    """
+    complete = df.dropna(subset=list(cols)).select(*[F.col(c).cast("double").alias(f"__x{i}")
+                                                     for i, c in enumerate(cols)])
+    first = complete.agg(F.count(F.lit(1)).alias("n"),
+                         *[F.avg(f"__x{i}").alias(f"mean_{i}") for i in range(len(cols))]).first()
+    n = first["n"]
+    means = [first[f"mean_{i}"] for i in range(len(cols))]
+    dev = [F.col(f"__x{i}") - F.lit(m if m is not None else 0.0) for i, m in enumerate(means)]
+    sums = [F.sum(dev[i] * dev[j]).alias(f"s_{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
+    second = complete.agg(*sums)
+    out = [F.lit(n).cast("bigint").alias("n")]
+    out += [F.lit(m).cast("double").alias(f"mean_{i}") for i, m in enumerate(means)]
+    out += [(F.col(f"s_{i}_{j}") / F.lit(n - 1)).alias(f"cov_{i}_{j}") if n > 1
+            else F.lit(None).cast("double").alias(f"cov_{i}_{j}")
+            for i in range(len(cols)) for j in range(i, len(cols))]
+    return second.select(*out)
 
 
 def _pairs_long(stats: DataFrame, cols: Sequence[str], value) -> DataFrame:

@@ -175,7 +175,8 @@ def _selection(spark: SparkSession, df: DataFrame, fraction: float | None, save_
     try:
         train = parts.filter(F.col("part") == "train").drop("part")
         test = parts.filter(F.col("part") == "test").drop("part")
-        sel = models.select_model(train, test, models.default_candidates())
+        # All four candidates are cross-validated concurrently.
+        sel = models.select_model(train, test, models.default_candidates(), parallelism=4)
         models.save_model(sel.best_model, save_to)
     finally:
         parts.unpersist()

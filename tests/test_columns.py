@@ -46,3 +46,13 @@ def test_null_status_flag_drops_the_row(spark):
     assert keep_completed(df).count() == 1
     assert keep_completed(df, drop_flags=True).columns == []
     assert F is not None
+
+
+def test_left_lookup_without_broadcast_keeps_null_keys(spark):
+    from tarmac.operators.enrich import enrich
+    facts = spark.createDataFrame([("N1", 1), (None, 2), ("N9", 3), (None, 4)], "TailNum string, v int")
+    dim = spark.createDataFrame([("N1", "1996"), ("N1", "1997")], "tailnum string, PlaneYear string")
+    small = sorted((r.v, r.PlaneYear) for r in enrich(facts, dim, "TailNum", "tailnum").collect())
+    large = sorted((r.v, r.PlaneYear) for r in
+                   enrich(facts, dim, "TailNum", "tailnum", max_broadcast_rows=1).collect())
+    assert small == large == [(1, "1996"), (1, "1997"), (2, None), (3, None), (4, None)]
