@@ -56,3 +56,10 @@ def test_left_lookup_without_broadcast_keeps_null_keys(spark):
     large = sorted((r.v, r.PlaneYear) for r in
                    enrich(facts, dim, "TailNum", "tailnum", max_broadcast_rows=1).collect())
     assert small == large == [(1, "1996"), (1, "1997"), (2, None), (3, None), (4, None)]
+
+
+def test_level_threshold_is_strictly_more_than_fifty(spark):
+    from tarmac.operators.profile import target_mean_by_level
+    rows = [("A", 1.0)] * 50 + [("B", 2.0)] * 51
+    df = spark.createDataFrame(rows, "c string, y double")
+    assert [r["level"] for r in target_mean_by_level(df, ["c"], "y", 50).collect()] == ["B"]
