@@ -19,10 +19,13 @@ def fit_group_means(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
 
     A grouped aggregate (partial sums per task, then a shuffle of one row per
     group and task) replaces an unordered window, so a hot group never lands
-    whole in one task.
+    whole in one task. The result is checkpointed (an action), like any fit.
     """
-    return (df.groupBy(*keys).agg(F.round(F.avg(col)).alias("__group_mean"))
-            .filter(F.col("__group_mean").isNotNull()))
+    means = (df.groupBy(*keys).agg(F.round(F.avg(col)).alias("__group_mean"))
+             .filter(F.col("__group_mean").isNotNull()))
+    # Materialised once in the shared checkpoint folder, so sizing it for a broadcast
+    # and joining it do not each recompute the aggregate over the whole table.
+    return means.checkpoint(eager=True)
 
 
 def apply_group_means(df: DataFrame, means: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from tarmac.operators.cleaning import keep_completed
 from tarmac.operators.enrich import bounded_broadcast
 from tarmac.operators.profile import top_values
 from tarmac.operators.models import regression_metrics
+from tarmac.operators.punctuality import carrier_month_stats
 from tarmac.plans.training import aircraft_dimension
 from tarmac.sources import tables
 
@@ -39,18 +40,6 @@ def on_time_rate_by_carrier_month(spark: SparkSession, base_dir: str) -> DataFra
     return carrier_month_stats(tables.flights(spark, base_dir))
 
 
-def carrier_month_stats(flights: DataFrame) -> DataFrame:
-    """Punctuality counts per (trimmed carrier, Year, Month); null flags count in no flag column."""
-    arrived = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0) & F.col("ArrDelay").isNotNull()
-    counts = (flights.groupBy(F.trim("UniqueCarrier").alias("UniqueCarrier"), "Year", "Month")
-              .agg(F.count(F.lit(1)).alias("scheduled"),
-                   F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
-                   F.count_if(F.col("Diverted") == 1).alias("diverted"),
-                   F.count_if(arrived).alias("arrived"),
-                   F.count_if(arrived & (F.col("ArrDelay") < 15)).alias("on_time")))
-    return counts.withColumn("on_time_rate", safe_ratio(F.col("on_time"), F.col("arrived")))
-
-
 ON_TIME_RATE_BY_CARRIER_MONTH_SQL = """
 SELECT trim(UniqueCarrier) AS UniqueCarrier, Year, Month,
        count(*) AS scheduled,

@@ -14,7 +14,7 @@ from tarmac.operators.cleaning import keep_completed
 from tarmac.plans.scoring import derive_scoring_columns, match_aircraft, scoring_rows
 from tarmac.plans.training import model_columns
 from tarmac.operators.impute import impute_constants
-from tarmac.queries.reports import carrier_month_stats
+from tarmac.operators.punctuality import carrier_month_stats
 from tarmac.sources.schema import (
     FLIGHT_SCHEMA, SCORING_AIRCRAFT_FILLS, SCORING_NUMERIC_FILLS, SCORING_TEXT_FILLS,
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tarmac.plans.scoring import scoring_rows
-from tarmac.queries.reports import carrier_month_stats
+from tarmac.operators.punctuality import carrier_month_stats
 from tarmac.streaming import jobs
 from tarmac.streaming.sources import parquet_file_stream
 from tests import flightrows as fr
