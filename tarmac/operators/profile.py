@@ -142,21 +142,18 @@ def cardinality_profile(df: DataFrame, cols: Sequence[str], exact: bool = False,
                         rsd: float = 0.01) -> DataFrame:
     """(column, distinct, null_count) per column.
 
-    Approximate mode: one pass of HyperLogLog++ sketches (relative standard
-    deviation `rsd`) and null counts. Exact mode: values are unpivoted to
-    (column, value) pairs and deduplicated by one shuffle; partial
-    aggregation collapses repeats on each task first.
+    Values are first unpivoted to (column, value-as-text) pairs; text is
+    compared exactly and integers map to distinct decimal text. Approximate
+    mode: one HyperLogLog++ sketch per column (relative standard deviation
+    `rsd`) and a null count, in one pass; each task merges its rows into one
+    partial sketch per column. Exact mode: pairs are deduplicated by one
+    shuffle; partial aggregation collapses repeats on each task first.
     """
     cols = list(cols)
-    if not exact:
-        aggs = []
-        for i, c in enumerate(cols):
-            aggs += [F.approx_count_distinct(c, rsd).alias(f"__d{i}"),
-                     F.count_if(F.col(c).isNull()).alias(f"__z{i}")]
-        wide = df.agg(*aggs)
-        return wide.select(_stack(cols, [[f"__d{i}", f"__z{i}"] for i in range(len(cols))],
-                                  "column, distinct, null_count"))
     long = unpivot_text(df, cols)
+    if not exact:
+        return long.groupBy("column").agg(F.approx_count_distinct("level", rsd).alias("distinct"),
+                                          F.count_if(F.col("level").isNull()).alias("null_count"))
     per_value = long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("__c"))
     return per_value.groupBy("column").agg(
         F.count("level").alias("distinct"),
