@@ -46,18 +46,15 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column, n, mean, stddev, skewness, kurtosis) over each column's non-null values.
 
     stddev is the sample deviation; skewness and excess kurtosis use
-    population moments and are null for a constant column.
+    population moments and are null for a constant column. The columns are
+    unpivoted to (column, value) so that one small set of aggregates per
+    column runs in generated code, rather than one very wide aggregate.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(c).alias(f"__n{i}"), F.avg(x).alias(f"__m{i}"),
-                 F.stddev_samp(x).alias(f"__s{i}"), F.skewness(x).alias(f"__g{i}"),
-                 F.kurtosis(x).alias(f"__k{i}")]
-    wide = df.agg(*aggs)
-    return wide.select(_stack(cols, [[f"__n{i}", f"__m{i}", f"__s{i}", f"__g{i}", f"__k{i}"]
-                                     for i in range(len(cols))],
-                              "column, n, mean, stddev, skewness, kurtosis"))
+    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
+    long = df.select(F.expr(f"stack({len(cols)}, {stack}) as (column, x)"))
+    return long.groupBy("column").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.skewness("x").alias("skewness"), F.kurtosis("x").alias("kurtosis"))
 
 
 def covariance_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
