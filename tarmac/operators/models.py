@@ -131,18 +131,24 @@ def importances(model: PipelineModel) -> list[tuple[str, float]]:
 
 
 def cross_validate(df: DataFrame, estimator, k: int = 3, seed: int = 42,
-                   label: str = "ArrDelay") -> list[tuple[int, int, float]]:
-    """(fold, rows, rmse) per fold: the pipeline is refitted on the other folds each time."""
+                   label: str = "ArrDelay", parallelism: int = 3) -> list[tuple[int, int, float]]:
+    """(fold, rows, rmse) per fold: the pipeline is refitted on the other folds each time.
+
+    Folds are drawn once and persisted; up to `parallelism` folds are fitted
+    at once from separate driver threads.
+    """
     folded = assign_folds(df, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(fold: int) -> tuple[int, int, float]:
+        train = folded.filter(F.col("fold") != fold).drop("fold")
+        held = folded.filter(F.col("fold") == fold).drop("fold")
+        model = fit_pipeline(train, estimator)
+        m = regression_metrics(model.transform(held), label).first()
+        return fold, int(m["rows"]), m["rmse"]
+
     try:
-        results = []
-        for fold in range(1, k + 1):
-            train = folded.filter(F.col("fold") != fold).drop("fold")
-            held = folded.filter(F.col("fold") == fold).drop("fold")
-            model = fit_pipeline(train, estimator)
-            m = regression_metrics(model.transform(held), label).first()
-            results.append((fold, int(m["rows"]), m["rmse"]))
-        return results
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(run, range(1, k + 1)))
     finally:
         folded.unpersist()
 
