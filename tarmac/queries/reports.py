@@ -258,3 +258,33 @@ WHERE f.Cancelled = 0 AND f.Diverted = 0 AND f.ArrDelay IS NOT NULL
   AND p.year IS NOT NULL AND p.manufacturer IS NOT NULL
 GROUP BY 1 HAVING count(*) > 50
 """
+
+
+def route_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trimmed route and month: completed flights with a label, their mean arrival delay,
+    the route's mean in the previous calendar month, and the change between the two
+    (null when the route has no such flight in the previous month).
+
+    The comparison joins the monthly aggregate to itself shifted by one month, so
+    no route's flights are ever gathered in one task.
+    """
+    f = keep_completed(tables.flights(spark, base_dir)).filter(F.col("ArrDelay").isNotNull())
+    monthly = (f.groupBy(F.trim("Origin").alias("Origin"), F.trim("Dest").alias("Dest"), "Year", "Month")
+               .agg(F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("mean_arr_delay"))
+               .withColumn("__m", F.col("Year") * 12 + F.col("Month") - 1))
+    prev = monthly.select(F.col("Origin").alias("__o"), F.col("Dest").alias("__d"),
+                          (F.col("__m") + 1).alias("__next"), F.col("mean_arr_delay").alias("prev_mean_arr_delay"))
+    j = monthly.join(prev, (monthly["Origin"] == prev["__o"]) & (monthly["Dest"] == prev["__d"])
+                     & (monthly["__m"] == prev["__next"]), "left")
+    return j.select("Origin", "Dest", "Year", "Month", "flights", "mean_arr_delay", "prev_mean_arr_delay",
+                    (F.col("mean_arr_delay") - F.col("prev_mean_arr_delay")).alias("change"))
+
+
+ROUTE_DELAY_TREND_SQL = """
+WITH m AS (SELECT trim(Origin) AS Origin, trim(Dest) AS Dest, Year, Month, count(*) AS flights,
+                  avg(ArrDelay) AS mean_arr_delay, Year * 12 + Month - 1 AS mi
+           FROM flights WHERE Cancelled = 0 AND Diverted = 0 AND ArrDelay IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT a.Origin, a.Dest, a.Year, a.Month, a.flights, a.mean_arr_delay, b.mean_arr_delay AS prev_mean_arr_delay,
+       a.mean_arr_delay - b.mean_arr_delay AS change
+FROM m a LEFT JOIN m b ON a.Origin = b.Origin AND a.Dest = b.Dest AND a.mi = b.mi + 1
+"""
