@@ -75,11 +75,6 @@ def sanitize_strings(df: DataFrame, tokens: tuple[str, ...] = ("None",)) -> Data
     ])
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    cols = set(cols)
-    return df.select(*[F.trim(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def add_schedule_features(df: DataFrame, dep_time: str = "CRSDepTime",
                           day_of_week: str = "DayOfWeek") -> DataFrame:
     """Add DepHour (scheduled hour, 2400 gives 24) and IsWeekend (ISO 6 or 7)."""

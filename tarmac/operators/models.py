@@ -249,7 +249,3 @@ def load_model(path: str) -> PipelineModel:
 def predict(model, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     cols = list(keep) if keep is not None else df.columns
     return model.transform(df).select(*cols, F.col(PREDICTION).alias(PREDICTION))
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

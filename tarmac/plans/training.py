@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import asset_age, hour_of_hhmm, is_weekend
-from tarmac.operators.cleaning import deduplicate, keep_completed, sanitize_strings
+from tarmac.operators.cleaning import (
+    deduplicate, drop_leakage, keep_completed, require_non_null, sanitize_strings,
+)
 from tarmac.operators.enrich import enrich, enrich_roles, prepare_dimension, require_matches
 from tarmac.operators.impute import apply_group_means, fit_group_means, impute_group_mean
 from tarmac.operators.outliers import fit_mahalanobis, remove_outliers
 from tarmac.sources.contracts import require_rows
 from tarmac.sources.files import write_parquet
 from tarmac.sources.schema import (
-    COMPLETED_COLUMNS, ENRICHED_COLUMNS, MODEL_COLUMNS, TRAINING_MEASURES,
+    COMPLETED_COLUMNS, ENRICHED_COLUMNS, MODEL_COLUMNS, STATUS_COLUMNS, TRAINING_MEASURES,
 )
 from tarmac.storage import is_complete_output
 
@@ -45,7 +47,7 @@ AIRPORT_ROLE_COLUMNS = (("city", "City"), ("state", "State"), ("lat", "Lat"), ("
 
 def completed_flights(flights: DataFrame) -> DataFrame:
     """Completed flights without leakage and status columns (17 columns, values unchanged)."""
-    return keep_completed(flights).select(*COMPLETED_COLUMNS)
+    return drop_leakage(keep_completed(flights)).drop(*STATUS_COLUMNS).select(*COMPLETED_COLUMNS)
 
 
 def aircraft_dimension(planes: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
         filled = _observed(cleaned, "cleaned", obs)
         if median_age is not None:
             filled = filled.withColumn("PlaneAge", F.coalesce(F.col("PlaneAge"), F.lit(median_age)))
-        complete = _observed(filled.dropna(subset=list(TRAINING_MEASURES)), "complete", obs)
+        complete = _observed(require_non_null(filled, TRAINING_MEASURES), "complete", obs)
         write_parquet(complete, out.complete)
         counts.update({name: _count(o) for name, o in obs.items()})
     finally:

@@ -76,3 +76,15 @@ def test_empty_input_stops(spark):
     with pytest.raises(EmptyInputError):
         require_rows(spark.createDataFrame([], "a int"), "a stage")
     assert os.sep
+
+
+def test_inferred_csv_and_parquet_round_trip(spark, tmp_path, scratch):
+    from tarmac.sources.files import scan_csv, scan_parquet, write_parquet
+    _write(tmp_path / "x.csv", "a,b,c\n1,NA,x\n2,2.5,NA\n")
+    df = scan_csv(spark, str(tmp_path / "x.csv"))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
+    assert [tuple(r) for r in df.collect()] == [(1, None, "x"), (2, 2.5, None)]
+    write_parquet(df, scratch + "/t", partition_by=["a"])
+    write_parquet(df, scratch + "/t", partition_by=["a"])  # replaces, does not append
+    back = scan_parquet(spark, scratch + "/t")
+    assert back.count() == 2 and back.filter("a = 2").count() == 1
