@@ -29,7 +29,7 @@ def _paths(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
 
 
 def _holdout_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parquet_file_stream(spark, base_dir, HOLDOUT_PATTERN, max_files_per_trigger=1)
+    return parquet_file_stream(spark, base_dir, HOLDOUT_PATTERN, max_files_per_trigger=100)
 
 
 def stream_carrier_on_time_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,3 +55,22 @@ def test_scored_stream_equals_batch(spark, scratch):
     want = sorted((r["DepDelay"], r["PlaneAge"], round(r["prediction"], 9))
                   for r in model.transform(scoring_rows(batch1.unionByName(batch2), planes)).collect())
     assert got == want and len(got) == 80
+
+
+def test_prepared_and_quarantined_rows_account_for_every_input(spark, scratch):
+    landing = scratch + "/landing"
+    rows = _rows(30, 0, TailNum="N1") + _rows(5, 100, TailNum="N2") + _rows(4, 200, Cancelled=1) \
+        + [{"FlightNum": 300, "ArrDelay": None}, {"FlightNum": 301, "Diverted": None}]
+    batch = fr.flights(spark, *rows)
+    _land(batch.filter("FlightNum < 100"), landing, "a")
+    _land(batch.filter("FlightNum >= 100"), landing, "b")
+    planes = fr.planes(spark, [("N1", "BOEING", "1996"), ("N2", "Airbus", "2009")])
+    stream = parquet_file_stream(spark, landing + "/*", "*.parquet", schema=batch.schema, max_files_per_trigger=1)
+    jobs.await_all(jobs.prepare_scoring_stream(stream, planes, scratch + "/out", scratch + "/ckpt"))
+    prepared = spark.read.parquet(scratch + "/out/prepared")
+    quarantine = spark.read.parquet(scratch + "/out/quarantine")
+    reasons = {r["reason"]: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert reasons == {"negative aircraft age": 5, "not completed": 5, "null label": 1}
+    assert prepared.count() == 30 and prepared.count() + quarantine.count() == batch.count()
+    want = sorted(tuple(r) for r in scoring_rows(batch, planes).collect())
+    assert sorted(tuple(r) for r in prepared.drop("batch_id").collect()) == want
