@@ -91,8 +91,8 @@ def index_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index of each level of the four categorical predictors by falling frequency, plus the
     index null and unseen values receive."""
     df = model_ready(spark, base_dir)
-    fitted = encoding.fit_features(df)
-    levels = encoding.category_levels(fitted)
+    indexer = encoding.index_categories(CATEGORICAL_FEATURES).fit(df)
+    levels = {c: list(lv) for c, lv in zip(indexer.getInputCols(), indexer.labelsArray)}
     stack = ", ".join(f"'{c}', `{c}`" for c in CATEGORICAL_FEATURES)
     counts = (df.select(F.expr(f"stack({len(CATEGORICAL_FEATURES)}, {stack}) as (column, level)"))
               .groupBy("column", "level").agg(F.count(F.lit(1)).alias("count")))
