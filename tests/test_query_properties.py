@@ -117,3 +117,31 @@ def test_selection_scoring_and_round_trip(spark, small):
     trip = scoring.model_round_trip(spark, small)
     assert trip.filter(F.col("prediction_before") != F.col("prediction_after")).count() == 0
     assert trip.count() == metrics["rows_scored"]
+
+
+def test_index_fill_values_and_names_against_brute_force(spark, small):
+    table = training.build_training_table(spark, small).toPandas()
+    index = {(r["column"], r["level"]): (r["count"], r["index"]) for r in training.index_categories(spark, small).collect()}
+    for c in ("UniqueCarrier", "Origin", "Dest", "PlaneManufacturer"):
+        counts = table[c].value_counts(dropna=True)
+        ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        for i, (level, n) in enumerate(ordered):
+            assert index[(c, level)] == (n, i)
+        assert index[(c, None)] == (int(table[c].isna().sum()), len(ordered))
+    fills = {r["column"]: r["fill_value"] for r in training.fit_fill_values(spark, small).collect()}
+    for c in ("CRSArrTime", "DepDelay", "TaxiOut", "Distance"):
+        mean = table[c].dropna().mean()
+        assert fills[c] == str(int(math.floor(abs(mean) + 0.5)) * (1 if mean >= 0 else -1))
+    ages = sorted(table["PlaneAge"].dropna())
+    assert fills["PlaneAge"] == str(int(ages[math.ceil(len(ages) / 2) - 1]))
+    for c in ("Origin", "UniqueCarrier"):
+        counts = table[c].value_counts(dropna=True)
+        assert fills[c] == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    names = [r["name"] for r in training.feature_names(spark, small).orderBy("slot").collect()]
+    vectors = training.encode_feature_vectors(spark, small).select("features").first()["features"]
+    assert len(names) == len(vectors) == 7 + sum(len(table[c].dropna().unique())
+                                                 for c in ("UniqueCarrier", "Origin", "Dest", "PlaneManufacturer"))
+    coefs = {r["feature"]: r["coefficient"] for r in training.fit_ridge_regression(spark, small).collect()}
+    top = training.top_coefficients(spark, small).collect()
+    assert [r["feature"] for r in top] == sorted((f for f in coefs if f != "intercept"),
+                                                 key=lambda f: (-abs(coefs[f]), f))[:20]
