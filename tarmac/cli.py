@@ -19,7 +19,6 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.sources.files import scan_csv_typed
 from tarmac.sources.schema import FLIGHT_SCHEMA
@@ -35,21 +34,13 @@ def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def train(spark: SparkSession, flights: str, planes: str, airports: str, out: str) -> None:
-    from tarmac.operators import models
-    from tarmac.operators.sampling import assign_parts, sample_rows
+    from tarmac.plans.selection import train_and_select
     from tarmac.plans.training import TrainingTable, build_training_table, read_raw_inputs
     f, p, a = read_raw_inputs(spark, flights.split(","), planes, airports)
     table = build_training_table(spark, f, p, a, TrainingTable(out))
-    parts = assign_parts(sample_rows(table, 0.2, seed=42), (0.8, 0.2), ("train", "test"), seed=42).persist()
-    try:
-        sel = models.select_model(parts.filter(F.col("part") == "train").drop("part"),
-                                  parts.filter(F.col("part") == "test").drop("part"), models.default_candidates())
-        models.save_model(sel.best_model, out + "/delay_model")
-    finally:
-        parts.unpersist()
-    for row in sel.rows:
-        print(dict(zip(["family", "max_depth", "max_iter", "reg_param", "cv_rmse", "selected", "test_rmse",
-                        "test_r2"], row)))
+    board, _ = train_and_select(table, model_path=out + "/delay_model")
+    for row in board.collect():
+        print(row.asDict())
 
 
 def score(spark: SparkSession, flights: str, planes: str, model: str) -> None:

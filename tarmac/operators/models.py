@@ -131,13 +131,15 @@ def importances(model: PipelineModel) -> list[tuple[str, float]]:
 
 
 def cross_validate(df: DataFrame, estimator, k: int = 3, seed: int = 42,
-                   label: str = "ArrDelay", parallelism: int = 3) -> list[tuple[int, int, float]]:
+                   label: str = "ArrDelay", parallelism: int = 3,
+                   key: Sequence[str] | None = None) -> list[tuple[int, int, float]]:
     """(fold, rows, rmse) per fold: the pipeline is refitted on the other folds each time.
 
-    Folds are drawn once and persisted; up to `parallelism` folds are fitted
-    at once from separate driver threads.
+    Folds are drawn once and persisted (by a seeded hash of `key` when given,
+    so they do not depend on the layout); up to `parallelism` folds are
+    fitted at once from separate driver threads.
     """
-    folded = assign_folds(df, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = assign_folds(df, k, seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(fold: int) -> tuple[int, int, float]:
         train = folded.filter(F.col("fold") != fold).drop("fold")

@@ -15,7 +15,7 @@ from tarmac.operators import encoding, models
 from tarmac.operators.impute import fit_fill_values as fill_values
 from tarmac.operators.outliers import flag_outliers, outlier_summary
 from tarmac.operators.profile import correlation_matrix, moments
-from tarmac.operators.sampling import assign_parts, sample_rows
+from tarmac.plans import selection
 from tarmac.plans.training import STAGES, TrainingTable, build_training_table as build
 from tarmac.sources import tables
 from tarmac.sources.contracts import validate_schema
@@ -170,17 +170,9 @@ def model_path(spark: SparkSession, base_dir: str) -> str:
 
 
 def _selection(spark: SparkSession, df: DataFrame, fraction: float | None, save_to: str) -> DataFrame:
-    data = sample_rows(df, fraction, seed=42) if fraction is not None else df
-    parts = assign_parts(data, (0.8, 0.2), ("train", "test"), seed=42).persist()
-    try:
-        train = parts.filter(F.col("part") == "train").drop("part")
-        test = parts.filter(F.col("part") == "test").drop("part")
-        # All four candidates are cross-validated concurrently.
-        sel = models.select_model(train, test, models.default_candidates(), parallelism=4)
-        models.save_model(sel.best_model, save_to)
-    finally:
-        parts.unpersist()
-    return spark.createDataFrame(sel.rows, models.SELECTION_SCHEMA)
+    board, _ = selection.train_and_select(df, models.default_candidates(), fraction=fraction, seed=42,
+                                          parallelism=4, model_path=save_to)
+    return board
 
 
 def train_and_select(spark: SparkSession, base_dir: str) -> DataFrame:
