@@ -15,8 +15,8 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +130,20 @@ def importances(model: PipelineModel) -> list[tuple[str, float]]:
     return list(zip(names, map(float, imp)))
 
 
+def _fold_scores(folded: DataFrame, estimator, k: int, label: str,
+                 parallelism: int) -> list[tuple[int, int, float]]:
+    """(fold, rows, rmse) for folds 1..k of a frame with a `fold` column."""
+    def run(fold: int) -> tuple[int, int, float]:
+        train = folded.filter(F.col("fold") != fold).drop("fold")
+        held = folded.filter(F.col("fold") == fold).drop("fold")
+        model = fit_pipeline(train, estimator)
+        m = regression_metrics(model.transform(held), label).first()
+        return fold, int(m["rows"]), m["rmse"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(run, range(1, k + 1)))
+
+
 def cross_validate(df: DataFrame, estimator, k: int = 3, seed: int = 42,
                    label: str = "ArrDelay", parallelism: int = 3,
                    key: Sequence[str] | None = None) -> list[tuple[int, int, float]]:
@@ -140,21 +154,25 @@ def cross_validate(df: DataFrame, estimator, k: int = 3, seed: int = 42,
     fitted at once from separate driver threads.
     """
     folded = assign_folds(df, k, seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(fold: int) -> tuple[int, int, float]:
-        train = folded.filter(F.col("fold") != fold).drop("fold")
-        held = folded.filter(F.col("fold") == fold).drop("fold")
-        model = fit_pipeline(train, estimator)
-        m = regression_metrics(model.transform(held), label).first()
-        return fold, int(m["rows"]), m["rmse"]
-
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(run, range(1, k + 1)))
+        return _fold_scores(folded, estimator, k, label, parallelism)
     finally:
         folded.unpersist()
 
 
+def tune(df: DataFrame, estimator, grid: list | None = None, folds: int = 3, seed: int = 42,
+         parallelism: int = 2, label: str = "ArrDelay", fold_col: str | None = None) -> CrossValidatorModel:
+    """MLlib cross-validation of the feature pipeline plus `estimator` over a parameter grid
+    (see `param_grid`); fitted grid points run `parallelism` at a time. With `fold_col`
+    (integer fold numbers in the frame) the folds are fixed rather than drawn."""
+    cv = CrossValidator(estimator=model_pipeline(estimator), estimatorParamMaps=grid or ParamGridBuilder().build(),
+                        evaluator=RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse"),
+                        numFolds=folds, seed=seed, parallelism=parallelism)
+    if fold_col:
+        cv = cv.setFoldCol(fold_col)
+    return cv.fit(df)
+
+
 @dataclass
 class Candidate:
     family: str
@@ -184,40 +202,42 @@ class Selection:
 def select_model(train: DataFrame, test: DataFrame, candidates: Sequence[Candidate],
                  folds: int = 3, seed: int = 42, parallelism: int = 2,
                  label: str = "ArrDelay") -> Selection:
-    """Cross-validate each candidate on `train`, pick the lowest mean RMSE (earlier wins
-    ties), refit the winner on all of `train` and measure it on `test`.
-
-    Up to `parallelism` candidates are cross-validated at once, each from its
-    own driver thread, so their Spark jobs share the cluster. A failing
-    candidate is logged and recorded with a null score; when every candidate
-    fails, the selection raises. Each candidate is timed.
+    """Cross-validate each candidate on `train`, pick the lowest mean RMSE over the folds
+    (earlier candidates win ties), refit the winner on all of `train` and measure it on
+    `test`.
+
+    Folds are drawn once for all candidates. Up to `parallelism` candidates
+    are cross-validated at once, each fitting its folds concurrently, all
+    from driver threads whose Spark jobs share the cluster; only the winner
+    is refitted. A failing candidate is logged and recorded with a null
+    score; when every candidate fails, the selection raises. Each candidate
+    is timed.
     """
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
+    folded = assign_folds(train, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def run(cand: Candidate) -> tuple[float | None, CrossValidatorModel | None]:
+    def run(cand: Candidate) -> float | None:
         start = time.perf_counter()
         try:
-            cv = CrossValidator(estimator=model_pipeline(cand.estimator),
-                                estimatorParamMaps=ParamGridBuilder().build(),
-                                evaluator=evaluator, numFolds=folds, seed=seed)
-            cv_model = cv.fit(train)
-            result = (float(cv_model.avgMetrics[0]), cv_model)
+            scores = _fold_scores(folded, cand.estimator, folds, label, folds)
+            result = sum(r[2] for r in scores) / len(scores)
         except Exception as exc:  # a failing family must not stop the selection
             log.warning("candidate %s (depth %s) failed: %s", cand.family, cand.max_depth, exc)
-            result = (None, None)
+            result = None
         log.info("candidate %s depth=%s cross-validated in %.1f s", cand.family, cand.max_depth,
                  time.perf_counter() - start)
         return result
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcomes = list(pool.map(run, candidates))
-    scores = [o[0] for o in outcomes]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores = list(pool.map(run, candidates))
+    finally:
+        folded.unpersist()
     ok = [i for i, sc in enumerate(scores) if sc is not None]
     if not ok:
         raise RuntimeError("every candidate model failed to train")
     best = min(ok, key=lambda i: (scores[i], i))
-    best_model = outcomes[best][1]
-    m = regression_metrics(best_model.bestModel.transform(test), label).first()
+    best_model = fit_pipeline(train, candidates[best].estimator)
+    m = regression_metrics(best_model.transform(test), label).first()
     sel = Selection(best_model=best_model, best_index=best)
     for i, cand in enumerate(candidates):
         chosen = i == best
