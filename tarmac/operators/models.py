@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.encoding import FEATURES, feature_stages, slot_names
 from tarmac.operators.sampling import assign_folds
+from tarmac.storage import latest_version, mark_committed, new_version
 
 log = logging.getLogger(__name__)
 
@@ -250,18 +251,24 @@ SELECTION_SCHEMA = ("family string, max_depth int, max_iter int, reg_param doubl
                     "selected boolean, test_rmse double, test_r2 double")
 
 
-def save_model(model, path: str) -> None:
-    """Save a fitted model, replacing any earlier one at `path`."""
-    model.write().overwrite().save(path)
+def save_model(model, path: str) -> str:
+    """Save a fitted model as a new version under `path` (earlier versions are kept, not
+    deleted) and return its folder; `load_model(path)` then loads this one."""
+    version = new_version(path)
+    model.write().save(version)
+    mark_committed(SparkSession.getActiveSession(), version)
+    return version
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved cross-validated model's best model, or a plain pipeline model.
+    """Load the newest saved version under `path` (or the model saved at `path` itself):
+    a cross-validated model's best model, or a plain pipeline model.
 
     The saved metadata names the model class, so the right reader is picked
     without a failed attempt.
     """
     spark = SparkSession.getActiveSession()
+    path = latest_version(spark, path) or path
     meta = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
     if meta["class"].endswith("CrossValidatorModel"):
         return CrossValidatorModel.load(path).bestModel

@@ -36,7 +36,7 @@ from tarmac.sources.files import write_parquet
 from tarmac.sources.schema import (
     COMPLETED_COLUMNS, ENRICHED_COLUMNS, MODEL_COLUMNS, STATUS_COLUMNS, TRAINING_MEASURES,
 )
-from tarmac.storage import is_complete_output
+from tarmac.storage import is_complete_output, latest_version
 
 STAGES = ("raw", "completed", "route_imputed", "enriched", "cleaned", "complete", "model_ready")
 
@@ -132,18 +132,29 @@ def _observed(df: DataFrame, name: str, observations: dict) -> DataFrame:
     return df.observe(obs, F.count(F.lit(1)).alias("rows"))
 
 
+def _write_counts(spark: SparkSession, counts: dict[str, int], stages, path: str) -> str:
+    rows = [(s, counts.get(s)) for s in stages]
+    return write_parquet(spark.createDataFrame(rows, "stage string, rows bigint").coalesce(1), path)
+
+
 def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFrame,
                          airports: DataFrame, out: TrainingTable, p: float = 0.999) -> DataFrame:
     """Run the whole build, writing each checkpoint under `out`, and return the model-ready table.
 
-    When the enriched checkpoint of an earlier run exists, the build resumes
-    from it. Stage row counts are gathered with observed metrics during the
-    writes, so counting costs no extra pass, and written to `out.stage_counts`.
-    Raises when a stage leaves no row, or when the covariance is singular.
+    Every table is written as a new version (nothing earlier is deleted).
+    When an enriched checkpoint of an earlier run exists with its stage
+    counts, the build resumes from it. Stage row counts are gathered with
+    observed metrics in the result stages of the writes, so counting costs
+    no extra pass and a retried task is not counted twice; they are written
+    to `out.stage_counts`. Raises when a stage leaves no row, or when the
+    covariance is singular.
     """
     counts: dict[str, int] = {}
-    if is_complete_output(spark, out.enriched) and is_complete_output(spark, out.stage_counts + "_enriched"):
-        for r in spark.read.parquet(out.stage_counts + "_enriched").collect():
+    enriched_path = latest_version(spark, out.enriched)
+    counts_path = None if enriched_path is None else \
+        f"{out.root}/enriched_counts/{enriched_path.rsplit('/', 1)[-1]}"
+    if counts_path is not None and is_complete_output(spark, counts_path):
+        for r in spark.read.parquet(counts_path).collect():
             counts[r["stage"]] = r["rows"]
     else:
         obs: dict[str, Observation] = {}
@@ -155,11 +166,12 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
         imputed = _observed(apply_group_means(completed, means, "CRSElapsedTime", ROUTE_KEYS),
                             "route_imputed", obs)
         enriched = _observed(enrich_training(imputed, planes, airports), "enriched", obs)
-        write_parquet(enriched, out.enriched)
+        enriched_path = write_parquet(enriched, out.enriched)
         counts.update({name: _count(o) for name, o in obs.items()})
-        spark.createDataFrame(list(counts.items()), "stage string, rows bigint") \
-            .coalesce(1).write.mode("overwrite").parquet(out.stage_counts + "_enriched")
-    enriched = spark.read.parquet(out.enriched)
+        counts_path = f"{out.root}/enriched_counts/{enriched_path.rsplit('/', 1)[-1]}"
+        spark.createDataFrame(list(counts.items()), "stage string, rows bigint").coalesce(1) \
+            .write.mode("errorifexists").parquet(counts_path)
+    enriched = spark.read.parquet(enriched_path)
     require_rows(enriched, "the lookup joins")
 
     cleaned = clean_enriched(derive_features(enriched)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,21 +184,19 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
         if median_age is not None:
             filled = filled.withColumn("PlaneAge", F.coalesce(F.col("PlaneAge"), F.lit(median_age)))
         complete = _observed(require_non_null(filled, TRAINING_MEASURES), "complete", obs)
-        write_parquet(complete, out.complete)
+        complete_path = write_parquet(complete, out.complete)
         counts.update({name: _count(o) for name, o in obs.items()})
     finally:
         cleaned.unpersist()
 
-    complete = require_rows(spark.read.parquet(out.complete), "cleaning")
+    complete = require_rows(spark.read.parquet(complete_path), "cleaning")
     model = fit_mahalanobis(complete, TRAINING_MEASURES)
     obs = {}
     kept = _observed(remove_outliers(complete, TRAINING_MEASURES, p, model), "model_ready", obs)
-    write_parquet(model_columns(kept), out.model_ready)
+    ready_path = write_parquet(model_columns(kept), out.model_ready)
     counts.update({name: _count(o) for name, o in obs.items()})
-    spark.createDataFrame([(s, counts.get(s)) for s in STAGES], "stage string, rows bigint") \
-        .coalesce(1).write.mode("overwrite").parquet(out.stage_counts)
-    result = spark.read.parquet(out.model_ready)
-    return require_rows(result, "outlier removal")
+    _write_counts(spark, counts, STAGES, out.stage_counts)
+    return require_rows(spark.read.parquet(ready_path), "outlier removal")
 
 
 def read_raw_inputs(spark: SparkSession, flight_paths, planes_path: str, airports_path: str,

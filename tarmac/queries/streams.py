@@ -17,7 +17,7 @@ from tarmac.storage import input_fingerprint, work_path
 from tarmac.streaming import jobs
 from tarmac.streaming.sources import parquet_file_stream
 
-_VERSION = "streams-v1"
+_VERSION = "streams-v2"
 HOLDOUT_PATTERN = "holdout_flights.parquet"
 
 
@@ -37,7 +37,7 @@ def stream_carrier_on_time_stats(spark: SparkSession, base_dir: str) -> DataFram
     out, ckpt = _paths(spark, base_dir, "carrier_on_time")
     jobs.await_all(jobs.carrier_stats_stream(_holdout_stream(spark, base_dir), out, ckpt))
     keys = ["UniqueCarrier", "Year", "Month"]
-    return jobs.latest_per_key(spark.read.parquet(out + "/changes"), keys).select(
+    return jobs.latest_per_key(jobs.read_batches(spark, out + "/changes"), keys).select(
         *keys, "scheduled", "cancelled", "diverted", "arrived", "on_time", "on_time_rate")
 
 
@@ -46,7 +46,7 @@ def stream_aircraft_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, base_dir, "aircraft_match")
     jobs.await_all(jobs.aircraft_match_stream(_holdout_stream(spark, base_dir), tables.planes(spark, base_dir),
                                               out, ckpt))
-    totals = jobs.latest_per_key(spark.read.parquet(out + "/totals").withColumn("__k", F.lit(1)), ["__k"])
+    totals = jobs.latest_per_key(jobs.read_batches(spark, out + "/totals").withColumn("__k", F.lit(1)), ["__k"])
     return totals.select("total", "unmatched",
                          F.try_divide(F.col("unmatched").cast("double"), F.col("total").cast("double"))
                          .alias("unmatched_share"))
@@ -58,7 +58,7 @@ def stream_prepare_scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame
     out, ckpt = _paths(spark, base_dir, "prepare_scoring")
     jobs.await_all(jobs.prepare_scoring_stream(_holdout_stream(spark, base_dir), tables.planes(spark, base_dir),
                                                out, ckpt))
-    return spark.read.parquet(out + "/prepared").drop(jobs.BATCH)
+    return jobs.read_batches(spark, out + "/prepared").drop(jobs.BATCH)
 
 
 def stream_score_flights(spark: SparkSession, base_dir: str) -> DataFrame:

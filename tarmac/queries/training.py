@@ -20,10 +20,11 @@ from tarmac.plans.training import STAGES, TrainingTable, build_training_table as
 from tarmac.sources import tables
 from tarmac.sources.contracts import validate_schema
 from tarmac.sources.schema import CATEGORICAL_FEATURES, FLIGHT_SCHEMA, MODEL_COLUMNS, TRAINING_MEASURES
-from tarmac.storage import input_fingerprint, is_complete_output, work_path
+from tarmac.sources.files import write_parquet
+from tarmac.storage import has_version, input_fingerprint, read_latest, work_path
 
 _BUILD_LOCK = threading.Lock()
-_LAYOUT_VERSION = "training-v1"
+_LAYOUT_VERSION = "training-v2"
 
 
 def training_location(spark: SparkSession, base_dir: str) -> TrainingTable:
@@ -36,7 +37,7 @@ def ensure_training_table(spark: SparkSession, base_dir: str) -> TrainingTable:
     """Build the training table unless a committed build of the same inputs exists."""
     loc = training_location(spark, base_dir)
     with _BUILD_LOCK:
-        if not (is_complete_output(spark, loc.model_ready) and is_complete_output(spark, loc.stage_counts)):
+        if not (has_version(spark, loc.model_ready) and has_version(spark, loc.stage_counts)):
             flights = tables.flights(spark, base_dir)
             validate_schema(spark, flights.schema, FLIGHT_SCHEMA, raise_on_error=True)
             build(spark, flights, tables.planes(spark, base_dir), tables.airports(spark, base_dir), loc)
@@ -44,12 +45,12 @@ def ensure_training_table(spark: SparkSession, base_dir: str) -> TrainingTable:
 
 
 def model_ready(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(ensure_training_table(spark, base_dir).model_ready)
+    return read_latest(spark, ensure_training_table(spark, base_dir).model_ready)
 
 
 def pre_outlier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, enriched rows with filled ages that are complete in the 11 measures."""
-    return spark.read.parquet(ensure_training_table(spark, base_dir).complete)
+    return read_latest(spark, ensure_training_table(spark, base_dir).complete)
 
 
 def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows left after each stage of the training-table build."""
-    counts = spark.read.parquet(ensure_training_table(spark, base_dir).stage_counts)
+    counts = read_latest(spark, ensure_training_table(spark, base_dir).stage_counts)
     order = F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("stage"))
     return counts.orderBy(order).select("stage", "rows")
 
@@ -179,21 +180,20 @@ def train_and_select(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated selection among ridge, two trees and boosted trees on a 20% sample
     split 80/20; the winner is refitted on the training part, tested, and saved."""
     loc = ensure_training_table(spark, base_dir)
-    result = _selection(spark, spark.read.parquet(loc.model_ready), 0.2, model_path(spark, base_dir))
-    result.write.mode("overwrite").parquet(loc.root + "/selection")
-    return spark.read.parquet(loc.root + "/selection")
+    result = _selection(spark, read_latest(spark, loc.model_ready), 0.2, model_path(spark, base_dir))
+    return spark.read.parquet(write_parquet(result, loc.root + "/selection"))
 
 
 def train_and_select_full_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model selection as train_and_select over the whole model-ready table."""
     loc = ensure_training_table(spark, base_dir)
-    return _selection(spark, spark.read.parquet(loc.model_ready), None, loc.root + "/delay_model_full")
+    return _selection(spark, read_latest(spark, loc.model_ready), None, loc.root + "/delay_model_full")
 
 
 def ensure_model(spark: SparkSession, base_dir: str):
     """The saved selected model for these inputs, selecting one first when none is saved."""
     path = model_path(spark, base_dir)
-    if not is_complete_output(spark, path + "/metadata"):
+    if not has_version(spark, path):
         train_and_select(spark, base_dir)
     return models.load_model(path)
 

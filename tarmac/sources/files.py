@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tarmac.storage import latest_version, new_version
+
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -41,21 +43,27 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
             .csv(_as_list(paths)))
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet dataset, replacing earlier output at `path`.
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write a new version of the Parquet table at `path` and return its folder.
 
-    Spark's file commit protocol publishes the files only when the job
-    succeeds, so a failed or stopped run leaves the earlier output or a
-    whole new one, never a half-written mix.
+    Readers of `path` (see `scan_parquet`) then see this version instead of
+    earlier ones; nothing is deleted. Spark's commit protocol publishes the
+    files only when the job succeeds, so a failed or stopped run leaves no
+    committed version behind and readers keep seeing the previous one.
     """
-    writer = df.write.mode("overwrite")
+    version = new_version(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    return version
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest committed version of a table written by `write_parquet`, or the plain
+    Parquet dataset at `path` when it holds no versions."""
+    version = latest_version(spark, path)
+    return spark.read.parquet(version or path)
 
 
 def scan_dimensions(spark: SparkSession, paths: dict[str, str], null: str = "NA") -> dict[str, DataFrame]:

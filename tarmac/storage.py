@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,49 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
             status = fs.getFileStatus(hpath)
             h.update(f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
     return h.hexdigest()[:16]
+
+
+# Outputs are written as versions: every write goes to a new folder
+# `<path>/v=<millis>-<id>` and readers take the newest committed one. A new
+# write thus replaces what readers see without deleting anything; old
+# versions stay until a retention policy outside this library removes them.
+VERSION_PREFIX = "v="
+# Marker written once a multi-job save (such as a model) has fully completed.
+COMMITTED = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Record that everything under `path` has been written."""
+    fs, hpath = _fs_and_path(spark, path.rstrip("/") + "/" + COMMITTED)
+    fs.create(hpath, False).close()
+
+
+def new_version(path: str) -> str:
+    """A fresh version folder under `path`; names sort by creation time."""
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder under `path`, or None."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath)
+                    if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)), reverse=True)
+    for name in names:
+        candidate = f"{path.rstrip('/')}/{name}"
+        if is_complete_output(spark, candidate) or path_exists(spark, candidate + "/" + COMMITTED):
+            return candidate
+    return None
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    return latest_version(spark, path) is not None
+
+
+def read_latest(spark: SparkSession, path: str):
+    """The newest committed version of the Parquet table at `path`."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(version)

@@ -3,6 +3,7 @@
 Every job keeps its progress in a checkpoint folder, so a stopped job
 resumes where it left off: files already committed are not read again and
 no row is lost or written twice. File sinks commit each micro-batch
-atomically; jobs that write through `foreachBatch` overwrite the folder of
-their batch id, so a replayed batch replaces its own earlier attempt.
+atomically; jobs that write through `foreachBatch` write each attempt of a
+batch to its own folder, and readers keep the newest attempt per batch, so
+a replayed batch supersedes its earlier attempt without deleting anything.
 """

@@ -3,14 +3,17 @@ running carrier and aircraft-match statistics."""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import is_completed
 from tarmac.operators.cleaning import keep_completed
+from tarmac.operators.enrich import bounded_broadcast
 from tarmac.plans.scoring import derive_scoring_columns, match_aircraft, scoring_rows
 from tarmac.plans.training import model_columns
 from tarmac.operators.impute import impute_constants
@@ -20,6 +23,7 @@ from tarmac.sources.schema import (
 )
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -39,18 +43,34 @@ def append_parquet(stream: DataFrame, out: str, checkpoint: str, available_now:
 
 
 def _batch_writer(out: str, per_batch: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """foreachBatch body writing each named frame to `<out>/<name>/batch_id=<id>`, replacing
-    an earlier attempt of the same batch."""
+    """foreachBatch body writing each named frame to `<out>/<name>/batch_id=<id>/attempt=<t>`.
+
+    A replayed batch (after a stop or failure) writes a new attempt beside
+    the earlier one instead of deleting it; `read_batches` keeps only the
+    newest attempt of each batch, so no row is lost or counted twice.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"{ATTEMPT}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         batch = batch.persist()
         try:
             for name, frame in per_batch(batch, batch_id).items():
-                frame.write.mode("overwrite").parquet(f"{out}/{name}/{BATCH}={batch_id}")
+                frame.write.mode("errorifexists").parquet(f"{out}/{name}/{BATCH}={batch_id}/{attempt}")
         finally:
             batch.unpersist()
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by `_batch_writer` under `path`: the newest attempt of every batch,
+    with the batch id as a column."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias("__newest"))
+    # One row per micro-batch: small enough to broadcast once its size is checked.
+    newest = bounded_broadcast(newest.withColumnRenamed(BATCH, "__batch"))
+    kept = rows.join(newest, (rows[BATCH] == newest["__batch"]) & (rows[ATTEMPT] == newest["__newest"]))
+    return kept.drop("__batch", "__newest", ATTEMPT)
+
+
 def ingest_flight_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append arriving flight rows, typed as declared, to a Parquet table."""
     typed = stream.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields])

@@ -31,7 +31,7 @@ def test_carrier_stats_resume_and_late_rows(spark, scratch):
     jobs.await_all(jobs.carrier_stats_stream(src(), out, ckpt))
     jobs.await_all(jobs.carrier_stats_stream(src(), out, ckpt))  # nothing new: no change
     keys = ["UniqueCarrier", "Year", "Month"]
-    got = sorted(tuple(r) for r in jobs.latest_per_key(spark.read.parquet(out + "/changes"), keys)
+    got = sorted(tuple(r) for r in jobs.latest_per_key(jobs.read_batches(spark, out + "/changes"), keys)
                  .select(*keys, "scheduled", "cancelled", "arrived", "on_time").collect())
     want = sorted(tuple(r) for r in carrier_month_stats(first.unionByName(second))
                   .select(*keys, "scheduled", "cancelled", "arrived", "on_time").collect())
@@ -67,8 +67,8 @@ def test_prepared_and_quarantined_rows_account_for_every_input(spark, scratch):
     planes = fr.planes(spark, [("N1", "BOEING", "1996"), ("N2", "Airbus", "2009")])
     stream = parquet_file_stream(spark, landing + "/*", "*.parquet", schema=batch.schema, max_files_per_trigger=1)
     jobs.await_all(jobs.prepare_scoring_stream(stream, planes, scratch + "/out", scratch + "/ckpt"))
-    prepared = spark.read.parquet(scratch + "/out/prepared")
-    quarantine = spark.read.parquet(scratch + "/out/quarantine")
+    prepared = jobs.read_batches(spark, scratch + "/out/prepared")
+    quarantine = jobs.read_batches(spark, scratch + "/out/quarantine")
     reasons = {r["reason"]: r["count"] for r in quarantine.groupBy("reason").count().collect()}
     assert reasons == {"negative aircraft age": 5, "not completed": 5, "null label": 1}
     assert prepared.count() == 30 and prepared.count() + quarantine.count() == batch.count()

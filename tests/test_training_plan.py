@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import training
 from tarmac.plans.training import TrainingTable
+from tarmac.storage import latest_version, read_latest
 from tests import flightrows as fr
 
 
@@ -65,14 +66,16 @@ def test_full_build_writes_stage_counts_and_resumes(spark, scratch):
                             ("EEE", "E", "S4", 25.0, -80.5)])
     loc = TrainingTable(scratch)
     out = training.build_training_table(spark, df, p, a, loc)
-    counts = {r["stage"]: r["rows"] for r in spark.read.parquet(loc.stage_counts).collect()}
+    counts = {r["stage"]: r["rows"] for r in read_latest(spark, loc.stage_counts).collect()}
     assert counts["raw"] == 151 and counts["completed"] == 150
     n = out.count()
     assert counts["model_ready"] == n <= counts["complete"] <= counts["cleaned"]
     assert out.schema["ArrDelay"].dataType.simpleString() == "double"
     assert out.columns == [c for c, _ in training.MODEL_COLUMNS]
+    enriched = latest_version(spark, loc.enriched)
     again = training.build_training_table(spark, df.limit(0), p, a, loc)  # resumes from the enriched checkpoint
     assert again.count() == n
+    assert latest_version(spark, loc.enriched) == enriched  # the checkpoint was reused, not rebuilt
 
 
 def test_singular_covariance_stops_the_build(spark, scratch):
