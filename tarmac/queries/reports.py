@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import asset_age, hour_of_hhmm, normalize_key, parse_int, safe_ratio
+from tarmac.functions.columns import hour_of_hhmm, normalize_key, parse_int, safe_ratio
 from tarmac.operators.cleaning import keep_completed
 from tarmac.operators.enrich import bounded_broadcast
 from tarmac.operators.profile import top_values

@@ -1,7 +1,5 @@
 """Edge cases of the column expressions and row clean-up."""
 
-from pyspark.sql import functions as F
-
 from tarmac.functions.columns import asset_age, hour_of_hhmm, is_weekend, normalize_key, sanitize_text
 from tarmac.operators.cleaning import keep_completed, sanitize_strings
 
@@ -45,7 +43,6 @@ def test_null_status_flag_drops_the_row(spark):
     df = spark.createDataFrame(rows, "Cancelled int, Diverted int")
     assert keep_completed(df).count() == 1
     assert keep_completed(df, drop_flags=True).columns == []
-    assert F is not None
 
 
 def test_left_lookup_without_broadcast_keeps_null_keys(spark):

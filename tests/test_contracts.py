@@ -1,7 +1,6 @@
 """Schema validation, typed CSV reads and the column audit."""
 
 import bz2
-import os
 
 import pytest
 from pyspark.sql import types as T
@@ -75,7 +74,6 @@ def test_column_audit_counts_seventeen_kept(spark):
 def test_empty_input_stops(spark):
     with pytest.raises(EmptyInputError):
         require_rows(spark.createDataFrame([], "a int"), "a stage")
-    assert os.sep
 
 
 def test_inferred_csv_and_parquet_round_trip(spark, tmp_path, scratch):

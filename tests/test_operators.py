@@ -1,6 +1,5 @@
 """Smaller operators: casts, category clean-up, label preparation, lookups, previews, medians."""
 
-import pytest
 from pyspark.sql import types as T
 
 from tarmac.operators.cleaning import (
@@ -64,4 +63,3 @@ def test_scan_dimensions(spark, tmp_path):
     (tmp_path / "p.csv").write_text("tailnum,year\nN1,NA\nN2, 1996\n")
     dims = scan_dimensions(spark, {"planes": str(tmp_path / "p.csv")})
     assert [tuple(r) for r in dims["planes"].collect()] == [("N1", None), ("N2", " 1996")]
-    assert pytest is not None

@@ -1,7 +1,6 @@
 """Training-table rules on hand-made rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.plans import training
 from tarmac.plans.training import TrainingTable
@@ -85,4 +84,3 @@ def test_singular_covariance_stops_the_build(spark, scratch):
     a = fr.airports(spark, [("AAA", "A", "S1", 30.0, -90.0), ("BBB", "B", "S2", 31.5, -95.0)])
     with pytest.raises(ValueError, match="Distance, PlaneAge"):
         training.build_training_table(spark, df, p, a, TrainingTable(scratch))
-    assert F is not None
