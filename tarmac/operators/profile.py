@@ -22,6 +22,16 @@ def _stack(names: Sequence[str], value_cols: Sequence[str], out: str) -> Column:
         for n, vals in zip(names, value_cols)) + f") as ({out})")
 
 
+def every_column(stats: DataFrame, cols: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:
+    """Per-column statistics with a row for every listed column, in list order, even when
+    the input had no rows; the `zeros` columns read 0 where no row was aggregated."""
+    names = stats.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, __pos int")
+    # The list of column names is as small as the schema.
+    out = F.broadcast(names).join(stats, "column", "left")
+    fixed = {z: F.coalesce(F.col(z), F.lit(0)).cast(stats.schema[z].dataType) for z in zeros}
+    return out.withColumns(fixed).orderBy("__pos").drop("__pos") if fixed else out.orderBy("__pos").drop("__pos")
+
+
 def stage_counts(stages: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
     """Row count after each named stage."""
     return [(name, df.count()) for name, df in stages.items()]
@@ -52,9 +62,10 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
     long = df.select(F.expr(f"stack({len(cols)}, {stack}) as (column, x)"))
-    return long.groupBy("column").agg(
+    stats = long.groupBy("column").agg(
         F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
         F.skewness("x").alias("skewness"), F.kurtosis("x").alias("kurtosis"))
+    return every_column(stats, cols, zeros=["n"])
 
 
 def covariance_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -149,13 +160,15 @@ def cardinality_profile(df: DataFrame, cols: Sequence[str], exact: bool = False,
     cols = list(cols)
     long = unpivot_text(df, cols)
     if not exact:
-        return long.groupBy("column").agg(F.approx_count_distinct("level", rsd).alias("distinct"),
-                                          F.count_if(F.col("level").isNull()).alias("null_count"))
-    per_value = long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("__c"))
-    return per_value.groupBy("column").agg(
-        F.count("level").alias("distinct"),
-        F.coalesce(F.sum(F.when(F.col("level").isNull(), F.col("__c"))), F.lit(0)).cast("bigint")
-        .alias("null_count"))
+        stats = long.groupBy("column").agg(F.approx_count_distinct("level", rsd).alias("distinct"),
+                                           F.count_if(F.col("level").isNull()).alias("null_count"))
+    else:
+        per_value = long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("__c"))
+        stats = per_value.groupBy("column").agg(
+            F.count("level").alias("distinct"),
+            F.coalesce(F.sum(F.when(F.col("level").isNull(), F.col("__c"))), F.lit(0)).cast("bigint")
+            .alias("null_count"))
+    return every_column(stats, cols, zeros=["distinct", "null_count"])
 
 
 def unpivot_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -186,11 +199,12 @@ def category_power(df: DataFrame, cols: Sequence[str], label: str, min_count: in
     stats = level_stats(df, cols, label)
     frequent = F.col("flights") > min_count
     kept_mean = F.when(frequent, F.col("mean_arr_delay"))
-    return stats.groupBy("column").agg(
+    power = stats.groupBy("column").agg(
         F.count(F.lit(1)).alias("levels"),
         F.count_if(frequent).alias("kept_levels"),
         F.coalesce(F.stddev_samp(kept_mean), F.lit(0.0)).alias("spread"),
         F.coalesce(F.max(kept_mean) - F.min(kept_mean), F.lit(0.0)).alias("delay_range"))
+    return every_column(power, cols, zeros=["levels", "kept_levels", "spread", "delay_range"])
 
 
 def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:

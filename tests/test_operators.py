@@ -63,3 +63,15 @@ def test_scan_dimensions(spark, tmp_path):
     (tmp_path / "p.csv").write_text("tailnum,year\nN1,NA\nN2, 1996\n")
     dims = scan_dimensions(spark, {"planes": str(tmp_path / "p.csv")})
     assert [tuple(r) for r in dims["planes"].collect()] == [("N1", None), ("N2", " 1996")]
+
+
+def test_profiles_keep_a_row_per_column_on_empty_input(spark):
+    from tarmac.operators.profile import cardinality_profile, category_power, moments
+    empty = spark.createDataFrame([], "a int, b string, y double")
+    m = moments(empty, ["a", "y"]).collect()
+    assert [(r["column"], r["n"], r["mean"]) for r in m] == [("a", 0, None), ("y", 0, None)]
+    for exact in (True, False):
+        c = cardinality_profile(empty, ["a", "b"], exact=exact).collect()
+        assert [(r["column"], r["distinct"], r["null_count"]) for r in c] == [("a", 0, 0), ("b", 0, 0)]
+    p = category_power(empty, ["b"], "y").collect()
+    assert [(r["column"], r["levels"], r["spread"]) for r in p] == [("b", 0, 0.0)]
