@@ -48,13 +48,22 @@ def test_scored_stream_equals_batch(spark, scratch):
     planes = fr.planes(spark, [("N1", "BOEING", "1996"), ("N2", "Airbus", "2001")])
     prepared = scoring_rows(batch1.unionByName(batch2), planes).withColumn("ArrDelay", F.col("ArrDelay").cast("double"))
     model = models.fit_pipeline(prepared, models.linear())
-    stream = parquet_file_stream(spark, landing + "/*", "*.parquet", schema=batch1.schema, max_files_per_trigger=1)
-    jobs.await_all(jobs.score_stream(stream, planes, model, scratch + "/scored", scratch + "/ckpt"))
+    def run():
+        stream = parquet_file_stream(spark, landing + "/*", "*.parquet", schema=batch1.schema,
+                                     max_files_per_trigger=1)
+        jobs.await_all(jobs.score_stream(stream, planes, model, scratch + "/scored", scratch + "/ckpt"))
+
+    run()
+    batch3 = fr.flights(spark, *_rows(10, 300, TailNum="N1"))
+    _land(batch3, landing, "c")
+    run()  # resumes from the checkpoint: only the new file is read
+    run()
+    every = batch1.unionByName(batch2).unionByName(batch3)
     got = sorted((r["DepDelay"], r["PlaneAge"], round(r["prediction"], 9))
                  for r in spark.read.parquet(scratch + "/scored").collect())
     want = sorted((r["DepDelay"], r["PlaneAge"], round(r["prediction"], 9))
-                  for r in model.transform(scoring_rows(batch1.unionByName(batch2), planes)).collect())
-    assert got == want and len(got) == 80
+                  for r in model.transform(scoring_rows(every, planes)).collect())
+    assert got == want and len(got) == 90
 
 
 def test_prepared_and_quarantined_rows_account_for_every_input(spark, scratch):
