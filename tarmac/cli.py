@@ -20,7 +20,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.files import scan_csv_typed
+from tarmac.sources.contracts import SchemaMismatchError
+from tarmac.sources.files import csv_header_report, scan_csv_typed
 from tarmac.sources.schema import FLIGHT_SCHEMA
 
 
@@ -28,6 +29,9 @@ def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     paths = path.split(",")
     if all(p.endswith((".csv", ".csv.bz2")) for p in paths):
         if schema is not None:
+            bad = [r for r in csv_header_report(spark, paths, schema) if r[3] != "ok"]
+            if bad:
+                raise SchemaMismatchError("header check failed: " + ", ".join(f"{r[0]} ({r[3]})" for r in bad))
             return scan_csv_typed(spark, paths, schema)
         return spark.read.option("header", True).csv(paths)
     return spark.read.parquet(*paths)

@@ -43,6 +43,24 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
             .csv(_as_list(paths)))
 
 
+def csv_header_report(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> list[tuple]:
+    """(column, expected_type, found_type, status) of each declared column against the header
+    of CSV files, before reading any data: 'missing' when the header lacks the name,
+    'misplaced' when it stands at another position, else 'ok' (types are checked when
+    cells are parsed). Only the header line is read."""
+    header = spark.read.option("header", True).csv(_as_list(paths)).columns
+    rows = []
+    for i, f in enumerate(schema.fields):
+        want = f.dataType.simpleString()
+        if f.name not in header:
+            rows.append((f.name, want, None, "missing"))
+        elif i >= len(header) or header[i] != f.name:
+            rows.append((f.name, want, "string", "misplaced"))
+        else:
+            rows.append((f.name, want, "string", "ok"))
+    return rows
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write a new version of the Parquet table at `path` and return its folder.
 

@@ -32,3 +32,11 @@ def test_train_then_score_raw_files(spark, data_dir, scratch, capsys):
 
 def test_usage_error_status():
     assert cli.main(["nonsense"]) == 2
+
+
+def test_score_rejects_a_file_without_a_declared_column(spark, tmp_path):
+    import pytest
+    from tarmac.sources.contracts import SchemaMismatchError
+    (tmp_path / "bad.csv").write_text("Year,Month\n2008,1\n")
+    with pytest.raises(SchemaMismatchError, match="TailNum"):
+        cli._read(spark, str(tmp_path / "bad.csv"), cli.FLIGHT_SCHEMA)

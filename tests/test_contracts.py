@@ -86,3 +86,13 @@ def test_inferred_csv_and_parquet_round_trip(spark, tmp_path, scratch):
     write_parquet(df, scratch + "/t", partition_by=["a"])  # replaces, does not append
     back = scan_parquet(spark, scratch + "/t")
     assert back.count() == 2 and back.filter("a = 2").count() == 1
+
+
+def test_csv_header_report_names_every_problem(spark, tmp_path):
+    from tarmac.sources.files import csv_header_report
+    cols = [c for c in FLIGHT_COLUMNS if c != "TailNum"]
+    cols[0], cols[1] = cols[1], cols[0]
+    _write(tmp_path / "h.csv", ",".join(cols) + "\n")
+    report = {r[0]: r[3] for r in csv_header_report(spark, str(tmp_path / "h.csv"), FLIGHT_SCHEMA)}
+    assert report["TailNum"] == "missing"
+    assert report["Year"] == "misplaced" and report["Month"] == "misplaced"
