@@ -31,11 +31,14 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def _left_join(facts: DataFrame, right: DataFrame, fact_key: Column, right_key: str,
-               max_broadcast_rows: int) -> DataFrame:
+               max_broadcast_rows: int, small: bool | None = None) -> DataFrame:
     """Left join on one key. A small lookup is broadcast. A large one is shuffle-joined
     only by the rows that can match: rows with a null key, which may be many, skip the
-    shuffle and get null lookup columns, so they cannot pile up in one task."""
-    if is_bounded(right, max_broadcast_rows):
+    shuffle and get null lookup columns, so they cannot pile up in one task.
+    `small` passes an earlier size check of the same lookup."""
+    if small is None:
+        small = is_bounded(right, max_broadcast_rows)
+    if small:
         return facts.join(F.broadcast(right), fact_key == right[right_key], "left")
     matched = facts.filter(fact_key.isNotNull()).join(right, fact_key == right[right_key], "left")
     nulls = facts.filter(fact_key.isNull()).select(
@@ -80,14 +83,15 @@ def enrich_roles(facts: DataFrame, dim: DataFrame, dim_key: str, roles: Mapping[
     suffixes in order, e.g. {"city": "City"} via a sequence of (src, suffix).
     """
     out = facts
+    small = is_bounded(dim, max_broadcast_rows)  # one size check serves every role
     for prefix, fact_key in roles.items():
         key_name = f"__{prefix}_key"
         right = dim.select(F.col(dim_key).alias(key_name),
                            *[F.col(src).alias(f"{prefix}_{suffix}") for src, suffix in columns])
         if how == "left":
-            out = _left_join(out, right, F.col(fact_key), key_name, max_broadcast_rows).drop(key_name)
+            out = _left_join(out, right, F.col(fact_key), key_name, max_broadcast_rows, small).drop(key_name)
         else:
-            out = out.join(bounded_broadcast(right, max_broadcast_rows), F.col(fact_key) == right[key_name],
+            out = out.join(F.broadcast(right) if small else right, F.col(fact_key) == right[key_name],
                            how).drop(key_name)
     return out
 
