@@ -28,6 +28,7 @@ _LAYOUT_VERSION = "training-v2"
 
 
 def training_location(spark: SparkSession, base_dir: str) -> TrainingTable:
+    """Where the training build for these inputs (by path, size and modification time) lives."""
     names = ("flights", "planes", "airports")
     digest = input_fingerprint(spark, [tables.table_path(base_dir, n) for n in names], _LAYOUT_VERSION)
     return TrainingTable(work_path(spark, "training", digest))
@@ -45,6 +46,7 @@ def ensure_training_table(spark: SparkSession, base_dir: str) -> TrainingTable:
 
 
 def model_ready(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest model-ready table for these inputs, built first when there is none."""
     return read_latest(spark, ensure_training_table(spark, base_dir).model_ready)
 
 
