@@ -1,7 +1,7 @@
 """Filling missing values: group means, medians, constants and fitted fill values.
 
 Fitting and applying are separate steps: a fit reduces the data to a few
-numbers on the driver; applying them is a projection or a lookup join.
+numbers on the Spark driver; applying them is a projection or a lookup join.
 """
 
 from __future__ import annotations
