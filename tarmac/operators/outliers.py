@@ -1,7 +1,7 @@
 """Multivariate outliers by squared Mahalanobis distance, as native expressions.
 
-Fitting reduces the rows to means and a sample covariance matrix in one
-aggregation pass. The Spark driver factors that small matrix (S = L L') and the
+Fitting reduces the rows to means and a sample covariance matrix in two
+aggregation passes. The Spark driver factors that small matrix (S = L L') and the
 score becomes a plain column expression with literal weights,
 d2 = sum_k (sum_j W_kj (x_j - mu_j))^2 with W = L^-1, which stays inside
 whole-stage code generation and needs no Python worker.
