@@ -1,9 +1,12 @@
 """Profiling aggregates: null counts, moments, correlations, quantiles,
 cardinality and per-level target means.
 
-Every report is a small long-form DataFrame. Wide statistics are computed in
-one aggregation pass (partial aggregation on each task, one merge), then
-turned long with `stack`; nothing loops over columns with one job each.
+Every report is a small long-form DataFrame. Statistics of many columns are
+computed together: either one wide aggregation turned long with `stack`, or
+the columns unpivoted first and aggregated per column (which keeps wide
+profiles in generated code); covariances take two passes (means, then sums
+of products of deviations). Partial aggregation runs on each task before one
+merge, and nothing loops over columns with one job each.
 """
 
 from __future__ import annotations
