@@ -44,6 +44,19 @@ def null_profile_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+# Columns of the lookup tables, in file order.
+LOOKUP_COLUMNS = {
+    "planes": ("tailnum", "type", "manufacturer", "issue_date", "model", "status", "aircraft_type",
+               "engine_type", "year"),
+    "airports": ("iata", "airport", "city", "state", "country", "lat", "long"),
+    "carriers": ("code", "description"),
+}
+NULL_PROFILE_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(*) AS rows FROM {t}"
+    for t, cols in LOOKUP_COLUMNS.items() for c in cols)
+
+
 def null_label_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flights not cancelled whose arrival delay is missing, by diversion flag."""
     f = tables.flights(spark, base_dir).filter((F.col("Cancelled") == 0) & F.col("ArrDelay").isNull())
