@@ -19,6 +19,14 @@ def describe_flight_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe_schema(spark, tables.flights(spark, base_dir).schema)
 
 
+DESCRIBE_FLIGHT_SCHEMA_SQL = """
+SELECT ordinal_position::INTEGER AS position, column_name AS "column",
+       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'flights'
+"""
+
+
 def leakage_column_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every flight column classified as 'leakage', 'status' or 'kept'; fails when a forbidden
     column would survive or the kept count is not 29 - 10 - 2."""
