@@ -11,7 +11,7 @@ from tarmac.plans.training import (
 )
 from tarmac.sources import tables
 from tarmac.sources.contracts import describe_schema, validate_schema
-from tarmac.sources.schema import FLIGHT_SCHEMA
+from tarmac.sources.schema import FLIGHT_SCHEMA, LEAKAGE_COLUMNS, STATUS_COLUMNS
 
 
 def describe_flight_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,6 +27,19 @@ FROM information_schema.columns WHERE table_name = 'flights'
 """
 
 
+_DUCK_TYPE = ("CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
+              "WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END")
+
+LEAKAGE_COLUMN_AUDIT_SQL = f"""
+SELECT column_name AS "column",
+       CASE WHEN column_name IN ({", ".join(f"'{c}'" for c in LEAKAGE_COLUMNS)}) THEN 'leakage'
+            WHEN column_name IN ({", ".join(f"'{c}'" for c in STATUS_COLUMNS)}) THEN 'status'
+            ELSE 'kept' END AS role,
+       column_name NOT IN ({", ".join(f"'{c}'" for c in (*LEAKAGE_COLUMNS, *STATUS_COLUMNS))}) AS kept
+FROM information_schema.columns WHERE table_name = 'flights'
+"""
+
+
 def leakage_column_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every flight column classified as 'leakage', 'status' or 'kept'; fails when a forbidden
     column would survive or the kept count is not 29 - 10 - 2."""
@@ -139,6 +152,19 @@ SELECT iata, city, state, lat, long FROM airports WHERE city IS NOT NULL AND sta
 """
 
 
+VALIDATE_FLIGHT_SCHEMA_SQL = f"""
+WITH expected("column", expected_type) AS (VALUES {", ".join(f"('{f.name}', '{f.dataType.simpleString()}')"
+                                                           for f in FLIGHT_SCHEMA.fields)}),
+actual AS (SELECT column_name, {_DUCK_TYPE} AS t FROM information_schema.columns
+           WHERE table_name = 'holdout_flights')
+SELECT e."column", e.expected_type, a.t AS actual_type,
+       CASE WHEN a.t IS NULL THEN 'missing'
+            WHEN a.t = e.expected_type OR (e.expected_type = 'int' AND a.t = 'bigint') THEN 'ok'
+            ELSE 'mismatch' END AS status
+FROM expected e LEFT JOIN actual a ON a.column_name = e."column"
+"""
+
+
 def validate_flight_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """The later year's flight schema checked against the declared 29 columns; raises one
     error naming every missing or mistyped column."""
