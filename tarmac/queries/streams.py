@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.queries.reports import ON_TIME_RATE_BY_CARRIER_MONTH_SQL
+from tarmac.queries.scoring import BUILD_SCORING_TABLE_SQL
 from tarmac.queries.training import ensure_model
 from tarmac.sources import tables
 from tarmac.storage import input_fingerprint, work_path
@@ -41,6 +43,9 @@ def stream_carrier_on_time_stats(spark: SparkSession, base_dir: str) -> DataFram
         *keys, "scheduled", "cancelled", "diverted", "arrived", "on_time", "on_time_rate")
 
 
+STREAM_CARRIER_ON_TIME_STATS_SQL = ON_TIME_RATE_BY_CARRIER_MONTH_SQL.replace("FROM flights", "FROM holdout_flights")
+
+
 def stream_aircraft_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count and share of arriving completed flights without an aircraft match."""
     out, ckpt = _paths(spark, base_dir, "aircraft_match")
@@ -52,6 +57,17 @@ def stream_aircraft_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
                          .alias("unmatched_share"))
 
 
+STREAM_AIRCRAFT_MATCH_RATE_SQL = """
+WITH p AS (SELECT upper(trim(tailnum)) AS k FROM planes WHERE year IS NOT NULL AND manufacturer IS NOT NULL),
+j AS (SELECT p.k FROM holdout_flights f LEFT JOIN p ON upper(trim(f.TailNum)) = p.k
+      WHERE f.Cancelled = 0 AND f.Diverted = 0)
+SELECT count(*) AS total, count(*) FILTER (WHERE k IS NULL) AS unmatched,
+       CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE k IS NULL))::DOUBLE / count(*) END
+           AS unmatched_share
+FROM j
+"""
+
+
 def stream_prepare_scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arriving later-year rows prepared under the scoring rules; dropped rows are kept
     aside with their reason in the job's quarantine table."""
@@ -61,6 +77,9 @@ def stream_prepare_scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame
     return jobs.read_batches(spark, out + "/prepared").drop(jobs.BATCH)
 
 
+STREAM_PREPARE_SCORING_ROWS_SQL = BUILD_SCORING_TABLE_SQL
+
+
 def stream_score_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arriving later-year rows prepared and scored with the saved delay model."""
     model = ensure_model(spark, base_dir)
