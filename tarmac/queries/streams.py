@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.queries.reports import ON_TIME_RATE_BY_CARRIER_MONTH_SQL
-from tarmac.queries.scoring import BUILD_SCORING_TABLE_SQL
+from tarmac.queries import reports, scoring
 from tarmac.queries.training import ensure_model
 from tarmac.sources import tables
 from tarmac.storage import input_fingerprint, work_path
@@ -43,7 +42,7 @@ def stream_carrier_on_time_stats(spark: SparkSession, base_dir: str) -> DataFram
         *keys, "scheduled", "cancelled", "diverted", "arrived", "on_time", "on_time_rate")
 
 
-STREAM_CARRIER_ON_TIME_STATS_SQL = ON_TIME_RATE_BY_CARRIER_MONTH_SQL.replace("FROM flights", "FROM holdout_flights")
+STREAM_CARRIER_ON_TIME_STATS_SQL = reports.ON_TIME_RATE_BY_CARRIER_MONTH_SQL.replace("FROM flights", "FROM holdout_flights")
 
 
 def stream_aircraft_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def stream_prepare_scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame
     return jobs.read_batches(spark, out + "/prepared").drop(jobs.BATCH)
 
 
-STREAM_PREPARE_SCORING_ROWS_SQL = BUILD_SCORING_TABLE_SQL
+STREAM_PREPARE_SCORING_ROWS_SQL = scoring.BUILD_SCORING_TABLE_SQL
 
 
 def stream_score_flights(spark: SparkSession, base_dir: str) -> DataFrame:
