@@ -145,3 +145,33 @@ def test_index_fill_values_and_names_against_brute_force(spark, small):
     top = training.top_coefficients(spark, small).collect()
     assert [r["feature"] for r in top] == sorted((f for f in coefs if f != "intercept"),
                                                  key=lambda f: (-abs(coefs[f]), f))[:20]
+
+
+def test_stage_counts_match_brute_force(spark, sf01):
+    counts = {r["stage"]: r["rows"] for r in training.stage_row_counts(spark, sf01).collect()}
+    con = duck(sf01)
+    completed = "SELECT * FROM flights WHERE Cancelled = 0 AND Diverted = 0"
+    routes = f"SELECT Origin, Dest FROM ({completed}) GROUP BY 1, 2 HAVING count(CRSElapsedTime) > 0"
+    imputed = f"SELECT c.* FROM ({completed}) c JOIN ({routes}) r ON c.Origin = r.Origin AND c.Dest = r.Dest"
+    enriched = (f"SELECT i.* FROM ({imputed}) i "
+                "JOIN planes p ON i.TailNum = p.tailnum AND p.year IS NOT NULL AND p.manufacturer IS NOT NULL "
+                "JOIN airports o ON i.Origin = o.iata AND o.city IS NOT NULL AND o.state IS NOT NULL "
+                "JOIN airports d ON i.Dest = d.iata AND d.city IS NOT NULL AND d.state IS NOT NULL")
+    want = {name: con.execute(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+            for name, sql in [("raw", "SELECT * FROM flights"), ("completed", completed),
+                              ("route_imputed", imputed), ("enriched", enriched)]}
+    assert {k: counts[k] for k in want} == want
+    assert counts["enriched"] >= counts["cleaned"] >= counts["complete"] >= counts["model_ready"] > 0
+
+
+def test_scoring_validates_the_schema_before_any_work(spark, scratch, data_dir):
+    from tarmac.sources.contracts import SchemaMismatchError
+    sf = os.path.join(data_dir, "sf0.001")
+    folder = scratch + "/tables"
+    for t in ("flights", "planes", "airports", "carriers"):
+        training.tables.read_table(spark, sf, t).write.parquet(f"{folder}/{t}.parquet")
+    training.tables.holdout_flights(spark, sf).drop("TailNum", "TaxiOut") \
+        .write.parquet(f"{folder}/holdout_flights.parquet")
+    with pytest.raises(SchemaMismatchError, match="TailNum.*TaxiOut|TaxiOut.*TailNum"):
+        scoring.score_and_evaluate(spark, folder)
+    assert not training.has_version(spark, training.model_path(spark, folder))  # no model was trained
