@@ -27,3 +27,14 @@ def test_keyed_split_ignores_partitioning(spark, parts, seed):
     a = {(r.id, r.part) for r in assign_parts(df.repartition(parts), seed=seed, key=["id"]).collect()}
     b = {(r.id, r.part) for r in assign_parts(df.coalesce(1), seed=seed, key=["id"]).collect()}
     assert a == b and len(a) == 300
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2400)), st.one_of(st.none(), st.integers(1, 7))),
+                min_size=1, max_size=20))
+def test_schedule_features_match_plain_arithmetic(spark, rows):
+    from tarmac.operators.cleaning import add_schedule_features
+    df = spark.createDataFrame(rows, "CRSDepTime int, DayOfWeek int")
+    got = [(r.DepHour, r.IsWeekend) for r in add_schedule_features(df).collect()]
+    want = [(None if t is None else t // 100, None if d is None else int(d >= 6)) for t, d in rows]
+    assert got == want
