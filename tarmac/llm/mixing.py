@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import documents, scratch, text_key
 
 # Documents that are fitted to the last of a pattern's quota one by one.
-FITTED = 10_000
+FITTED = 1_000
 
 
 def targets_by_weight(sizes: dict[str | None, int], weights: Sequence[float], share: float,
@@ -147,10 +147,10 @@ def mix_sources(docs: DataFrame, members: Column, weights: Sequence[float], shar
         return group[fit(int(group.open.iloc[0]), group["size"])][["pattern", "place"]]
 
     edges = scratch(edges, "mix-edges")
-    chosen = scratch(keyed.join(edges, "pattern").filter(bucket == F.col("edge")).select("pattern", "place", "size", "open")
+    chosen = scratch(keyed.join(F.broadcast(edges), "pattern").filter(bucket == F.col("edge")).select("pattern", "place", "size", "open")
                      .groupBy("pattern").applyInPandas(choose, "pattern long, place long"), "mix-chosen")
     limits = quotas.drop("members").join(edges.drop("open"), "pattern", "left")
-    mixed = (marked.withColumn("pattern", F.xxhash64("members", F.size("members"))).join(limits, "pattern")
+    mixed = (marked.withColumn("pattern", F.xxhash64("members", F.size("members"))).join(F.broadcast(limits), "pattern")
              .join(chosen.withColumn("fits", F.lit(1)), ["pattern", "place"], "left"))
     copies = F.col("rounds") + F.coalesce((bucket < F.col("edge")).cast("int"), F.lit(0)) + F.coalesce("fits", F.lit(0))
     return (mixed.select("row", "members", "size", copies.alias("copies")),

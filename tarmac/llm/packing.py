@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,10 @@ from tarmac.llm.common import documents, scratch
 # White space and the word after it. The tokenizer never joins a word to white
 # space that follows, so these segments encode apart as they do together.
 SEGMENT = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
+# Token that ends every document.
+END_ID = 2
 # Segments a worker remembers, and the longest it does.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 LONGEST = 64
 
 
@@ -50,6 +53,12 @@ class SegmentIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def segment_ids_of_worker(tokenizer: str) -> SegmentIds:
+    """One table for all tasks that a worker process runs."""
+    return SegmentIds(tokenizer)
+
+
 def pieces_of(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, end) of a document's pieces: all full but the first, which takes the rest."""
     first = (length - 1) % capacity + 1
@@ -119,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                ("part", "int"), ("number", "long"), *[("ids", "binary")] * keep_ids]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment_ids, part = SegmentIds(tokenizer), TaskContext.get().partitionId()
+        segment_ids, part = segment_ids_of_worker(tokenizer), TaskContext.get().partitionId()
         end, seen = np.array([end_id], "<u4").tobytes(), [0] * (capacity + 1)
         for batch in batches:
             rows: list[tuple] = []
@@ -159,4 +168,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document packed into sequences of 1024 tokens."""
-    return pack_documents(documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    return pack_documents(documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_ID)
