@@ -89,7 +89,7 @@ def shard_along_curve(rows: DataFrame, dims: list[str], shards: int, id_col: str
     cuts = rows.agg(*[F.percentile_approx(v, parts, 1000).alias(f"d{k}") for k, v in enumerate(values)]).first()
     cells = [reduce(lambda a, b: a + b, [F.coalesce((v > t).cast("int"), F.lit(0)) for t in cut or [0.0]])
              for v, cut in zip(values, cuts)]
-    placed = rows.select(F.struct("*").alias("own"), F.col(id_col).alias("id"), curve_index(cells, bits).alias("cell"))
+    placed = scratch(rows.select(F.struct("*").alias("own"), F.col(id_col).alias("id"), curve_index(cells, bits).alias("cell")), "cells")
 
     # At most 2**(bits * dims) cells, whatever the number of rows.
     before = F.sum("cell_rows").over(Window.orderBy("cell")) - F.col("cell_rows")

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import documents, scratch
 
-# Words in the broadcast table, and those of them and of the endings that are symbols of their own.
-FREQUENT, OWN_WORDS, ENDINGS = 100_000, 250, 250
+# Words that make up more than 1 / FREQUENT of all tokens, so never more than FREQUENT
+# words, are in the broadcast table; of them and of the endings so many are symbols of their own.
+FREQUENT, OWN_WORDS, ENDINGS = 1_000_000, 250, 250
 # Letters of an ending.
 ENDING = 2
 # Longest context, and the share of all tokens that one has to precede; so at
@@ -181,7 +182,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     counts = scratch(texts.filter("learnt").select("text").mapInArrow(_count, "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    frequent = sorted(counts.filter(F.col("n") * FREQUENT > tokens).collect(), key=lambda r: (-r.n, r.word))
     symbols = Symbols([bytes(r.word) for r in frequent], [r.n for r in frequent])
     table = spark.sparkContext.broadcast((list(symbols), [r.n for r in frequent]))
     every = tokens + EXTRA * (types + 1)

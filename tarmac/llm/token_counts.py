@@ -19,12 +19,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import documents
+from tarmac.llm.common import documents, scratch
 
 # A run of spaces with what follows up to the next space.
 PRE_TOKEN = re.compile(" +[^ ]*")
-# Pre-tokens in the broadcast table; it never exceeds a few megabytes.
+# Pre-tokens that a task reports, and the share of all reported that one has to
+# make up to be in the broadcast table, which so never holds more than 1 / SHARE.
 FREQUENT = 50_000
+SHARE = 2e-6
 # Pre-tokens a task counts at once, and lengths a worker remembers.
 COUNTED = 200_000
 REMEMBERED = 500_000
@@ -78,8 +80,10 @@ def count_tokens(docs: DataFrame, model: str, limit: int, id_col: str = "doc_id"
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    frequent = (texts.select("text").mapInArrow(_frequent, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "piece").limit(FREQUENT))
+    reported = scratch(texts.select("text").mapInArrow(_frequent, "piece string, n long").groupBy("piece").agg(
+        F.sum("n").alias("n")), "pre-tokens")
+    least = SHARE * (reported.agg(F.sum("n")).first()[0] or 0)
+    frequent = reported.filter(F.col("n") > least)
     encoder = sentencepiece.SentencePieceProcessor(model_file=model)
     known = spark.sparkContext.broadcast({r.piece: len(encoder.encode(r.piece)) if r.piece else 1 for r in frequent.collect()})
 

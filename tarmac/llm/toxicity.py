@@ -119,14 +119,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
 
     `labels` has doc_id and toxic (0 or 1; other rows are passed over), and
     `learn` picks its rows that the classifier may see, of which it takes
-    `sample` of either label at most, by hashed id. Null counts as empty; an
+    about `sample` of either label at most, by hashed id. Null counts as empty; an
     empty text has the score of one without known words. Without labels all
     texts score below one half.
     """
     spark = docs.sparkSession
     usable = labels.filter(learn & F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("own_id"), F.col("toxic").alias("own_label"))
-    taken = [usable.filter(F.col("own_label") == label).orderBy(F.xxhash64("own_id"), "own_id").limit(sample) for label in (0, 1)]
-    known = taken[0].union(taken[1])
+    held = {r.own_label: r.n for r in usable.groupBy("own_label").agg(F.count("*").alias("n")).collect()}
+    # By hashed id, so that the same rows are taken whatever the layout.
+    drawn = F.pmod(F.xxhash64("own_id"), F.lit(1_000_000)) / 1_000_000
+    known = usable.filter(drawn < F.when(F.col("own_label") == 1, sample / held.get(1, 1)).otherwise(sample / held.get(0, 1)))
     rows = docs.join(F.broadcast(known), docs[id_col] == known.own_id).select(
         "own_id", F.coalesce(F.col(text_col), F.lit("")).alias("own_text"), "own_label").collect()
     rows.sort()
