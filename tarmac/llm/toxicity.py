@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +66,14 @@ def swapped(text: str) -> str | None:
 class Matrix:
     """Sparse 0/1 rows: level k of feature f is column len(LEVELS) * f + k - 1."""
 
-    def __init__(self, rows: list[dict[str, int]], columns: dict[str, int]):
-        cells = [(i, len(LEVELS) * columns[f] + k) for i, row in enumerate(rows) for f in row.keys() & columns.keys() for k in range(row[f])]
-        self.shape = len(rows), len(LEVELS) * len(columns)
-        self.row, self.column = np.array(cells, np.int64).reshape(-1, 2).T
+    def __init__(self, texts: Iterable[str], columns: dict[str, int]):
+        cells = []
+        for text in texts:
+            found = features(text)
+            cells.append(np.array([len(LEVELS) * columns[f] + k for f in found.keys() & columns.keys() for k in range(found[f])], np.int32))
+        self.shape = len(cells), len(LEVELS) * len(columns)
+        self.row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+        self.column = np.concatenate([*cells, np.zeros(0, np.int32)])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.shape[0])
@@ -79,11 +82,11 @@ class Matrix:
         return np.bincount(self.column, values[self.row], self.shape[1])
 
 
-def choose_features(rows: list[dict[str, int]], labels: np.ndarray) -> dict[str, int]:
+def choose_features(texts: list[str], labels: np.ndarray) -> dict[str, int]:
     """The features that differ most between the labels, by chi-square, and those of identity terms."""
     ones, zeros = Counter(), Counter()
-    for row, label in zip(rows, labels):
-        (ones if label else zeros).update(row.keys())
+    for text, label in zip(texts, labels):
+        (ones if label else zeros).update(features(text).keys())
     a, b = max(labels.sum(), 1), max((1 - labels).sum(), 1)
     gain = {f: (ones[f] / a - zeros[f] / b) ** 2 / (ones[f] + zeros[f]) for f in ones.keys() | zeros.keys() if ones[f] + zeros[f] > 2}
     best = sorted(gain, key=lambda f: (-gain[f], f))[:FEATURES]
@@ -93,10 +96,9 @@ def choose_features(rows: list[dict[str, int]], labels: np.ndarray) -> dict[str,
 
 def train(texts: list[str], labels: np.ndarray, steps: int = 300) -> tuple[float, dict[str, list[float]]]:
     """Intercept, and per feature the sums of its weights up to each level. Both labels weigh the same in all."""
-    rows = [features(t) for t in texts]
-    pairs = [(i, features(other)) for i, text in enumerate(texts) if (other := swapped(text)) is not None]
-    columns = choose_features(rows, labels)
-    own, before, after = Matrix(rows, columns), Matrix([rows[i] for i, _ in pairs], columns), Matrix([x for _, x in pairs], columns)
+    columns = choose_features(texts, labels)
+    pairs = [(text, other) for text in texts if (other := swapped(text)) is not None]
+    own, before, after = Matrix(texts, columns), Matrix((a for a, _ in pairs), columns), Matrix((b for _, b in pairs), columns)
     weight = 0.5 / np.maximum(np.bincount(labels.astype(int), minlength=2), 1)[labels.astype(int)]
     # Without texts of both labels the score stays below one half.
     w, bias = np.zeros(own.shape[1]), 0.0 if len(set(labels)) == 2 else -1.0
