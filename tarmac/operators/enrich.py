@@ -1,8 +1,7 @@
 """Dimension lookups: left joins of flight facts to aircraft and airport tables.
 
 A lookup table is broadcast only after its size is proven small: at most
-`max_broadcast_rows` rows, counted with a `limit`, so the check stops early
-on a large table. Above the bound the join is left to a shuffle join, where
+`max_broadcast_rows` rows, by a count before the join. Above the bound the join is left to a shuffle join, where
 adaptive execution splits skewed partitions. Keys are not deduplicated: a
 key listed k times multiplies its fact rows by k, as a join should.
 """
@@ -21,8 +20,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def is_bounded(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when `dim` has at most `max_rows` rows; the count stops after max_rows + 1."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when `dim` has at most `max_rows` rows; each task counts its own."""
+    return dim.count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -36,7 +36,7 @@ from tarmac.sources.files import write_parquet
 from tarmac.sources.schema import (
     COMPLETED_COLUMNS, ENRICHED_COLUMNS, MODEL_COLUMNS, STATUS_COLUMNS, TRAINING_MEASURES,
 )
-from tarmac.storage import is_complete_output, latest_version
+from tarmac.storage import frame_fingerprint, is_complete_output, latest_version
 
 STAGES = ("raw", "completed", "route_imputed", "enriched", "cleaned", "complete", "model_ready")
 
@@ -142,17 +142,18 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
     """Run the whole build, writing each checkpoint under `out`, and return the model-ready table.
 
     Every table is written as a new version (nothing earlier is deleted).
-    When an enriched checkpoint of an earlier run exists with its stage
-    counts, the build resumes from it. Stage row counts are gathered with
+    When an enriched checkpoint of the same inputs exists with its stage
+    counts, as after a stopped run, the build resumes from it. Stage row counts are gathered with
     observed metrics in the result stages of the writes, so counting costs
     no extra pass and a retried task is not counted twice; they are written
     to `out.stage_counts`. Raises when a stage leaves no row, or when the
     covariance is singular.
     """
     counts: dict[str, int] = {}
+    inputs = frame_fingerprint(spark, [flights, planes, airports])
     enriched_path = latest_version(spark, out.enriched)
     counts_path = None if enriched_path is None else \
-        f"{out.root}/enriched_counts/{enriched_path.rsplit('/', 1)[-1]}"
+        f"{out.root}/enriched_counts/{inputs}/{enriched_path.rsplit('/', 1)[-1]}"
     if counts_path is not None and is_complete_output(spark, counts_path):
         for r in spark.read.parquet(counts_path).collect():
             counts[r["stage"]] = r["rows"]
@@ -168,7 +169,7 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
         enriched = _observed(enrich_training(imputed, planes, airports), "enriched", obs)
         enriched_path = write_parquet(enriched, out.enriched)
         counts.update({name: _count(o) for name, o in obs.items()})
-        counts_path = f"{out.root}/enriched_counts/{enriched_path.rsplit('/', 1)[-1]}"
+        counts_path = f"{out.root}/enriched_counts/{inputs}/{enriched_path.rsplit('/', 1)[-1]}"
         spark.createDataFrame(list(counts.items()), "stage string, rows bigint").coalesce(1) \
             .write.mode("errorifexists").parquet(counts_path)
     enriched = spark.read.parquet(enriched_path)

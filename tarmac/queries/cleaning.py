@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import add_schedule_features, audit_columns, sanitize_strings
+from tarmac.operators.cleaning import add_schedule_features, audit_columns, lookup_rows, sanitize_strings
 from tarmac.plans.training import (
     aircraft_dimension, airport_dimension, completed_flights as completed_rows, impute_route_elapsed,
 )
@@ -131,6 +131,23 @@ FROM c JOIN m ON c.Origin = m.Origin AND c.Dest = m.Dest
 """
 
 
+def route_flights(spark: SparkSession, base_dir: str, route: tuple[str, str] | None = None) -> DataFrame:
+    """Schedule of the completed flights on one route, an (Origin, Dest) pair as stored; by default the busiest."""
+    flights = impute_route_elapsed_time(spark, base_dir)
+    if route is None:
+        busiest = flights.groupBy("Origin", "Dest").count().orderBy(F.desc("count"), "Origin", "Dest").first()
+        route = (busiest["Origin"], busiest["Dest"]) if busiest else (None, None)
+    return lookup_rows(flights, dict(zip(("Origin", "Dest"), route)),
+                       ["Origin", "Dest", "CRSDepTime", "CRSArrTime", "CRSElapsedTime"])
+
+
+ROUTE_FLIGHTS_SQL = f"""
+WITH i AS ({IMPUTE_ROUTE_ELAPSED_TIME_SQL}),
+r AS (SELECT Origin, Dest FROM i GROUP BY 1, 2 ORDER BY count(*) DESC, Origin, Dest LIMIT 1)
+SELECT Origin, Dest, CRSDepTime, CRSArrTime, CRSElapsedTime FROM i SEMI JOIN r USING (Origin, Dest)
+"""
+
+
 def clean_aircraft_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aircraft rows having both a build year and a maker, as stored."""
     return aircraft_dimension(tables.planes(spark, base_dir)).select(

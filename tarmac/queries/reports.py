@@ -265,19 +265,18 @@ def route_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     the route's mean in the previous calendar month, and the change between the two
     (null when the route has no such flight in the previous month).
 
-    The comparison joins the monthly aggregate to itself shifted by one month, so
-    no route's flights are ever gathered in one task.
+    The comparison looks back over the monthly aggregate, a row per month, so no
+    route's flights are ever gathered in one task.
     """
     f = keep_completed(tables.flights(spark, base_dir)).filter(F.col("ArrDelay").isNotNull())
     monthly = (f.groupBy(F.trim("Origin").alias("Origin"), F.trim("Dest").alias("Dest"), "Year", "Month")
                .agg(F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("mean_arr_delay"))
                .withColumn("__m", F.col("Year") * 12 + F.col("Month") - 1))
-    prev = monthly.select(F.col("Origin").alias("__o"), F.col("Dest").alias("__d"),
-                          (F.col("__m") + 1).alias("__next"), F.col("mean_arr_delay").alias("prev_mean_arr_delay"))
-    j = monthly.join(prev, (monthly["Origin"] == prev["__o"]) & (monthly["Dest"] == prev["__d"])
-                     & (monthly["__m"] == prev["__next"]), "left")
-    return j.select("Origin", "Dest", "Year", "Month", "flights", "mean_arr_delay", "prev_mean_arr_delay",
-                    (F.col("mean_arr_delay") - F.col("prev_mean_arr_delay")).alias("change"))
+    months = Window.partitionBy("Origin", "Dest").orderBy("__m")
+    previous = F.when(F.lag("__m").over(months) == F.col("__m") - 1, F.lag("mean_arr_delay").over(months))
+    return monthly.withColumn("prev_mean_arr_delay", previous).select(
+        "Origin", "Dest", "Year", "Month", "flights", "mean_arr_delay", "prev_mean_arr_delay",
+        (F.col("mean_arr_delay") - F.col("prev_mean_arr_delay")).alias("change"))
 
 
 ROUTE_DELAY_TREND_SQL = """
@@ -288,3 +287,41 @@ SELECT a.Origin, a.Dest, a.Year, a.Month, a.flights, a.mean_arr_delay, b.mean_ar
        a.mean_arr_delay - b.mean_arr_delay AS change
 FROM m a LEFT JOIN m b ON a.Origin = b.Origin AND a.Dest = b.Dest AND a.mi = b.mi + 1
 """
+
+
+def delay_propagation_by_aircraft(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registration: how much of its departure delay follows from its late arrival on the leg before, that day.
+
+    Legs are flights not cancelled, one per registration (trimmed, upper-cased;
+    placeholders without a digit from 1 to 9 skipped), date and scheduled time.
+    A leg inherits the smaller of its departure delay and the previous arrival
+    delay where both are positive. An aircraft flies few legs a day, so the
+    ordered groups stay small.
+    """
+    registration = F.upper(F.trim("TailNum"))
+    day = ["registration", "Year", "Month", "DayofMonth"]
+    legs = (tables.flights(spark, base_dir).filter((F.col("Cancelled") == 0) & registration.rlike("[1-9]"))
+            .groupBy(registration.alias("registration"), *day[1:], "CRSDepTime")
+            .agg(F.max("DepDelay").alias("late_off"), F.max("ArrDelay").alias("late_on")))
+    before = F.lag("late_on").over(Window.partitionBy(*day).orderBy("CRSDepTime"))
+    late_off = F.greatest("late_off", F.lit(0))
+    pairs = legs.withColumn("before", before).filter("late_off IS NOT NULL AND before IS NOT NULL")
+    totals = pairs.groupBy("registration").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum(late_off).alias("delay_minutes"),
+        F.sum(F.least(late_off, F.greatest("before", F.lit(0)))).alias("inherited_minutes"))
+    return totals.withColumn("inherited_share", F.try_divide(F.col("inherited_minutes").cast("double"), "delay_minutes"))
+
+
+DELAY_PROPAGATION_BY_AIRCRAFT_SQL = """
+WITH legs AS (SELECT upper(trim(TailNum)) AS registration, Year, Month, DayofMonth, CRSDepTime,
+                     max(DepDelay) AS late_off, max(ArrDelay) AS late_on
+              FROM flights WHERE Cancelled = 0 AND regexp_matches(TailNum, '[1-9]') GROUP BY ALL),
+pairs AS (SELECT *, lag(late_on) OVER (PARTITION BY registration, Year, Month, DayofMonth ORDER BY CRSDepTime) AS before
+          FROM legs)
+SELECT registration, count(*) AS legs, sum(greatest(late_off, 0))::BIGINT AS delay_minutes,
+       sum(CASE WHEN late_off > 0 AND before > 0 THEN least(late_off, before) ELSE 0 END)::BIGINT AS inherited_minutes,
+       CASE WHEN sum(greatest(late_off, 0)) > 0 THEN
+           sum(CASE WHEN late_off > 0 AND before > 0 THEN least(late_off, before) ELSE 0 END)::DOUBLE
+           / sum(greatest(late_off, 0)) END AS inherited_share
+FROM pairs WHERE late_off IS NOT NULL AND before IS NOT NULL GROUP BY registration
+"""

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.queries import reports, scoring
-from tarmac.queries.training import ensure_model
+from tarmac.queries.training import ensure_model, model_path
 from tarmac.sources import tables
-from tarmac.storage import input_fingerprint, work_path
+from tarmac.storage import input_fingerprint, is_folder, latest_version, work_path
 from tarmac.streaming import jobs
 from tarmac.streaming.sources import parquet_file_stream
 
@@ -22,14 +22,18 @@ _VERSION = "streams-v2"
 HOLDOUT_PATTERN = "holdout_flights.parquet"
 
 
-def _paths(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+def _paths(spark: SparkSession, base_dir: str, *name: str) -> tuple[str, str]:
     digest = input_fingerprint(spark, [tables.table_path(base_dir, n) for n in ("holdout_flights", "planes")],
                                _VERSION)
-    root = work_path(spark, "streams", digest, name)
+    root = work_path(spark, "streams", digest, *name)
     return root + "/output", root + "/checkpoint"
 
 
 def _holdout_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table's files as they land, whether it is a folder of files or a single one."""
+    path = tables.table_path(base_dir, "holdout_flights")
+    if is_folder(spark, path):
+        return parquet_file_stream(spark, path, max_files_per_trigger=100)
     return parquet_file_stream(spark, base_dir, HOLDOUT_PATTERN, max_files_per_trigger=100)
 
 
@@ -80,9 +84,13 @@ STREAM_PREPARE_SCORING_ROWS_SQL = scoring.BUILD_SCORING_TABLE_SQL
 
 
 def stream_score_flights(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arriving later-year rows prepared and scored with the saved delay model."""
+    """Arriving later-year rows prepared and scored with the saved delay model.
+
+    Each saved version of the model has its own output, so a new model scores all rows anew.
+    """
     model = ensure_model(spark, base_dir)
-    out, ckpt = _paths(spark, base_dir, "score")
+    version = latest_version(spark, model_path(spark, base_dir)).rsplit("/", 1)[-1]
+    out, ckpt = _paths(spark, base_dir, "score", version)
     jobs.await_all(jobs.score_stream(_holdout_stream(spark, base_dir), tables.planes(spark, base_dir), model,
                                      out, ckpt))
     return spark.read.parquet(out)

@@ -200,8 +200,8 @@ def ensure_model(spark: SparkSession, base_dir: str):
     return models.load_model(path)
 
 
-# Lookup attributes and the key column they describe.
-_DERIVED_FROM = {"Origin_City": "Origin", "Origin_State": "Origin", "Dest_City": "Dest", "Dest_State": "Dest"}
+# Columns that another one determines.
+_DERIVED_FROM = {"IsWeekend": "DayOfWeek", "Origin_City": "Origin", "Origin_State": "Origin", "Dest_City": "Dest", "Dest_State": "Dest"}
 
 
 def choose_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def choose_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
     level spread, cardinality and the outlier view of the cleaned training rows."""
     from tarmac.operators.selection import choose_features
     numeric = [c for c in TRAINING_MEASURES if c != "ArrDelay"]
-    categorical = ["Year", "Month", "DayofMonth", "DayOfWeek", "IsWeekend", "DepHour", "UniqueCarrier",
+    categorical = ["Year", "Month", "DayofMonth", "DayOfWeek", "IsWeekend", "UniqueCarrier",
                    "Origin", "Origin_City", "Origin_State", "Dest", "Dest_City", "Dest_State", "PlaneManufacturer"]
     return choose_features(spark, pre_outlier(spark, base_dir), numeric, categorical, "ArrDelay",
                            TRAINING_MEASURES, _DERIVED_FROM)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StorageNotConfiguredError(RuntimeError):
@@ -51,6 +52,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def is_complete_output(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` committed (its _SUCCESS marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -73,11 +79,25 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
     return h.hexdigest()[:16]
 
 
+def frame_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
+    """Short digest of what the frames compute, and of the files they read by size and time."""
+    files: set[str] = set()
+    plans = []
+    for df in frames:
+        own = df.inputFiles()
+        files.update(own)
+        plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+        plans.append(plan if own else f"{plan} {df.semanticHash()}")
+    return input_fingerprint(spark, sorted(files), "\n".join(plans))
+
+
 # Outputs are written as versions: every write goes to a new folder
-# `<path>/v=<millis>-<id>` and readers take the newest committed one. A new
+# `<path>/v-<millis>-<id>` and readers take the newest committed one. A new
 # write thus replaces what readers see without deleting anything; old
 # versions stay until a retention policy outside this library removes them.
-VERSION_PREFIX = "v="
+# The names are no partition values, so a plain read of `<path>` fails instead
+# of returning all versions at once.
+VERSION_PREFIX = "v-"
 # Marker written once a multi-job save (such as a model) has fully completed.
 COMMITTED = "_COMMITTED"
 

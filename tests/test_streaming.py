@@ -83,3 +83,13 @@ def test_prepared_and_quarantined_rows_account_for_every_input(spark, scratch):
     assert prepared.count() == 30 and prepared.count() + quarantine.count() == batch.count()
     want = sorted(tuple(r) for r in scoring_rows(batch, planes).collect())
     assert sorted(tuple(r) for r in prepared.drop("batch_id").collect()) == want
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
+    from tarmac.queries import streams
+    for name in ("planes", "airports", "carriers", "flights"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/sf0.001/{name}.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/holdout_flights.parquet").repartition(3).write.parquet(str(tmp_path / "holdout_flights.parquet"))
+    for query in (streams.stream_carrier_on_time_stats, streams.stream_aircraft_match_rate, streams.stream_prepare_scoring_rows):
+        in_folder, in_file = (sorted(map(str, query(spark, base).collect())) for base in (str(tmp_path), f"{data_dir}/sf0.001"))
+        assert in_folder == in_file and in_file

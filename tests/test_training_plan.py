@@ -72,9 +72,11 @@ def test_full_build_writes_stage_counts_and_resumes(spark, scratch):
     assert out.schema["ArrDelay"].dataType.simpleString() == "double"
     assert out.columns == [c for c, _ in training.MODEL_COLUMNS]
     enriched = latest_version(spark, loc.enriched)
-    again = training.build_training_table(spark, df.limit(0), p, a, loc)  # resumes from the enriched checkpoint
+    again = training.build_training_table(spark, df, p, a, loc)
     assert again.count() == n
     assert latest_version(spark, loc.enriched) == enriched  # the checkpoint was reused, not rebuilt
+    fewer = training.build_training_table(spark, df.filter("FlightNum < 100"), p, a, loc)
+    assert latest_version(spark, loc.enriched) != enriched and fewer.count() < n  # other flights are read anew
 
 
 def test_singular_covariance_stops_the_build(spark, scratch):
