@@ -27,9 +27,10 @@ from tokenizers import Tokenizer
 
 from tarmac.llm.common import documents, scratch
 
-# White space and the word after it. The tokenizer never joins a word to white
-# space that follows, so these segments encode apart as they do together.
-SEGMENT = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
+# White space and the word after it, without the punctuation that follows a
+# plain word. The tokenizer never joins a word to white space or punctuation
+# that follows, so these segments encode apart as they do together.
+SEGMENT = re.compile("[^\\S\x1c-\x1f]*[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?])|[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 # Token that ends every document.
 END_ID = 2
 # Segments a worker remembers, and the longest it does.

@@ -42,7 +42,7 @@ def test_pieces_are_the_documents_tokens(spark, data_dir):
 
 def test_white_space_special_strings_and_round_trip(spark, odd_docs, no_docs):
     encoder = Tokenizer.from_file(TOKENIZER)
-    texts = ["", " ", "a", "a  b", "a   b \n c\n\n\n d", "\n \n x", "it's  'll\t\t1 2", "<|endoftext|> a<|endoftext|>b ", "!\x1c?\x1d x",
+    texts = ["", " ", "a", "a  b", "a   b \n c\n\n\n d", "\n \n x", "it's  'll\t\t1 2", "don't,no.'s a.b;C :d é,è!?", "<|endoftext|> a<|endoftext|>b ", "!\x1c?\x1d x",
              "　a\xa0b \x85 c", "漢字 🙂🙂", "z" * 5000, "the cat " * 900]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack_documents(docs, TOKENIZER, 2, capacity=50, keep_ids=True).collect()
