@@ -12,7 +12,6 @@ first, to the tightest gap.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,37 +27,40 @@ from tokenizers import Tokenizer
 
 from tarmac.llm.common import documents, scratch
 
-# White space and the word after it, without the punctuation that follows a
-# plain word. The tokenizer never joins a word to white space or punctuation
-# that follows, so these segments encode apart as they do together.
-SEGMENT = re.compile("[^\\S\x1c-\x1f]*[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?])|[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
+# How a byte-level BPE vocabulary splits text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token that ends every document.
 END_ID = 2
-# Segments a worker remembers, and the longest it does.
-REMEMBERED = 1_000_000
-LONGEST = 64
 
 
-class SegmentIds(dict):
-    """Token ids per segment as little-endian unsigned 32-bit numbers; a missing one is encoded."""
+def byte_of_character() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: visible ones their own, then the rest in order."""
+    visible = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(visible)))}
+
+
+class Encoder:
+    """Token ids of whole texts by a byte-level BPE file, whose ids follow the order of its merges."""
 
     def __init__(self, tokenizer: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer)
+        self.exact, byte = Tokenizer.from_file(tokenizer), byte_of_character()
+        special = {t.content: i for i, t in self.exact.get_added_tokens_decoder().items()}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in self.exact.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def __missing__(self, segment: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(segment, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(segment) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[segment] = ids
-        return ids
+    def ids(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            # Runs of millions of white-space characters exceed what the fast splitter can hold.
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def segment_ids_of_worker(tokenizer: str) -> SegmentIds:
-    """One table for all tasks that a worker process runs."""
-    return SegmentIds(tokenizer)
+def encoder_of_worker(tokenizer: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs."""
+    return Encoder(tokenizer)
 
 
 def pieces_of(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -129,13 +132,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                ("part", "int"), ("number", "long"), *[("ids", "binary")] * keep_ids]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment_ids, part = segment_ids_of_worker(tokenizer), TaskContext.get().partitionId()
+        encoder, part = encoder_of_worker(tokenizer), TaskContext.get().partitionId()
         end, seen = np.array([end_id], "<u4").tobytes(), [0] * (capacity + 1)
         for batch in batches:
             rows: list[tuple] = []
             owners: list[int] = []
             for at, text in enumerate(batch.column(1)):
-                ids = b"".join(map(segment_ids.__getitem__, SEGMENT.findall(text.as_py() or ""))) + end
+                ids = encoder.ids(text.as_py() or "") + end
                 for piece, (start, stop) in enumerate(pieces_of(len(ids) // 4, capacity)):
                     own, length = ids[4 * start:4 * stop], stop - start
                     rows.append((piece, start, length, zlib.crc32(own), part, seen[length], own)[:len(columns)])

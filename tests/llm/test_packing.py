@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tarmac.llm import packing
@@ -54,6 +55,13 @@ def test_white_space_special_strings_and_round_trip(spark, odd_docs, no_docs):
     assert packing.pack_documents(no_docs, TOKENIZER, 2).count() == 0
 
 
+def test_runs_of_white_space_too_long_for_the_fast_splitter():
+    encoder, text = packing.Encoder(TOKENIZER), "a" + " \n" * 1_000_000 + "b <|endoftext|>"
+    with pytest.raises(ValueError):
+        encoder.fast.encode(text, allowed_special="all")
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == encoder.exact.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_covers_every_piece_with_few_sequences():
     rng = np.random.default_rng(3)
     for capacity, lengths in ((100, rng.integers(1, 101, 5000)), (100, rng.integers(34, 60, 999)), (64, [1] * 1000), (10, [4, 4, 4, 6, 3])):
