@@ -22,7 +22,7 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.encoding import FEATURES, feature_stages, slot_names
+from tarmac.operators.encoding import FEATURES, feature_stages, fit_features, slot_names
 from tarmac.operators.sampling import assign_folds
 from tarmac.storage import latest_version, mark_committed, new_version
 
@@ -131,15 +131,34 @@ def importances(model: PipelineModel) -> list[tuple[str, float]]:
     return list(zip(names, map(float, imp)))
 
 
-def _fold_scores(folded: DataFrame, estimator, k: int, label: str,
-                 parallelism: int) -> list[tuple[int, int, float]]:
-    """(fold, rows, rmse) for folds 1..k of a frame with a `fold` column."""
-    def run(fold: int) -> tuple[int, int, float]:
-        train = folded.filter(F.col("fold") != fold).drop("fold")
-        held = folded.filter(F.col("fold") == fold).drop("fold")
-        model = fit_pipeline(train, estimator)
-        m = regression_metrics(model.transform(held), label).first()
-        return fold, int(m["rows"]), m["rmse"]
+def _fold_scores(folded: DataFrame, estimators: Sequence, k: int, label: str, parallelism: int,
+                 at_once: int) -> list[list[tuple[int, int, float] | Exception]]:
+    """For each of the folds 1..k of a frame with a `fold` column, every estimator's
+    (fold, rows, rmse), or the error that stopped it.
+
+    The features are fitted once per fold, on the other folds, and all
+    estimators train on the same encoded rows. `parallelism` folds, and
+    `at_once` estimators in each, run at a time.
+    """
+    def run(fold: int) -> list[tuple[int, int, float] | Exception]:
+        held = F.col("fold") == fold
+        encoded = fit_features(folded.filter(~held).drop("fold")).transform(folded).select(
+            FEATURES, label, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+
+        def score(estimator) -> tuple[int, int, float] | Exception:
+            start = time.perf_counter()
+            try:
+                m = regression_metrics(estimator.fit(encoded.filter(~held)).transform(encoded.filter(held)), label).first()
+            except Exception as exc:  # one failing estimator must not stop the others
+                return exc
+            log.info("%s, fold %s: %.1f s", type(estimator).__name__, fold, time.perf_counter() - start)
+            return fold, int(m["rows"]), m["rmse"]
+
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, at_once)) as pool:
+                return list(pool.map(score, estimators))
+        finally:
+            encoded.unpersist()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(run, range(1, k + 1)))
@@ -156,9 +175,13 @@ def cross_validate(df: DataFrame, estimator, k: int = 3, seed: int = 42,
     """
     folded = assign_folds(df, k, seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fold_scores(folded, estimator, k, label, parallelism)
+        scores = [own for own, in _fold_scores(folded, [estimator], k, label, parallelism, 1)]
     finally:
         folded.unpersist()
+    for own in scores:
+        if isinstance(own, Exception):
+            raise own
+    return scores
 
 
 def tune(df: DataFrame, estimator, grid: list | None = None, folds: int = 3, seed: int = 42,
@@ -207,32 +230,24 @@ def select_model(train: DataFrame, test: DataFrame, candidates: Sequence[Candida
     (earlier candidates win ties), refit the winner on all of `train` and measure it on
     `test`.
 
-    Folds are drawn once for all candidates. Up to `parallelism` candidates
-    are cross-validated at once, each fitting its folds concurrently, all
-    from driver threads whose Spark jobs share the cluster; only the winner
-    is refitted. A failing candidate is logged and recorded with a null
-    score; when every candidate fails, the selection raises. Each candidate
-    is timed.
+    Folds are drawn, and their features fitted, once for all candidates. Up to
+    `parallelism` candidates are trained at once in every fold, all from
+    driver threads whose Spark jobs share the cluster; only the winner is
+    refitted. A failing candidate is logged and recorded with a null score;
+    when every candidate fails, the selection raises. Each fit is timed.
     """
     folded = assign_folds(train, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def run(cand: Candidate) -> float | None:
-        start = time.perf_counter()
-        try:
-            scores = _fold_scores(folded, cand.estimator, folds, label, folds)
-            result = sum(r[2] for r in scores) / len(scores)
-        except Exception as exc:  # a failing family must not stop the selection
-            log.warning("candidate %s (depth %s) failed: %s", cand.family, cand.max_depth, exc)
-            result = None
-        log.info("candidate %s depth=%s cross-validated in %.1f s", cand.family, cand.max_depth,
-                 time.perf_counter() - start)
-        return result
-
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = list(pool.map(run, candidates))
+        by_fold = _fold_scores(folded, [c.estimator for c in candidates], folds, label, folds, parallelism)
     finally:
         folded.unpersist()
+    scores: list[float | None] = []
+    for cand, own in zip(candidates, zip(*by_fold)):
+        errors = [r for r in own if isinstance(r, Exception)]
+        if errors:
+            log.warning("candidate %s (depth %s) failed: %s", cand.family, cand.max_depth, errors[0])
+        scores.append(None if errors else sum(r[2] for r in own) / folds)
     ok = [i for i, sc in enumerate(scores) if sc is not None]
     if not ok:
         raise RuntimeError("every candidate model failed to train")

@@ -50,6 +50,17 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
                        F.col("__rows").alias("rows"))
 
 
+def null_profile_by_scope(df: DataFrame, scopes: Mapping[str, Column]) -> DataFrame:
+    """(scope, column, null_count, rows) for every named condition on the rows, all in one pass."""
+    aggs, parts = [], []
+    for i, (scope, condition) in enumerate(scopes.items()):
+        aggs.append(F.count_if(condition).alias(f"__rows{i}"))
+        for j, c in enumerate(df.columns):
+            aggs.append(F.count_if(condition & F.col(c).isNull()).alias(f"__n{i}_{j}"))
+            parts.append(f"'{scope}', '{c}', `__n{i}_{j}`, `__rows{i}`")
+    return df.agg(*aggs).select(F.expr(f"stack({len(parts)}, {', '.join(parts)}) as (scope, column, null_count, rows)"))
+
+
 def null_breakdown(df: DataFrame, by: str) -> DataFrame:
     """Row count per value of `by` (null is its own group)."""
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))

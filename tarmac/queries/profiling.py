@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.cleaning import keep_completed
 from tarmac.operators.profile import (
     box_summary, cardinality_profile, category_power as power, correlation_matrix as corr_matrix,
-    covariance_matrix as cov_matrix, moments, null_breakdown, null_profile, percentile_summary,
+    covariance_matrix as cov_matrix, moments, null_breakdown, null_profile, null_profile_by_scope, percentile_summary,
     target_mean_by_level,
 )
 from tarmac.functions.columns import hour_of_hhmm
@@ -24,10 +24,8 @@ def _completed_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_profile_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per flight column, over all rows and over flights not cancelled."""
-    f = tables.flights(spark, base_dir)
-    everything = null_profile(f).select(F.lit("all").alias("scope"), "*")
-    not_cancelled = null_profile(f.filter(F.col("Cancelled") == 0)).select(F.lit("not_cancelled").alias("scope"), "*")
-    return everything.unionByName(not_cancelled)
+    return null_profile_by_scope(tables.flights(spark, base_dir),
+                                 {"all": F.lit(True), "not_cancelled": F.col("Cancelled") == 0})
 
 
 NULL_PROFILE_FLIGHTS_SQL = " UNION ALL ".join(

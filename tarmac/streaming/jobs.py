@@ -123,13 +123,13 @@ def prepare_scoring_stream(stream: DataFrame, planes: DataFrame, out: str, check
     def per_batch(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         tagged = batch.withColumn("reason", reason)
         early = tagged.filter(F.col("reason").isNotNull())
-        matched = derive_scoring_columns(match_aircraft(tagged.filter(F.col("reason").isNull()).drop("reason"), planes),
-                          SCORING_AIRCRAFT_FILLS)
+        # The row as it arrived goes along, for the quarantine.
+        rest = tagged.filter(F.col("reason").isNull()).drop("reason").withColumn("arrived", F.struct(*FLIGHT_SCHEMA.names))
+        matched = derive_scoring_columns(match_aircraft(rest, planes), SCORING_AIRCRAFT_FILLS)
         negative = matched.filter(F.col("PlaneAge") < 0)
         good = impute_constants(matched.filter(F.col("PlaneAge") >= 0), {**SCORING_NUMERIC_FILLS, **SCORING_TEXT_FILLS})
         quarantine = early.select(*FLIGHT_SCHEMA.names, "reason").unionByName(
-            negative.select(*[F.col(c) for c in batch.columns if c in FLIGHT_SCHEMA.names],
-                            F.lit("negative aircraft age").alias("reason")), allowMissingColumns=True)
+            negative.select("arrived.*", F.lit("negative aircraft age").alias("reason")))
         return {"prepared": model_columns(good, label_type="int"), "quarantine": quarantine}
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)

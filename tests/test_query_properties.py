@@ -37,6 +37,11 @@ def test_approx_cardinality_within_five_percent(spark, sf01):
         assert approx[c]["null_count"] == r["null_count"]
 
 
+def test_null_profile_reads_the_flights_once(spark, small):
+    plan = profiling.null_profile_flights(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_delay_percentiles_ranks(spark, sf01):
     row = profiling.delay_percentiles(spark, sf01).first()
     values = sorted(x for (x,) in duck(sf01).execute(
@@ -114,6 +119,12 @@ def test_selection_scoring_and_round_trip(spark, small):
     var = prepared.agg(F.var_pop("ArrDelay")).first()[0]
     assert metrics["rmse"] ** 2 < var
     assert metrics["r2"] == pytest.approx(1 - metrics["rmse"] ** 2 / var, abs=1e-9)
+    by_carrier = scoring.scored_error_by_carrier(spark, small).collect()
+    assert sum(r["flights"] for r in by_carrier) == metrics["rows_scored"]
+    squares = sum(r["flights"] * r["rmse"] ** 2 for r in by_carrier)
+    assert squares / metrics["rows_scored"] == pytest.approx(metrics["rmse"] ** 2)
+    scored = scoring.batch_score_flights(spark, small)
+    assert scored.drop("prediction").exceptAll(prepared).count() == 0 and scored.count() == metrics["rows_scored"]
     trip = scoring.model_round_trip(spark, small)
     assert trip.filter(F.col("prediction_before") != F.col("prediction_after")).count() == 0
     assert trip.count() == metrics["rows_scored"]

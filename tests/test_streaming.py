@@ -68,7 +68,7 @@ def test_scored_stream_equals_batch(spark, scratch):
 
 def test_prepared_and_quarantined_rows_account_for_every_input(spark, scratch):
     landing = scratch + "/landing"
-    rows = _rows(30, 0, TailNum="N1") + _rows(5, 100, TailNum="N2") + _rows(4, 200, Cancelled=1) \
+    rows = _rows(30, 0, TailNum="N1") + _rows(5, 100, TailNum="N2", Origin=" AAA") + _rows(4, 200, Cancelled=1) \
         + [{"FlightNum": 300, "ArrDelay": None}, {"FlightNum": 301, "Diverted": None}]
     batch = fr.flights(spark, *rows)
     _land(batch.filter("FlightNum < 100"), landing, "a")
@@ -81,6 +81,8 @@ def test_prepared_and_quarantined_rows_account_for_every_input(spark, scratch):
     reasons = {r["reason"]: r["count"] for r in quarantine.groupBy("reason").count().collect()}
     assert reasons == {"negative aircraft age": 5, "not completed": 5, "null label": 1}
     assert prepared.count() == 30 and prepared.count() + quarantine.count() == batch.count()
+    dropped = quarantine.filter("reason = 'negative aircraft age'").select(*batch.columns)
+    assert dropped.exceptAll(batch).count() == 0  # as they arrived, the padded code included
     want = sorted(tuple(r) for r in scoring_rows(batch, planes).collect())
     assert sorted(tuple(r) for r in prepared.drop("batch_id").collect()) == want
 
