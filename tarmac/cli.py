@@ -1,4 +1,4 @@
-"""Command line for the two batch jobs.
+"""Command line for the batch jobs.
 
     python -m tarmac.cli train FLIGHTS PLANES AIRPORTS OUT
         Raw flight CSV files (comma-separated list; plain or bz2) and the
@@ -9,6 +9,10 @@
         Validate a later year's flight file (CSV or Parquet), prepare it,
         score it with a saved model and print rows scored, RMSE and R-squared.
 
+    python -m tarmac.cli predict FLIGHTS PLANES MODEL OUT
+        Predict the arrival delay of scheduled flights, whose outcome columns
+        may be empty, and store the predictions as Parquet under OUT.
+
 The same module runs under spark-submit. Any error ends the run with a
 failure status, and the session is stopped at the end either way.
 """
@@ -53,9 +57,14 @@ def score(spark: SparkSession, flights: str, planes: str, model: str) -> None:
     print(f"rows scored: {row['rows_scored']}\nRMSE: {row['rmse']:.4f} minutes\nR2: {row['r2']}")
 
 
+def predict(spark: SparkSession, flights: str, planes: str, model: str, out: str) -> None:
+    from tarmac.plans.evaluation import predict_upcoming
+    print("predictions:", predict_upcoming(_read(spark, flights, FLIGHT_SCHEMA), _read(spark, planes), model, out))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
-    commands = {"train": (train, 4), "score": (score, 3)}
+    commands = {"train": (train, 4), "score": (score, 3), "predict": (predict, 4)}
     if not args or args[0] not in commands or len(args) - 1 != commands[args[0]][1]:
         print(__doc__, file=sys.stderr)
         return 2

@@ -221,6 +221,30 @@ def category_power(df: DataFrame, cols: Sequence[str], label: str, min_count: in
     return every_column(power, cols, zeros=["levels", "kept_levels", "spread", "delay_range"])
 
 
+def distribution_drift(old: DataFrame, new: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """(feature, drift, unseen_share) of each column between two tables, both from 0 to 1.
+
+    Drift is half the summed change of the levels' shares for text (null is a
+    level), and the largest gap between the cumulative shares for numbers.
+    unseen_share is the share of new rows whose value no old row has. Rows
+    are counted per value first, so later steps handle distinct values only.
+    """
+    parts = [f"'{c}', cast(null as string), cast(`{c}` as double)" for c in numeric]
+    parts += [f"'{c}', `{c}`, cast(null as double)" for c in text]
+    stack = F.expr(f"stack({len(parts)}, {', '.join(parts)}) as (feature, level, number)")
+    both = old.select(stack).withColumn("is_new", F.lit(False)).unionByName(new.select(stack).withColumn("is_new", F.lit(True)))
+    counts = both.groupBy("feature", "level", "number").agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    every = Window.partitionBy("feature")
+    shares = counts.select("feature", "number", "old", *[
+        F.coalesce(F.try_divide(F.col(c), F.sum(c).over(every)), F.lit(0.0)).alias(f"{c}_share") for c in ("old", "new")])
+    gap = F.col("new_share") - F.col("old_share")
+    below = F.sum(F.when(F.col("number").isNotNull(), gap)).over(every.orderBy("number"))
+    drift = F.when(F.col("feature").isin(*text), F.sum(F.abs(gap)) / 2).otherwise(F.coalesce(F.max(F.abs("below")), F.lit(0.0)))
+    return shares.withColumn("below", below).groupBy("feature").agg(
+        drift.alias("drift"), F.sum(F.when(F.col("old") == 0, F.col("new_share")).otherwise(0.0)).alias("unseen_share"))
+
+
 def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Quartiles, fences and counts beyond the fences, over the whole column.
 

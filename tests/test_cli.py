@@ -3,8 +3,12 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from tarmac import cli
 from tarmac.sources import tables
+from tarmac.sources.schema import SCHEDULE_COLUMNS
+from tarmac.storage import read_latest
 
 CSV = {"header": True, "nullValue": "NA", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -28,6 +32,12 @@ def test_train_then_score_raw_files(spark, data_dir, scratch, capsys):
     cli.score(spark, holdout, planes, scratch + "/run/delay_model")
     out = capsys.readouterr().out
     assert "rows scored:" in out and "RMSE:" in out
+    flown = tables.holdout_flights(spark, sf)
+    unknown = flown.select(*[F.col(c) if c in SCHEDULE_COLUMNS else F.lit(None).cast(t).alias(c) for c, t in flown.dtypes])
+    cli.predict(spark, _csv(unknown, scratch + "/scheduled"), planes, scratch + "/run/delay_model", scratch + "/predicted")
+    predicted = read_latest(spark, scratch + "/predicted")
+    assert predicted.filter("prediction IS NULL").count() == 0
+    assert predicted.select("Year", "FlightNum", "TailNum").distinct().count() > 0.9 * flown.select("Year", "FlightNum", "TailNum").distinct().count()
 
 
 def test_usage_error_status():

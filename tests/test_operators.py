@@ -1,5 +1,6 @@
 """Smaller operators: casts, category clean-up, label preparation, lookups, previews, medians."""
 
+import pytest
 from pyspark.sql import types as T
 
 from tarmac.operators.cleaning import (
@@ -7,7 +8,7 @@ from tarmac.operators.cleaning import (
 )
 from tarmac.operators.impute import fit_fill_values, impute_constants, impute_median
 from tarmac.operators.models import linear, param_grid
-from tarmac.operators.profile import preview, top_values
+from tarmac.operators.profile import distribution_drift, preview, top_values
 from tarmac.sources.files import scan_dimensions
 
 
@@ -75,3 +76,15 @@ def test_profiles_keep_a_row_per_column_on_empty_input(spark):
         assert [(r["column"], r["distinct"], r["null_count"]) for r in c] == [("a", 0, 0), ("b", 0, 0)]
     p = category_power(empty, ["b"], "y").collect()
     assert [(r["column"], r["levels"], r["spread"]) for r in p] == [("b", 0, 0.0)]
+
+
+def test_distribution_drift_against_brute_force(spark):
+    old, new = [(1, "a"), (2, "a"), (2, None), (5, "b")], [(2, "a"), (3, None), (3, "c"), (9, "c"), (None, "a")]
+    frames = [spark.createDataFrame(rows, "n int, t string") for rows in (old, new)]
+    got = {r["feature"]: (r["drift"], r["unseen_share"]) for r in distribution_drift(*frames, ["n"], ["t"]).collect()}
+    share = lambda rows, test: sum(map(test, rows)) / len(rows)
+    steps = max(abs(share(old, lambda r: r[0] is not None and r[0] <= x) - share(new, lambda r: r[0] is not None and r[0] <= x)) for x in range(10))
+    levels = sum(abs(share(old, lambda r: r[1] == t) - share(new, lambda r: r[1] == t)) for t in ("a", "b", "c", None)) / 2
+    assert got["n"] == pytest.approx((steps, 0.8)) and got["t"] == pytest.approx((levels, 0.4))
+    same = distribution_drift(frames[0], frames[0], ["n"], ["t"]).collect()
+    assert all(r["drift"] == r["unseen_share"] == 0 for r in same)
