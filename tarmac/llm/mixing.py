@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import cycle
+from math import ceil, sqrt
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -100,6 +101,15 @@ def fit(quota: int, sizes: Sequence[int]) -> list[bool]:
     return taken
 
 
+def quota_met(rows: DataFrame, part: str) -> DataFrame:
+    """Per pattern the part in which its words, added up in the order of parts, pass its quota, and the quota left there."""
+    order = Window.partitionBy("pattern").orderBy(part)
+    return (rows.groupBy("pattern", "quota", part).agg(F.sum("size").alias("words"))
+            .withColumn("before", F.sum("words").over(order) - F.col("words"))
+            .filter("before <= quota AND before + words > quota")
+            .select("pattern", part, (F.col("quota") - F.col("before")).alias("quota")))
+
+
 def mix_sources(docs: DataFrame, members: Column, weights: Sequence[float], share: float, repeats: int = 2,
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """How often the mix takes each document, and the sources' targets.
@@ -130,26 +140,26 @@ def mix_sources(docs: DataFrame, members: Column, weights: Sequence[float], shar
     taken = min_cost_flow([(own, n) for own, n, _ in patterns], {s: round(t) for s, t in targets.items()}, repeats)
 
     # Whole rounds of a pattern first; the rest is a quota for its documents in seeded order.
+    # They lie in side * side buckets, so the bucket that meets the quota is found among `side` twice.
     quotas = spark.createDataFrame(
-        [(list(own), flow // max(n, 1), flow % max(n, 1), -(-count // FITTED)) for (own, n, count), flow in zip(patterns, taken)],
-        "members array<string>, rounds long, quota long, buckets long")
+        [(list(own), flow // max(n, 1), flow % max(n, 1), ceil(sqrt(count / FITTED))) for (own, n, count), flow in zip(patterns, taken)],
+        "members array<string>, rounds long, quota long, side long")
     quotas = quotas.withColumn("pattern", F.xxhash64("members", F.size("members")))
-    keyed = rows.withColumn("pattern", F.xxhash64("members", F.size("members"))).join(quotas.drop("members"), "pattern")
-    bucket = F.pmod("place", "buckets")
-    order = Window.partitionBy("pattern").orderBy("bucket")
-    edges = (keyed.groupBy("pattern", bucket.alias("bucket"), "quota").agg(F.sum("size").alias("words"))
-             .withColumn("before", F.sum("words").over(order) - F.col("words"))
-             .filter("before <= quota AND before + words > quota")
-             .select("pattern", F.col("bucket").alias("edge"), (F.col("quota") - F.col("before")).alias("open")))
+    bucket = F.pmod("place", F.col("side") * F.col("side"))
+    keyed = (rows.withColumn("pattern", F.xxhash64("members", F.size("members"))).join(F.broadcast(quotas.drop("members")), "pattern")
+             .withColumn("bucket", bucket).withColumn("stretch", F.floor(F.col("bucket") / F.col("side"))))
+    stretches = scratch(quota_met(keyed, "stretch"), "mix-stretches")
+    within = keyed.drop("quota").join(F.broadcast(stretches), ["pattern", "stretch"])
+    edges = scratch(quota_met(within, "bucket"), "mix-edges")
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.groupby("place", as_index=False).agg({"pattern": "first", "open": "first", "size": "sum"})
-        return group[fit(int(group.open.iloc[0]), group["size"])][["pattern", "place"]]
+        group = group.sort_values("place")
+        return group[fit(int(group.quota.iloc[0]), group["size"])][["pattern", "place"]]
 
-    edges = scratch(edges, "mix-edges")
-    chosen = scratch(keyed.join(F.broadcast(edges), "pattern").filter(bucket == F.col("edge")).select("pattern", "place", "size", "open")
-                     .groupBy("pattern").applyInPandas(choose, "pattern long, place long"), "mix-chosen")
-    limits = quotas.drop("members").join(edges.drop("open"), "pattern", "left")
+    last = keyed.drop("quota").join(F.broadcast(edges), ["pattern", "bucket"]).groupBy("pattern", "quota", "place").agg(F.sum("size").alias("size"))
+    chosen = scratch(last.groupBy("pattern").applyInPandas(choose, "pattern long, place long"), "mix-chosen")
+    edges = edges.select("pattern", F.col("bucket").alias("edge"))
+    limits = quotas.drop("members").join(edges, "pattern", "left")
     mixed = (marked.withColumn("pattern", F.xxhash64("members", F.size("members"))).join(F.broadcast(limits), "pattern")
              .join(chosen.withColumn("fits", F.lit(1)), ["pattern", "place"], "left"))
     copies = F.col("rounds") + F.coalesce((bucket < F.col("edge")).cast("int"), F.lit(0)) + F.coalesce("fits", F.lit(0))
