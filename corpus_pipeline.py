@@ -33,8 +33,8 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), packing.END_ID)
+    """Pieces of documents with their token ids and places in sequences of 1024 tokens."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), packing.END_ID, keep_ids=True)
 
 
 STAGES = [

@@ -165,7 +165,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         run = np.searchsorted((runs[:, 0] << 44) + runs[:, 1], (length.to_numpy() << 44) + number.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": runs[run, 3] + number.to_numpy() - runs[run, 1], "offset": runs[run, 4]})
 
-    return (pieces.join(held.select("part", "length", before.alias("before")), ["part", "length"])
+    # At most `capacity` rows per task; the pieces with their ids stay where they are.
+    return (pieces.join(F.broadcast(held.select("part", "length", before.alias("before"))), ["part", "length"])
             .withColumn("place", place("length", F.col("before") + F.col("number")))
             .select("doc_id", "piece", "start", "length", "ids_crc32", "place.*", *["ids"] * keep_ids))
 

@@ -1,3 +1,4 @@
+import zlib
 from collections import defaultdict
 
 import corpus_pipeline
@@ -16,6 +17,7 @@ def test_stages_keep_columns_and_pack_everything(spark, data_dir):
     full = defaultdict(int)
     for r in corpus_pipeline.packed(spark, docs, base).collect():
         full[r.sequence_id] += r.length
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
     assert max(full.values()) <= 1024 and sum(full.values()) > 0.97 * 1024 * len(full)
 
 
