@@ -96,12 +96,14 @@ def close_links(fingerprints: np.ndarray, most: int) -> list[tuple[int, int]]:
 
 
 def group_near_copies(docs: DataFrame, words: int, most_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits), component_id, text_key.
+    """One row per document: doc_id, fingerprint (16 hex digits), component_id, text_key, root.
 
     Documents within most_bits (5 at most) of each other are linked, and
     component_id is the smallest id that links reach. Null counts as empty,
     and all texts without words are alike. Null ids are passed over for
-    component_id unless a component has no other. Repeated rows come out each.
+    component_id unless a component has no other. With repeated or null ids
+    several components can have the same component_id; root, a fingerprint of
+    the component, tells them apart. Repeated rows come out each.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must lie between 0 and {MOST_BITS}")
@@ -140,9 +142,9 @@ def group_near_copies(docs: DataFrame, words: int, most_bits: int, id_col: str =
     rooted = first.join(stars.select(F.col("a").alias("print"), F.col("b").alias("root")), "print", "left").withColumn(
         "root", F.coalesce("root", "print"))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = scratch(rooted.join(ids, "root").select("print", "component_id"), "components")
+    known = scratch(rooted.join(ids, "root").select("print", "component_id", "root"), "components")
     return signed.join(known, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "root")
 
 
 # Words of a shingle and differing bits at which documents count as near copies.
@@ -152,12 +154,12 @@ NEAR_BITS = 4
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the component of near copies it belongs to."""
-    return group_near_copies(documents(spark, base_dir), SHINGLE_WORDS, NEAR_BITS).drop("text_key")
+    return group_near_copies(documents(spark, base_dir), SHINGLE_WORDS, NEAR_BITS).drop("text_key", "root")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of every component, the one with the smallest id; columns unchanged."""
     groups = group_near_copies(docs, SHINGLE_WORDS, NEAR_BITS, id_col, text_col)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_key").alias("text_key")).withColumnRenamed("component_id", "doc_id")
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
     return keep_rows(docs, kept, id_col, text_col)

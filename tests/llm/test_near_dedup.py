@@ -66,5 +66,9 @@ def test_chains_tiles_and_odd_rows(spark, monkeypatch, odd_docs, no_docs):
     groups = near_dedup.group_near_copies(odd_docs, 4, 4).collect()
     assert len(groups) == 12 and {r.component_id for r in groups if r.doc_id in (7, 8)} == {7}
     kept = near_dedup.drop_near_copies(odd_docs)
-    assert kept.count() == len({r.component_id for r in groups})
+    assert kept.count() == len({r.root for r in groups})
+    assert {"x", "y"} <= {r.text for r in kept.collect()}
+    # Texts made up for the test.
+    unnamed = spark.createDataFrame([(None, "red apples"), (None, "blue whales"), (None, "blue whales")], "doc_id long, text string")
+    assert sorted(r.text for r in near_dedup.drop_near_copies(unnamed).collect()) == ["blue whales", "red apples"]
     assert near_dedup.drop_near_copies(no_docs).count() == 0
