@@ -1,8 +1,9 @@
 """License wording found by templates with optional and replaceable regions.
 
 A template is written as words with markup: `[...]` may be left out, and
-`{n}` stands for up to n words of any kind (a name, a year). It is compiled
-into an automaton over words, which accepts a passage only when all its
+`{n}` stands for up to n words of any kind (a name, a year). `{-word}` stands
+for any number of words up to where the template first goes on, and ends
+without a match at the next `word`. It is compiled into an automaton over words, which accepts a passage only when all its
 mandatory words match exactly and in order.
 """
 
@@ -42,7 +43,7 @@ TEMPLATES = [
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", "creative commons attribution {1} noncommercial"),
     ("cc-by-sa", "cc by sa [{2}]"),
-    ("all-rights-reserved", "copyright [c] {8} all rights reserved"),
+    ("all-rights-reserved", "copyright {-copyright} all rights reserved"),
 ]
 
 # Each byte of a text as words see it: ASCII letters in lower case, digits and
@@ -52,22 +53,31 @@ WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() els
 
 @dataclass(frozen=True)
 class Automaton:
-    """States from 0 on; the last one accepts. A step under None takes any word."""
+    """States from 0 on; the last one accepts. A step under None takes any word.
+
+    With `stop`, the first accepted passage counts, and none goes past that word.
+    """
 
     label: str
     start: bytes
     begin: frozenset[int]
     steps: list[dict[bytes | None, frozenset[int]]]
+    stop: bytes | None = None
 
     def longest(self, words: list[bytes], first: int) -> int:
         """Words in the longest accepted passage that starts at `first`; 0 if none does."""
         states, best = self.begin, 0
-        for length, word in enumerate(words[first:first + len(self.steps)], 1):
+        for length in range(1, len(words) - first + 1):
+            word = words[first + length - 1]
+            if word == self.stop and length > 1:
+                break
             states = frozenset().union(*(self.steps[s].get(w, frozenset()) for s in states for w in (word, None)))
             if not states:
                 break
             if len(self.steps) - 1 in states:
                 best = length
+                if self.stop:
+                    break
         return best
 
 
@@ -76,17 +86,21 @@ def compile_template(label: str, template: str) -> Automaton:
     steps: list[list[tuple[bytes | None, int]]] = [[]]
     skips: list[set[int]] = [set()]
     opened: list[int] = []
+    stop = None
 
     def then(word: bytes | None) -> None:
         steps[-1].append((word, len(steps)))
         steps.append([])
         skips.append(set())
 
-    for part in re.findall(r"\[|\]|\{\d+\}|[^\s\[\]{}]+", template):
+    for part in re.findall(r"\[|\]|\{-?\w+\}|[^\s\[\]{}]+", template):
         if part == "[":
             opened.append(len(steps) - 1)
         elif part == "]":
             skips[opened.pop()].add(len(steps) - 1)
+        elif part[:2] == "{-":
+            stop = part[2:-1].encode()
+            steps[-1].append((None, len(steps) - 1))
         elif part[0] == "{":
             for _ in range(int(part[1:-1])):
                 skips[-1].add(len(steps))
@@ -98,7 +112,7 @@ def compile_template(label: str, template: str) -> Automaton:
         reach[s] = frozenset([s]).union(*(reach[t] for t in skips[s]))
     start = re.match(r"[^\[{]+", template)[0].strip()
     return Automaton(label, f" {start} ".encode(), reach[0], [
-        {word: reach[to] for word, to in own} for own in steps])
+        {word: reach[to] for word, to in own} for own in steps], stop)
 
 
 def find_templates(words: list[bytes], automata: list[Automaton]) -> list[tuple[str, int, int]]:

@@ -36,6 +36,15 @@ def test_optional_and_replaceable_regions():
     assert [accepts(x) for x in ("a b", "a e", "a b q q q e", "a c b e", "")] == [0] * 5
 
 
+def test_notices_of_any_length():
+    notice = licenses.compile_template("x", dict(licenses.TEMPLATES)["all-rights-reserved"])
+    accepts = lambda line: notice.longest(line.encode().split(), 0)
+    regents = "copyright c 1990 1993 the regents of the university of california all rights reserved"
+    assert accepts(regents) == accepts(f"{regents} and more all rights reserved") == 14
+    assert accepts("copyright c " + "2001 " * 500 + "all rights reserved") == 505
+    assert accepts("copyright c 2001 one copyright c 2002 two all rights reserved") == accepts("copyright c 2001 all rights") == 0
+
+
 def test_template_labels(spark, odd_docs, no_docs):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs, licenses.PHRASES, licenses.TEMPLATES).collect()}
