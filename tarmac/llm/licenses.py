@@ -26,17 +26,59 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-# Label and template of license grants and notices, in the words of the public license texts.
+MIT_OPENING = ("permission is hereby granted free of charge to any person obtaining a copy of this software "
+               "and associated documentation files the software to deal in the software without restriction")
+BSD_OPENING = ("redistribution and use in source and binary forms with or without modification are permitted "
+               "provided that the following conditions are met")
+ISC_OPENING = ("permission to use copy modify and [or] distribute this software for any purpose with or without fee is "
+               "hereby granted")
+BSD_CONDITIONS = (
+    f"{BSD_OPENING} [1] [a] redistributions of source code must retain the above copyright notice this list of conditions "
+    "and the following disclaimer [2] [b] redistributions in binary form must reproduce the above copyright notice this "
+    "list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution")
+BSD_ADVERTISING = (
+    "[3] [c] all advertising materials mentioning features or use of this software must display the following "
+    "[acknowledgement] [acknowledgment] this product includes software developed by {20}")
+BSD_NAMES = [
+    "[3] [4] [c] [d] neither the {1} of {20} nor the names of {3} contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission",
+    "[3] [4] [c] [d] the name [s] of {20} may not be used to endorse or promote products derived from this software "
+    "without specific prior written permission",
+]
+BSD_DISCLAIMER = (
+    "this software is provided [by {20}] as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {20} be liable for "
+    "any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of "
+    "substitute goods or services loss of use data or profits or business interruption however caused and on any theory of "
+    "liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the "
+    "use of this software even if advised of the possibility of such damage")
+
+# Label and template of license grants and notices, in the words of the public license texts. An
+# opening whose text goes on in other words, or not at all, has a label of its own.
 TEMPLATES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "and associated documentation files the software to deal in the software without restriction"),
+    ("mit", f"{MIT_OPENING} including without limitation the rights to use copy modify merge publish distribute sublicense "
+            "and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to "
+            "the following conditions the above copyright notice and this permission notice [including the next paragraph] "
+            "shall be included in all copies or substantial portions of the software the software is provided as is without "
+            "warranty of any kind express or implied including but not limited to the warranties of merchantability fitness "
+            "for a particular purpose and [noninfringement] [non infringement] in no event shall {20} be liable for any claim "
+            "damages or other liability whether in an action of contract tort or otherwise arising from out of or in "
+            "connection with the software or the use or other dealings in the software"),
+    ("mit-opening", MIT_OPENING),
     ("apache-2", "licensed under the apache license [version] 2 [0] [the license] [you may not use this file except "
                  "in compliance with the license]"),
     ("apache-2", "apache license 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met"),
-    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is "
-            "hereby granted"),
+    ("bsd-2-clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
+    *[("bsd-3-clause", f"{BSD_CONDITIONS} {names} {BSD_DISCLAIMER}") for names in BSD_NAMES],
+    *[("bsd-4-clause", f"{BSD_CONDITIONS} {BSD_ADVERTISING} {names} {BSD_DISCLAIMER}") for names in BSD_NAMES],
+    ("bsd-opening", BSD_OPENING),
+    ("isc", f"{ISC_OPENING} provided that the above copyright notice and this permission notice appear in all copies the "
+            "software is provided as is and {20} [disclaims] [disclaim] all warranties with regard to this software including "
+            "all implied warranties of merchantability and fitness in no event shall {20} be liable for any special direct "
+            "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether "
+            "in an action of contract negligence or other tortious action arising out of or in connection with the use or "
+            "performance of this software"),
+    ("isc-opening", ISC_OPENING),
     ("gpl", "under the [terms of the] gnu general public license [as published by the free software foundation] "
             "[either] [version {2}]"),
     ("lgpl", "under the [terms of the] gnu lesser general public license"),
@@ -129,6 +171,11 @@ def find_templates(words: list[bytes], automata: list[Automaton]) -> list[tuple[
     return found
 
 
+def longest_from_each(found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Of the matches that start at the same word only the longest."""
+    return list({first: (label, first, n) for label, first, n in sorted(found, key=lambda m: m[2])}.values())
+
+
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]], templates: list[tuple[str, str]],
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License wording per document, in whole texts.
@@ -138,7 +185,8 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]], templates: li
     base_labels (of the phrases) and labels (of phrases and templates), both
     distinct, sorted and comma-joined, score (share of the words that lie in
     license wording) and spans (label, first word, words of every match).
-    Null counts as empty, which has no words and score 0. Repeated rows are
+    Of templates that match from the same word on, the longest counts. Null
+    counts as empty, which has no words and score 0. Repeated rows are
     scanned each.
     """
     plain = [compile_template(label, phrase) for label, phrase in phrases]
@@ -149,7 +197,7 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]], templates: li
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = (text or "").encode().translate(WORD_BYTES).split()
-                base, more = find_templates(words, plain), find_templates(words, marked)
+                base, more = find_templates(words, plain), longest_from_each(find_templates(words, marked))
                 starts = [first for _, first, _ in base]
                 covered = {w for _, first, n in base + more for w in range(first, first + n)}
                 rows.append({
