@@ -1,11 +1,12 @@
 """Language-model scores of texts from a probabilistic suffix tree.
 
-The tree knows what tends to follow the last few words. Its symbols are the
-most frequent words and, for all others, their endings. A context is kept
-when it is frequent and what follows it diverges from what follows the next
-shorter one, and the longest known context decides each prediction. Within a
-symbol, words are told apart by their counts in the corpus, which also make
-the base score, that of a model without contexts.
+The model knows what tends to follow the last few words. A context is kept
+when what follows it diverges from what follows the next shorter one. Contexts
+of real words are counted from a few occurrences on, in tables that grow with
+the corpus and are joined with the texts. Where they are silent or rare, a
+small tree decides, whose symbols are the most frequent words and, for all
+others, their endings. Within a symbol, words are told apart by their counts in
+the corpus, which also make the base score, that of a model without contexts.
 
 The most frequent words are looked up in a broadcast table of fixed size;
 only the others are joined with their counts.
@@ -16,9 +17,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +33,9 @@ from tarmac.llm.common import documents, scratch
 FREQUENT, OWN_WORDS, ENDINGS = 1_000_000, 250, 250
 # Letters of an ending.
 ENDING = 2
-# Longest context, and the share of all tokens that one has to precede; so at
-# most 1 / SHARE contexts of each length are counted, whatever the corpus.
-DEPTH, SHARE = 3, 0.001
+# Longest context, the share of all tokens that one of symbols has to precede, and
+# the tokens that one of real words has to.
+DEPTH, SHARE, LEAST = 3, 0.001, 5
 # Divergence (in nats) from the shorter context from which a context is kept.
 DIVERGENCE = 0.01
 # Tokens that the shorter context's distribution counts for in that of the longer.
@@ -168,6 +172,83 @@ def grow_tree(encoded: DataFrame, mass: np.ndarray) -> tuple[Tree, np.ndarray]:
     return tree, np.log10(chances / mass)
 
 
+def word_hash(word: bytes) -> int:
+    """The number that Spark's xxhash64 gives the word."""
+    n = xxhash.xxh64_intdigest(word, 42)
+    return n - (1 << 64) if n >> 63 else n
+
+
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One 64-bit hash of two."""
+    x = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
+
+
+def passages_of(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray, list[np.ndarray]]]:
+    """(row, learnt, hashed words, hashed contexts before each word by depth) of every text; before its first word stand ends."""
+    for batch in batches:
+        for row, learnt, numbers, others in zip(*(c.to_pylist() for c in batch.columns)):
+            numbers = np.frombuffer(numbers, "<i4")
+            words = np.full(DEPTH + len(numbers), word_hash(b""), np.int64)
+            own = words[DEPTH:]
+            own[numbers >= 0] = hashes[numbers[numbers >= 0]]
+            own[numbers < 0] = np.fromiter(map(word_hash, others), np.int64, len(others))
+            contexts = [np.zeros(len(own), np.int64)]
+            for back in range(1, DEPTH + 1):
+                contexts.append(mixed(contexts[-1], words[DEPTH - back:len(words) - back]))
+            yield row, learnt, own, contexts
+
+
+def grow_contexts(passages: DataFrame, hashes: Broadcast, chances: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contexts of real words that help to predict: (context, total), and what follows them: (context, word, n).
+
+    Both grow with the corpus. A context is kept when each of its words, left
+    out of the counts in turn, is on average likelier by DIVERGENCE after it
+    than after the next shorter one.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            words, *contexts = map(np.concatenate, zip(*held))
+            for depth in range(1, DEPTH + 1):
+                _, first, n = np.unique(mixed(contexts[depth], words), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (np.full(len(n), depth), contexts[depth - 1][first], contexts[depth][first], words[first], n))],
+                    ["depth", "shorter", "context", "word", "n"])
+            held.clear()
+
+        size = 0
+        for _, _, words, contexts in passages_of(batches, hashes.value):
+            held.append((words, *contexts))
+            size += len(words)
+            if size > COUNTED:
+                yield from counted()
+                size = 0
+        if held:
+            yield from counted()
+
+    seen = scratch(passages.mapInArrow(follow, "depth long, shorter long, context long, word long, n long")
+                   .groupBy("depth", "context", "word").agg(F.first("shorter").alias("shorter"), F.sum("n").alias("n")), "followers")
+    totals = seen.groupBy("depth", "context").agg(F.sum("n").alias("total")).filter(F.col("total") >= LEAST)
+    often = scratch(seen.join(totals, ["depth", "context"]), "frequent-contexts")
+    above = chances.select(F.lit(0).cast("long").alias("shorter"), "word", "chance")
+    kept = []
+    for depth in range(1, DEPTH + 1):
+        own = often.filter(F.col("depth") == depth).join(above, ["shorter", "word"])
+        without = (F.col("n") - 1 + SMOOTHING * F.col("chance")) / (F.col("total") - 1 + SMOOTHING)
+        helps = own.groupBy("context").agg((F.sum(F.col("n") * F.log(without / F.col("chance"))) / F.first("total")).alias("gain"))
+        after = (F.col("n") + SMOOTHING * F.col("chance")) / (F.col("total") + SMOOTHING)
+        level = scratch(own.join(helps, "context").withColumn("kept", F.col("gain") >= DIVERGENCE).select(
+            "context", "word", "n", "total", "kept", F.when(F.col("kept"), after).otherwise(F.col("chance")).alias("chance")), "contexts")
+        above = level.select(F.col("context").alias("shorter"), "word", "chance")
+        kept.append(level.filter("kept"))
+    followers = reduce(DataFrame.union, kept)
+    return scratch(followers.select("context", "total").distinct(), "known-contexts"), followers.select("context", "word", "n")
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, learnt, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -194,17 +275,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             for text in batch.column(2):
                 words = words_of(text.as_py())
                 numbers, own = known.numbers(words)
-                common = numbers[numbers >= 0]
-                found.append((len(words), len(common), known.logs[common].sum(), own.astype("<u2").tobytes(),
-                              [words[i] for i in np.nonzero(numbers < 0)[0]]))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
+                found.append((own.astype("<u2").tobytes(), numbers.astype("<i4").tobytes(), [words[i] for i in np.nonzero(numbers < 0)[0]]))
             if found:
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, zip(*found), kinds)],
-                                                 ["doc_id", "learnt", "n_tokens", "n_common", "logs", "symbols", "others"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), *map(pa.array, zip(*found), [pa.binary(), pa.binary(), pa.list_(pa.binary())])],
+                    ["doc_id", "learnt", "symbols", "numbers", "others"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    encoded = scratch(texts.mapInArrow(encode, f"doc_id {id_type}, learnt boolean, n_tokens long, n_common long, logs double, "
-                                       "symbols binary, others array<binary>")
+    encoded = scratch(texts.mapInArrow(encode, f"doc_id {id_type}, learnt boolean, symbols binary, numbers binary, others array<binary>")
                       .withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,22 +301,50 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     tree, gains = grow_tree(encoded.filter("learnt"), mass / mass.sum())
     model = spark.sparkContext.broadcast((tree, gains))
 
-    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, likelier = model.value
+    # What the corpus says of each token: counts of rare words (depth 0), and of the word after each known context.
+    passages = encoded.select("row", "learnt", "numbers", "others")
+    hashes = spark.sparkContext.broadcast(np.array([word_hash(w) for w in symbols], np.int64))
+    contexts, followers = grow_contexts(passages.filter("learnt"), hashes, counts.select(
+        F.xxhash64("word").alias("word"), ((F.col("n") + EXTRA) / every).alias("chance")))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, words, longer in passages_of(batches, hashes.value):
+            for depth in range(1, DEPTH + 1):
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (np.full(len(words), row), np.arange(len(words)), np.full(len(words), depth), longer[depth], words))],
+                    ["row", "at", "depth", "context", "word"])
+
+    asked = passages.mapInArrow(ask, "row long, at long, depth long, context long, word long").join(contexts, "context")
+    told = asked.join(followers, ["context", "word"], "left").select("row", "at", "depth", F.coalesce("n", F.lit(0)).alias("n"), "total")
+    rare = (encoded.select("row", F.posexplode("others").alias("at", "word")).join(counts, "word")
+            .select("row", F.col("at").cast("long").alias("at"), F.lit(0).cast("long").alias("depth"), "n", F.lit(0).cast("long").alias("total")))
+    facts = told.union(rare).groupBy("row").agg(F.collect_list(F.struct("at", "depth", "n", "total")).alias("facts"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (own, likelier), logs = model.value, Symbols(*table.value).logs
         for batch in batches:
-            if batch.num_rows:
-                texts = [np.frombuffer(t.as_py(), "<u2").astype(np.int64) for t in batch.column("symbols")]
-                node, symbol, starts = own.find(texts, DEPTH)
-                yield batch.drop_columns(["symbols"]).append_column("gain", pa.array(np.add.reduceat(likelier[node, symbol], starts)))
-
-    scored = encoded.drop("others").select("row", "doc_id", "learnt", "n_tokens", "n_common", "logs", "symbols").mapInArrow(
-        gain, f"row long, doc_id {id_type}, learnt boolean, n_tokens long, n_common long, logs double, gain double")
-    others = (encoded.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row")
-              .agg(F.count("n").alias("n_others"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("other_logs")))
-    base = F.col("logs") + F.coalesce("other_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(every))
-    return scored.join(others, "row", "left").select(
-        "doc_id", "learnt", "n_tokens", (F.col("n_common") + F.coalesce("n_others", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+            rows = []
+            for symbols, numbers, facts in zip(*(batch.column(c) for c in ("symbols", "numbers", "facts"))):
+                numbers = np.frombuffer(numbers.as_py(), "<i4")
+                node, symbol, _ = own.find([np.frombuffer(symbols.as_py(), "<u2").astype(np.int64)], DEPTH)
+                at, depth, n, total = (facts.values.field(k).to_numpy() for k in range(4)) if facts.is_valid else np.zeros((4, 0), np.int64)
+                others, base = np.nonzero(numbers < 0)[0], np.full(len(numbers), np.log10(EXTRA))
+                base[numbers >= 0] = logs[numbers[numbers >= 0]]
+                base[others[at[depth == 0]]] = np.log10(n[depth == 0] + EXTRA)
+                base -= np.log10(every)
+                chance = 10 ** (base + likelier[node, symbol])
+                for k in range(1, DEPTH + 1):
+                    here = at[depth == k]
+                    chance[here] = (n[depth == k] + SMOOTHING * chance[here]) / (total[depth == k] + SMOOTHING)
+                rows.append((len(numbers), len(numbers) - len(others) + int((depth == 0).sum()), base.sum(), np.log10(chance).sum()))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("learnt"), *map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.float64(), pa.float64()])],
+                    ["doc_id", "learnt", "n_tokens", "n_known", "base_score", "score"])
+
+    return encoded.drop("others").join(facts, "row", "left").mapInArrow(
+        score, f"doc_id {id_type}, learnt boolean, n_tokens long, n_known long, base_score double, score double").select(
+        "doc_id", "learnt", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

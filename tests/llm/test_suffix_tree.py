@@ -41,6 +41,16 @@ def test_chances_after_a_context_add_up_to_one(spark):
     assert 10 ** chances[0][1000] + sum(10 ** c[1001] for c in chances[1:]) < 1
 
 
+def test_rare_phrases_are_learnt(spark):
+    # Made-up words: a phrase that makes up far less than a thousandth of the corpus, of words that share their endings.
+    plain = " ".join(f"w{i % 97}{i % 89}xx" for i in range(2000))
+    docs = spark.createDataFrame([(i, plain + (" quixx blaxx zorxx" if i < 20 else "")) for i in range(60)]
+                                 + [(1000, "quixx blaxx zorxx"), (1001, "zorxx blaxx quixx")], "doc_id long, text string")
+    scores = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert scores[1000].base_score == pytest.approx(scores[1001].base_score)
+    assert scores[1000].score > scores[1001].score + 2
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     for learn in (F.col("doc_id") > 5, F.lit(False)):
         rows = suffix_tree.score_texts(odd_docs, learn).collect()
