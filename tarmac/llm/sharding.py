@@ -66,12 +66,18 @@ def curve_index(cells: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, F.struct(F.lit(0).alias("index"), F.lit(0).alias("state")), follow)["index"]
 
 
-def in_order(col: str, dtype: str) -> Column:
-    """A number that orders as the column does; of text, by its first six bytes."""
-    if dtype != "string":
-        return F.col(col).cast("double")
-    start = F.rpad(F.hex(F.substring(F.encode(F.col(col), "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def text_cuts(rows: DataFrame, col: str, cells: int) -> list[str]:
+    """The texts at the cells - 1 inner quantiles, compared as a whole; one that covers several comes as often."""
+    counted = scratch(rows.select(F.col(col).alias("value")).filter("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+                      .repartitionByRange("value").withColumn("part", F.spark_partition_id()), "texts")
+    # One row per range of texts.
+    held = counted.groupBy("part").agg(F.sum("n").alias("held"))
+    before = held.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
+    total = counted.agg(F.sum("n")).first()[0] or 1
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ranked = counted.withColumn("upto", upto).join(F.broadcast(before), "part").withColumn("upto", F.col("upto") + F.col("before"))
+    times = F.expr(f"least(upto * {cells} div {total}, {cells - 1}) - (upto - n) * {cells} div {total}")
+    return [r.value for r in ranked.select("value", times.alias("times")).filter("times > 0").collect() for _ in range(r.times)]
 
 
 def shard_along_curve(rows: DataFrame, dims: list[str], shards: int, id_col: str = "doc_id",
@@ -84,11 +90,14 @@ def shard_along_curve(rows: DataFrame, dims: list[str], shards: int, id_col: str
     the ones given are replaced.
     """
     types = dict(rows.dtypes)
-    values = [in_order(d, types[d]) for d in dims]
+    values = {d: F.col(d) if types[d] == "string" else F.col(d).cast("double") for d in dims}
     parts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(v, parts, 1000).alias(f"d{k}") for k, v in enumerate(values)]).first()
-    cells = [reduce(lambda a, b: a + b, [F.coalesce((v > t).cast("int"), F.lit(0)) for t in cut or [0.0]])
-             for v, cut in zip(values, cuts)]
+    numbers = [d for d in dims if types[d] != "string"]
+    cuts = {d: text_cuts(rows, d, 1 << bits) for d in dims if types[d] == "string"}
+    if numbers:
+        cuts |= zip(numbers, rows.agg(*[F.percentile_approx(values[d], parts, 1000).alias(f"d{k}") for k, d in enumerate(numbers)]).first())
+    cells = [reduce(lambda a, b: a + b, [F.coalesce((values[d] > t).cast("int"), F.lit(0)) for t in cuts[d]]) if cuts[d] else F.lit(0)
+             for d in dims]
     placed = scratch(rows.select(F.struct("*").alias("own"), F.col(id_col).alias("id"), curve_index(cells, bits).alias("cell")), "cells")
 
     # At most 2**(bits * dims) cells, whatever the number of rows.

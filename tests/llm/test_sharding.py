@@ -41,3 +41,11 @@ def test_shards_are_narrow_in_every_dimension(spark):
     spans = (sharding.shard_along_curve(grid, ["x", "y"], 16).groupBy("shard")
              .agg((F.max("x") - F.min("x")).alias("x"), (F.max("y") - F.min("y")).alias("y")).collect())
     assert all(r.x < 32 and r.y < 32 for r in spans)
+
+
+def test_texts_that_begin_alike_are_told_apart(spark):
+    grid = spark.range(4096).selectExpr("id AS doc_id", "format_string('https://www.example.org/%02d', id % 64) AS x", "id div 64 AS y")
+    rows = sharding.shard_along_curve(grid, ["x", "y"], 16)
+    assert all(r.n < 32 for r in rows.groupBy("shard").agg(F.countDistinct("x").alias("n")).collect())
+    few = spark.createDataFrame([(i, t) for i, t in enumerate("aaaaaabbcd")] + [(10, None)], "doc_id long, x string")
+    assert sharding.text_cuts(few, "x", 4) == ["a", "a", "b"]
