@@ -56,6 +56,16 @@ class Encoder:
             # Runs of millions of white-space characters exceed what the fast splitter can hold.
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def plain_ids(self, text: str) -> bytes:
+        """As ids, but strings of special tokens are ordinary text."""
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        except ValueError:
+            self.exact.encode_special_tokens = True
+            found = self.exact.encode(text, add_special_tokens=False).ids
+            self.exact.encode_special_tokens = False
+            return np.array(found, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def encoder_of_worker(tokenizer: str) -> Encoder:
