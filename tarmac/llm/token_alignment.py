@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,33 +28,44 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import documents, scratch
 from tarmac.llm.packing import Encoder, byte_of_character
 
-# Windows a worker remembers, and the ids of a longer one, which rarely comes again.
-REMEMBERED, LONGEST = 250_000, 64
+# Windows a worker takes in before it forgets those it has not met since as many before, and
+# the bytes of ids of a longer one, which rarely comes again.
+REMEMBERED, LONGEST = 250_000, 256
+# Between the ids of both tokenizers; no token has this id.
+BETWEEN = b"\xff" * 4
 # Pairs that make up more than 1 / FREQUENT of all that documents hold, so never more than FREQUENT, are broadcast.
 FREQUENT = 1_000_000
 # Pairs a task counts before it passes them on.
 COUNTED = 4_000_000
 
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[str, int, list[tuple[int, int]]]:
-    """(groups, their number, links) of two token lists over the same bytes.
+def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
+    """Two token lists over the same bytes: (tokens of A and of B in links, ends of groups in A and in B).
 
     A link is a pair of tokens whose bytes overlap; a group ends where tokens of both end.
     """
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a = end_b = 0
-    while i < len(a) and j < len(b):
-        links.append((a[i], b[j]))
-        next_a, next_b = end_a + len(a_bytes[a[i]]), end_b + len(b_bytes[b[j]])
-        if next_a <= next_b:
-            i, end_a = i + 1, next_a
-        if next_b <= next_a:
-            j, end_b = j + 1, next_b
-        if next_a == next_b:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return ";".join(groups), len(groups), links
+    if len(a) == 1 or len(b) == 1:
+        return a * len(b), b * len(a), [len(a)], [len(b)]
+    left, right, ends_a, ends_b = [], [], [], []
+    i = j = 0
+    # Bytes by which the token of A ends after that of B.
+    ahead = a_sizes[a[0]] - b_sizes[b[0]]
+    while True:
+        left.append(a[i])
+        right.append(b[j])
+        if ahead < 0:
+            i += 1
+            ahead += a_sizes[a[i]]
+        elif ahead > 0:
+            j += 1
+            ahead -= b_sizes[b[j]]
+        else:
+            i, j = i + 1, j + 1
+            ends_a.append(i)
+            ends_b.append(j)
+            if i == len(a):
+                return left, right, ends_a, ends_b
+            ahead = a_sizes[a[i]] - b_sizes[b[j]]
 
 
 class Aligner(dict):
@@ -61,6 +73,7 @@ class Aligner(dict):
 
     def __init__(self, byte_bpe: str, sentence_model: str):
         super().__init__()
+        self.earlier: dict[bytes, tuple[str, int, bytes]] = {}
         self.first, byte = Encoder(byte_bpe), byte_of_character()
         vocabulary = self.first.exact.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -69,41 +82,49 @@ class Aligner(dict):
         self.second = sentencepiece.SentencePieceProcessor(model_file=sentence_model)
         self.b_bytes = [bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i)
                         else self.second.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self.second))]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
+        self.a_lengths, self.b_lengths = [len(t) for t in self.a_bytes], [len(t) for t in self.b_bytes]
+        self.a_sizes, self.b_sizes = np.array(self.a_lengths), np.array(self.b_lengths)
+        self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in own]) for own in (self.a_bytes, self.b_bytes))
         # A pair of ids as one number.
-        self.pair = np.dtype("<u4" if len(self.a_bytes) * len(self.b_bytes) < 2**32 else "<u8")
+        self.pair = np.dtype("u4" if len(self.a_bytes) * len(self.b_bytes) < 2**32 else "u8")
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, int, bytes]:
-        a, b = (np.frombuffer(ids, "<u4").tolist() for ids in window)
-        groups, n, links = align(a, b, self.a_bytes, self.b_bytes)
-        found = groups, n, np.array([x * len(self.b_bytes) + y for x, y in links], self.pair).tobytes()
-        if len(a) + len(b) <= LONGEST:
+    def __missing__(self, window: bytes) -> tuple[str, int, bytes]:
+        found = self.earlier.get(window) or self.align_window(window)
+        if len(window) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
             self[window] = found
         return found
 
+    def align_window(self, window: bytes) -> tuple[str, int, bytes]:
+        ids = memoryview(window).cast("I").tolist()
+        cut = ids.index(2**32 - 1)
+        a, b = ids[:cut], ids[cut + 1:]
+        left, right, ends_a, ends_b = align(a, b, self.a_lengths, self.b_lengths)
+        a_names, b_names, size = [self.names[i] for i in a], [self.names[i] for i in b], len(self.b_bytes)
+        groups = [",".join(a_names[i:k]) + "|" + ",".join(b_names[j:m]) for i, k, j, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)]
+        return ";".join(groups), len(groups), array(self.pair.char, [x * size + y for x, y in zip(left, right)]).tobytes()
+
     def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of both tokenizers as little-endian 32-bit numbers; none if the tokens do not give the text back."""
+        """Ids of both tokenizers as 32-bit numbers; none if the tokens do not give the text back."""
         spaced = " " + text
-        a = self.first.plain_ids(spaced)
-        b = np.array(self.second.encode(text), "<u4")
-        for ids, own in ((np.frombuffer(a, "<u4"), self.a_bytes), (b, self.b_bytes)):
-            if b"".join(map(own.__getitem__, ids.tolist())) != spaced.encode():
-                return b"", b""
-        return a, b.tobytes()
+        a, b, own = self.first.plain_ids(spaced), self.second.encode(text), spaced.encode()
+        if self.first.fast.decode_bytes(memoryview(a).cast("I").tolist()) != own or b"".join([self.b_bytes[i] for i in b]) != own:
+            return b"", b""
+        return a, array("I", b).tobytes()
 
     def windows(self, a: bytes, b: bytes) -> list[tuple[str, int, bytes]]:
         """The alignment of each window of a text in order."""
-        a_ids, b_ids = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+        a_ids, b_ids = np.frombuffer(a, "u4"), np.frombuffer(b, "u4")
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         at = np.searchsorted(b_ends, a_ends)
         shared = b_ends[at] == a_ends
         # The last end is shared as well, and ends the last window.
         shared[:-1] &= self.a_spaced[a_ids[1:]] & self.b_spaced[b_ids[np.minimum(at[:-1] + 1, len(b_ids) - 1)]]
         cuts_a, cuts_b = (4 * (np.nonzero(shared)[0] + 1)).tolist(), (4 * (at[shared] + 1)).tolist()
-        return [self[a[i:k], b[j:m]] for i, k, j, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
+        return [self[a[i:k] + BETWEEN + b[j:m]] for i, k, j, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
 
 
 @lru_cache(maxsize=1)
@@ -160,7 +181,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, sentence_model: str, id_col: st
                 groups, numbers, links = zip(*aligner.windows(a, b)) if a else ((), (), ())
                 pairs, times = np.unique(np.frombuffer(b"".join(links), pair), return_counts=True)
                 digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""
-                rows.append((len(a) // 4, len(b) // 4, sum(numbers), int(times.sum()), digest, pairs.tobytes(), times.astype("<u4").tobytes()))
+                rows.append((len(a) // 4, len(b) // 4, sum(numbers), int(times.sum()), digest, pairs.tobytes(), times.astype("u4").tobytes()))
             if rows:
                 types = [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows), types)],
@@ -185,7 +206,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, sentence_model: str, id_col: st
         for batch in batches:
             rows = []
             for pairs, times in zip(*(batch.column(c).to_pylist() for c in ("pairs", "times"))):
-                pairs, times = np.frombuffer(pairs, pair).astype(np.int64), np.frombuffer(times, "<u4").astype(np.int64)
+                pairs, times = np.frombuffer(pairs, pair).astype(np.int64), np.frombuffer(times, "u4").astype(np.int64)
                 at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
                 found = keys[at] == pairs if len(keys) else np.zeros(len(pairs), bool)
                 here, own = at[found], times[found]
