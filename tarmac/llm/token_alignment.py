@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import documents, scratch
 from tarmac.llm.packing import Encoder, byte_of_character
+from tarmac.llm.token_counts import pre_tokens
 
-# Windows a worker takes in before it forgets those it has not met since as many before, and
-# the bytes of ids of a longer one, which rarely comes again.
+# Results a worker remembers before it forgets those it has not needed since as many before, and
+# the length from which a key rarely comes again.
 REMEMBERED, LONGEST = 250_000, 256
 # Between the ids of both tokenizers; no token has this id.
 BETWEEN = b"\xff" * 4
@@ -68,12 +69,28 @@ def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) ->
             ahead = a_sizes[a[i]] - b_sizes[b[j]]
 
 
-class Aligner(dict):
-    """Alignments of the windows seen so far, by their token ids: (groups, their number, links as bytes)."""
+class Memory(dict):
+    """Results of a function by its argument, of which the recent ones are kept."""
 
-    def __init__(self, byte_bpe: str, sentence_model: str):
+    def __init__(self, work: Callable):
         super().__init__()
-        self.earlier: dict[bytes, tuple[str, int, bytes]] = {}
+        self.work, self.earlier = work, {}
+
+    def __missing__(self, key: bytes | str) -> tuple | bytes:
+        found = self.earlier.get(key) or self.work(key)
+        if len(key) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
+class Aligner:
+    """Encodes texts with both tokenizers and aligns them window by window."""
+
+    def __init__(self, byte_bpe: str, sentence_model: str):
+        self.pieces, self.aligned = Memory(self.encode_piece), Memory(self.align_window)
         self.first, byte = Encoder(byte_bpe), byte_of_character()
         vocabulary = self.first.exact.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -89,16 +106,12 @@ class Aligner(dict):
         # A pair of ids as one number.
         self.pair = np.dtype("u4" if len(self.a_bytes) * len(self.b_bytes) < 2**32 else "u8")
 
-    def __missing__(self, window: bytes) -> tuple[str, int, bytes]:
-        found = self.earlier.get(window) or self.align_window(window)
-        if len(window) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.earlier = dict(self)
-                self.clear()
-            self[window] = found
-        return found
+    def encode_piece(self, piece: str) -> bytes:
+        """B's ids for a space and the piece. A lone space, which the encoder would drop, is a token of its own."""
+        return array("I", self.second.encode(piece) if piece else [self.second.piece_to_id("▁")]).tobytes()
 
     def align_window(self, window: bytes) -> tuple[str, int, bytes]:
+        """(groups, their number, links) of a window, given by its ids."""
         ids = memoryview(window).cast("I").tolist()
         cut = ids.index(2**32 - 1)
         a, b = ids[:cut], ids[cut + 1:]
@@ -110,10 +123,12 @@ class Aligner(dict):
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """Ids of both tokenizers as 32-bit numbers; none if the tokens do not give the text back."""
         spaced = " " + text
-        a, b, own = self.first.plain_ids(spaced), self.second.encode(text), spaced.encode()
-        if self.first.fast.decode_bytes(memoryview(a).cast("I").tolist()) != own or b"".join([self.b_bytes[i] for i in b]) != own:
+        # B has no token with a space after other characters, so what lies between spaces can be encoded apart.
+        a, b, own = self.first.plain_ids(spaced), b"".join([self.pieces[p] for p in pre_tokens(text)]), spaced.encode()
+        first, second = (memoryview(ids).cast("I").tolist() for ids in (a, b))
+        if self.first.fast.decode_bytes(first) != own or b"".join([self.b_bytes[i] for i in second]) != own:
             return b"", b""
-        return a, array("I", b).tobytes()
+        return a, b
 
     def windows(self, a: bytes, b: bytes) -> list[tuple[str, int, bytes]]:
         """The alignment of each window of a text in order."""
@@ -124,7 +139,7 @@ class Aligner(dict):
         # The last end is shared as well, and ends the last window.
         shared[:-1] &= self.a_spaced[a_ids[1:]] & self.b_spaced[b_ids[np.minimum(at[:-1] + 1, len(b_ids) - 1)]]
         cuts_a, cuts_b = (4 * (np.nonzero(shared)[0] + 1)).tolist(), (4 * (at[shared] + 1)).tolist()
-        return [self[a[i:k] + BETWEEN + b[j:m]] for i, k, j, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
+        return [self.aligned[a[i:k] + BETWEEN + b[j:m]] for i, k, j, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
 
 
 @lru_cache(maxsize=1)
