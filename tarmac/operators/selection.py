@@ -4,7 +4,8 @@ The rule, applied to a cleaned training table:
 
 * A numeric column enters when its absolute correlation with the label is
   at least `min_label_corr`, unless it is nearly collinear (|r| at least
-  `max_pair_corr`) with a numeric column that correlates more with the label.
+  `max_pair_corr`) with a numeric column that enters and correlates more with
+  the label.
 * A categorical column enters when at least two of its levels are frequent
   (more than `min_count` rows), frequent levels hold at least `min_support`
   of its rows, and the sample deviation of their mean labels is at least
@@ -51,18 +52,22 @@ def choose_features(spark: SparkSession, df: DataFrame, numeric: Sequence[str],
         v = corr.get((c, label))
         return None if v is None else abs(v)
 
+    # The strongest first, so that a column only gives way to one that enters.
+    rivals: dict[str, str | None] = {}
+    for c in sorted(numeric, key=lambda c: -(label_corr(c) or 0)):
+        if (label_corr(c) or 0) >= min_label_corr:
+            rivals[c] = next((b for b, own in rivals.items() if own is None and abs(corr.get((c, b)) or 0) >= max_pair_corr), None)
+
     rows = []
     for i, c in enumerate(numeric):
         lc = label_corr(c)
         o, k, s = shift_row[f"o{i}"], shift_row[f"k{i}"], shift_row[f"s{i}"]
         shift = None if None in (o, k, s) or s == 0 else (o - k) / s
-        if lc is None or lc < min_label_corr:
+        if c not in rivals:
             selected, reason = False, "weak correlation with the label"
         else:
-            rivals = [b for b in numeric if b != c and corr.get((c, b)) is not None
-                      and abs(corr[(c, b)]) >= max_pair_corr and (label_corr(b) or 0) > lc]
-            selected = not rivals
-            reason = "kept" if selected else f"collinear with {rivals[0]}"
+            selected = rivals[c] is None
+            reason = "kept" if selected else f"collinear with {rivals[c]}"
         rows.append((c, "numeric", None, None, None, lc, shift, selected, reason))
     chosen_cats = set()
     for c in categorical:

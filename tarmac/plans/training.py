@@ -9,9 +9,10 @@ Stages, in order (the order changes results, so it is fixed):
    airports as origin and destination (rows with city and state); unmatched
    flights are dropped. Written as a checkpoint, and reused by a rerun.
 4. cleaned: text trimmed ('None' becomes null), repeated rows removed, maker
-   lower-cased, rows with a label and null or non-negative aircraft age kept,
-   unknown ages filled with the lower median age.
-5. complete: rows non-null in the 11 profiling measures. Written.
+   lower-cased, rows with a label and null or non-negative aircraft age kept.
+   Written, with unknown ages still null.
+5. complete: unknown ages filled with the lower median age, rows non-null in
+   the 11 profiling measures. Derived from the cleaned table when it is read.
 6. model_ready: Mahalanobis outliers over the 11 measures removed; the 14
    model columns written as Parquet.
 """
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ from tarmac.operators.cleaning import (
     deduplicate, drop_leakage, keep_completed, require_non_null, sanitize_strings,
 )
 from tarmac.operators.enrich import enrich, enrich_roles, prepare_dimension, require_matches
-from tarmac.operators.impute import apply_group_means, fit_group_means, impute_group_mean
+from tarmac.operators.impute import apply_group_means, fit_group_means, impute_group_mean, lower_median
 from tarmac.operators.outliers import fit_mahalanobis, remove_outliers
 from tarmac.sources.contracts import require_rows
 from tarmac.sources.files import write_parquet
@@ -96,6 +96,13 @@ def clean_enriched(enriched27: DataFrame) -> DataFrame:
                       & (F.col("PlaneAge").isNull() | (F.col("PlaneAge") >= 0)))
 
 
+def complete_rows(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows with unknown ages filled by the lower median age, if complete in the 11 measures."""
+    median = lower_median(cleaned, "PlaneAge").first()["median"]
+    filled = cleaned.withColumn("PlaneAge", F.coalesce(F.col("PlaneAge"), F.lit(median).cast("int")))
+    return require_non_null(filled, TRAINING_MEASURES)
+
+
 def model_columns(df: DataFrame, label_type: str = "double") -> DataFrame:
     return df.select(*[F.col(c).cast(label_type if c == "ArrDelay" else t).alias(c) for c, t in MODEL_COLUMNS])
 
@@ -110,8 +117,8 @@ class TrainingTable:
         return f"{self.root}/enriched"
 
     @property
-    def complete(self) -> str:
-        return f"{self.root}/complete"
+    def cleaned(self) -> str:
+        return f"{self.root}/cleaned"
 
     @property
     def model_ready(self) -> str:
@@ -175,25 +182,12 @@ def build_training_table(spark: SparkSession, flights: DataFrame, planes: DataFr
     enriched = spark.read.parquet(enriched_path)
     require_rows(enriched, "the lookup joins")
 
-    cleaned = clean_enriched(derive_features(enriched)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        median_row = cleaned.agg(
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY PlaneAge)").alias("m")).first()
-        median_age = None if median_row["m"] is None else int(median_row["m"])
-        obs = {}
-        filled = _observed(cleaned, "cleaned", obs)
-        if median_age is not None:
-            filled = filled.withColumn("PlaneAge", F.coalesce(F.col("PlaneAge"), F.lit(median_age)))
-        complete = _observed(require_non_null(filled, TRAINING_MEASURES), "complete", obs)
-        complete_path = write_parquet(complete, out.complete)
-        counts.update({name: _count(o) for name, o in obs.items()})
-    finally:
-        cleaned.unpersist()
-
-    complete = require_rows(spark.read.parquet(complete_path), "cleaning")
-    model = fit_mahalanobis(complete, TRAINING_MEASURES)
     obs = {}
-    kept = _observed(remove_outliers(complete, TRAINING_MEASURES, p, model), "model_ready", obs)
+    cleaned_path = write_parquet(_observed(clean_enriched(derive_features(enriched)), "cleaned", obs), out.cleaned)
+    cleaned = require_rows(spark.read.parquet(cleaned_path), "cleaning")
+    complete = require_rows(complete_rows(cleaned), "the check for missing measures")
+    model = fit_mahalanobis(complete, TRAINING_MEASURES)
+    kept = _observed(remove_outliers(_observed(complete, "complete", obs), TRAINING_MEASURES, p, model), "model_ready", obs)
     ready_path = write_parquet(model_columns(kept), out.model_ready)
     counts.update({name: _count(o) for name, o in obs.items()})
     _write_counts(spark, counts, STAGES, out.stage_counts)

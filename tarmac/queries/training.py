@@ -16,7 +16,7 @@ from tarmac.operators.impute import fit_fill_values as fill_values
 from tarmac.operators.outliers import flag_outliers, outlier_summary
 from tarmac.operators.profile import correlation_matrix, moments
 from tarmac.plans import selection
-from tarmac.plans.training import STAGES, TrainingTable, build_training_table as build
+from tarmac.plans.training import STAGES, TrainingTable, build_training_table as build, complete_rows
 from tarmac.sources import tables
 from tarmac.sources.contracts import validate_schema
 from tarmac.sources.schema import CATEGORICAL_FEATURES, FLIGHT_SCHEMA, MODEL_COLUMNS, TRAINING_MEASURES
@@ -24,7 +24,7 @@ from tarmac.sources.files import write_parquet
 from tarmac.storage import has_version, input_fingerprint, read_latest, work_path
 
 _BUILD_LOCK = threading.Lock()
-_LAYOUT_VERSION = "training-v2"
+_LAYOUT_VERSION = "training-v3"
 
 
 def training_location(spark: SparkSession, base_dir: str) -> TrainingTable:
@@ -52,7 +52,7 @@ def model_ready(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pre_outlier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, enriched rows with filled ages that are complete in the 11 measures."""
-    return read_latest(spark, ensure_training_table(spark, base_dir).complete)
+    return complete_rows(read_latest(spark, ensure_training_table(spark, base_dir).cleaned))
 
 
 def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +163,10 @@ def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_validate_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and RMSE per fold of a 3-fold cross-validation of the ridge pipeline (seed 42)."""
-    rows = models.cross_validate(build_training_table(spark, base_dir), models.linear(), k=3, seed=42)
+    df = build_training_table(spark, base_dir)
+    # Each fold's model is fitted on the two thirds of the rows that the others hold.
+    ridge = models.ridge_with_sample_deviation(df.count() * 2 // 3)
+    rows = models.cross_validate(df, ridge, k=3, seed=42)
     return spark.createDataFrame(rows, "fold int, rows bigint, rmse double")
 
 
