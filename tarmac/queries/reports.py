@@ -325,3 +325,33 @@ SELECT registration, count(*) AS legs, sum(greatest(late_off, 0))::BIGINT AS del
            / sum(greatest(late_off, 0)) END AS inherited_share
 FROM pairs WHERE late_off IS NOT NULL AND before IS NOT NULL GROUP BY registration
 """
+
+
+def carrier_delay_against_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much later each carrier arrives than the others on the same route in the same month.
+
+    Delays are added up per carrier, route and month first, so the comparison
+    within a route sees one row per carrier however busy the route is.
+    """
+    group = ["Origin", "Dest", "Year", "Month"]
+    own = (keep_completed(tables.flights(spark, base_dir)).filter(F.col("ArrDelay").isNotNull())
+           .withColumns({c: F.trim(c) for c in ("UniqueCarrier", "Origin", "Dest")})
+           .groupBy("UniqueCarrier", *group).agg(F.count("*").alias("n"), F.sum("ArrDelay").alias("minutes")))
+    route = Window.partitionBy(*group)
+    rivals = F.sum("n").over(route) - F.col("n")
+    rival_minutes = F.sum("minutes").over(route) - F.col("minutes")
+    gaps = own.withColumn("gap", F.col("minutes") - F.col("n") * F.try_divide(rival_minutes.cast("double"), rivals))
+    return (gaps.filter(F.col("gap").isNotNull()).groupBy("UniqueCarrier")
+            .agg(F.sum("n").alias("flights"), (F.sum("gap") / F.sum("n")).alias("mean_gap")))
+
+
+CARRIER_DELAY_AGAINST_RIVALS_SQL = """
+WITH f AS (
+    SELECT trim(UniqueCarrier) AS UniqueCarrier, trim(Origin) AS Origin, trim(Dest) AS Dest, Year, Month, ArrDelay
+    FROM flights WHERE Cancelled = 0 AND Diverted = 0 AND ArrDelay IS NOT NULL),
+c AS (SELECT UniqueCarrier, Origin, Dest, Year, Month, count(*) AS n, avg(ArrDelay) AS own FROM f GROUP BY ALL),
+r AS (
+    SELECT c.UniqueCarrier, c.Origin, c.Dest, c.Year, c.Month, any_value(c.n) AS n, any_value(c.own) AS own, avg(f.ArrDelay) AS others
+    FROM c JOIN f USING (Origin, Dest, Year, Month) WHERE f.UniqueCarrier <> c.UniqueCarrier GROUP BY ALL)
+SELECT UniqueCarrier, sum(n)::BIGINT AS flights, sum(n * (own - others)) / sum(n) AS mean_gap FROM r GROUP BY ALL
+"""

@@ -94,3 +94,31 @@ def stream_score_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.await_all(jobs.score_stream(_holdout_stream(spark, base_dir), tables.planes(spark, base_dir), model,
                                      out, ckpt))
     return spark.read.parquet(out)
+
+
+def stream_missed_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arriving later-year flights whose late arrival breaks connections to their carrier's onward flights."""
+    out, ckpt = _paths(spark, base_dir, "missed_connections")
+    jobs.await_all(jobs.missed_connection_stream(_holdout_stream(spark, base_dir), out, ckpt))
+    found = spark.read.parquet(out)
+    legs = [c for c in found.columns if c != "missed"]
+    return (found.groupBy(*legs).agg(F.count("*").alias("connections"), F.count_if("missed").alias("missed"))
+            .filter("missed > 0").drop("leg"))
+
+
+STREAM_MISSED_CONNECTIONS_SQL = """
+WITH legs AS (
+    SELECT *, row_number() OVER () AS leg,
+           make_timestamp(Year, Month, DayofMonth, 0, 0, 0) + to_minutes(CRSDepTime // 100 * 60 + CRSDepTime % 100) AS leaves,
+           make_timestamp(Year, Month, DayofMonth, 0, 0, 0) + to_minutes(CRSArrTime // 100 * 60 + CRSArrTime % 100)
+               + to_days(CASE WHEN CRSArrTime < CRSDepTime THEN 1 ELSE 0 END) AS lands
+    FROM (SELECT DISTINCT * FROM holdout_flights)
+    WHERE Cancelled = 0 AND Diverted = 0 AND ArrDelay IS NOT NULL AND DepDelay IS NOT NULL),
+pairs AS (
+    SELECT a.leg, b.leaves + to_minutes(b.DepDelay) < a.lands + to_minutes(a.ArrDelay + 30) AS late
+    FROM legs a JOIN legs b ON trim(a.UniqueCarrier) = trim(b.UniqueCarrier) AND trim(a.Dest) = trim(b.Origin)
+         AND trim(b.Dest) <> trim(a.Origin) AND b.leaves BETWEEN a.lands + to_minutes(30) AND a.lands + to_minutes(240))
+SELECT any_value(Year) AS Year, any_value(Month), any_value(DayofMonth), any_value(CRSDepTime), any_value(trim(UniqueCarrier)), any_value(FlightNum),
+       any_value(TailNum), any_value(trim(Origin)), any_value(trim(Dest)), any_value(ArrDelay), count(*) AS connections, count(*) FILTER (WHERE late) AS missed
+FROM pairs JOIN legs USING (leg) GROUP BY leg HAVING count(*) FILTER (WHERE late) > 0
+"""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import is_completed
 from tarmac.operators.cleaning import keep_completed
+from tarmac.operators.connections import LONGEST, SHORTEST, connecting_legs, departure_slot, onward_slots
 from tarmac.operators.enrich import bounded_broadcast
 from tarmac.plans.scoring import derive_scoring_columns, match_aircraft, scoring_rows
 from tarmac.plans.training import model_columns
@@ -145,6 +146,26 @@ def score_stream(stream: DataFrame, planes: DataFrame, model, out: str, checkpoi
     return append_parquet(scored, out, checkpoint, available_now)
 
 
+def missed_connection_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every connection between arriving flights of one carrier, and whether it is missed, as soon as both have arrived.
+
+    The stream is joined with itself within the few hours that a connection
+    can take. Rows may come in any order and however late, so no watermark
+    lets go of earlier flights; each distinct row counts once.
+    """
+    legs = connecting_legs(stream)
+    arrivals = legs.select("*", F.xxhash64(*FLIGHT_SCHEMA.names).alias("leg"), F.explode(onward_slots("lands")).alias("slot"))
+    departures = legs.select(F.col("carrier").alias("next_carrier"), F.col("from").alias("airport"), F.col("to").alias("onward"),
+                             F.col("leaves").alias("next_leaves"), F.col("DepDelay").alias("next_delay"), departure_slot("leaves").alias("next_slot"))
+    wait = F.col("next_leaves") - F.col("lands")
+    same = (F.col("carrier") == F.col("next_carrier")) & (F.col("to") == F.col("airport")) & (F.col("slot") == F.col("next_slot"))
+    pairs = arrivals.join(departures, same & wait.between(SHORTEST, LONGEST) & (F.col("onward") != F.col("from")))
+    return append_parquet(pairs.select(
+        "leg", "Year", "Month", "DayofMonth", "CRSDepTime", F.col("carrier").alias("UniqueCarrier"), "FlightNum", "TailNum",
+        F.col("from").alias("Origin"), F.col("to").alias("Dest"), "ArrDelay",
+        (wait + F.col("next_delay") - F.col("ArrDelay") < SHORTEST).alias("missed")), out, checkpoint, available_now)
+
+
 def await_all(query: StreamingQuery) -> None:
     """Wait until an available-now query has processed everything, re-raising its failure."""
     query.awaitTermination()

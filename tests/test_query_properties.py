@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.selection import choose_features
 from tarmac.queries import enrichment, outliers, profiling, sampling, scoring, training
+from tarmac.sources.schema import TRAINING_MEASURES
 from tests.oracle import duck
 
 
@@ -186,3 +188,46 @@ def test_scoring_validates_the_schema_before_any_work(spark, scratch, data_dir):
     with pytest.raises(SchemaMismatchError, match="TailNum.*TaxiOut|TaxiOut.*TailNum"):
         scoring.score_and_evaluate(spark, folder)
     assert not training.has_version(spark, training.model_path(spark, folder))  # no model was trained
+
+
+def test_profiles_of_the_rows_before_outlier_removal(spark, small):
+    table = training.pre_outlier(spark, small).select(*TRAINING_MEASURES).toPandas().astype(float)
+    for r in training.training_table_profile(spark, small).collect():
+        assert (r["n"], r["mean"], r["stddev"]) == (len(table), pytest.approx(table[r["column"]].mean()), pytest.approx(table[r["column"]].std()))
+    want = table.corr()
+    for a, b, r in training.training_correlations(spark, small).collect():
+        assert r == pytest.approx(want[a][b], abs=1e-9)
+    flagged = {r["is_outlier"]: r["rows"] for r in training.training_outlier_summary(spark, small).collect()}
+    assert sum(flagged.values()) == len(table) and flagged[False] == training.build_training_table(spark, small).count()
+
+
+def test_cross_validation_error_is_that_of_a_closed_form_ridge(spark, small):
+    df = training.build_training_table(spark, small)
+    rows = training.encode_feature_vectors(spark, small).collect()
+    x = np.array([r["features"] for r in rows])
+    y = np.array([r["ArrDelay"] for r in rows])
+    fold, errors = np.random.default_rng(1).integers(0, 3, len(y)), []
+    for k in range(3):
+        own, label = x[fold != k], y[fold != k]
+        c = np.cov(own, rowvar=False, bias=True)
+        beta = np.linalg.pinv(c + 0.1 / label.std(ddof=1) * np.diag(np.diag(c))) @ ((own - own.mean(0)) * (label - label.mean())[:, None]).mean(0)
+        errors.append(np.sqrt(np.mean((label.mean() + (x[fold == k] - own.mean(0)) @ beta - y[fold == k]) ** 2)))
+    got = [r["rmse"] for r in training.cross_validate_ridge(spark, small).collect()]
+    assert df.count() == len(y) and np.mean(got) == pytest.approx(np.mean(errors), rel=0.05)
+
+
+def test_a_column_gives_way_only_to_one_that_enters(spark):
+    # a and b, and b and c, are nearly the same; a says most about the label, then b, then c.
+    rng = np.random.default_rng(3)
+    x, y, z = rng.normal(size=(3, 4000))
+    a, b, c = x, x + 0.4 * y, x + 0.8 * y
+    rows = [(*map(float, r), "l" + str(i % 2)) for i, r in enumerate(zip(a, b, c, a + 0.1 * z))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, label double, level string")
+    chosen = {r["column"]: r["reason"] for r in choose_features(spark, df, ["c", "b", "a"], ["level"], "label", ["a", "b"], {}).collect()}
+    assert (chosen["a"], chosen["b"], chosen["c"]) == ("kept", "collinear with a", "kept")
+
+
+def test_chosen_features_of_the_training_table(spark, small):
+    rows = {r["column"]: r for r in training.choose_model_features(spark, small).collect()}
+    assert rows["DepDelay"]["selected"] and rows["DepDelay"]["label_corr"] > 0.5
+    assert {r["kind"] for r in rows.values()} == {"numeric", "categorical"} and len(rows) == 23

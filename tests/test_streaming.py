@@ -95,3 +95,24 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
     for query in (streams.stream_carrier_on_time_stats, streams.stream_aircraft_match_rate, streams.stream_prepare_scoring_rows):
         in_folder, in_file = (sorted(map(str, query(spark, base).collect())) for base in (str(tmp_path), f"{data_dir}/sf0.001"))
         assert in_folder == in_file and in_file
+
+
+def test_missed_connections_across_batches_and_restarts(spark, scratch):
+    landing, out, ckpt = (f"{scratch}/{name}" for name in ("landing", "out", "ckpt"))
+    onward = dict(Origin="BBB", Dest="CCC", CRSDepTime=1245, CRSArrTime=1400, DepDelay=0)
+    first = fr.flights(spark, {**onward, "FlightNum": 1}, {**onward, "FlightNum": 2, "DepDelay": 60}, {**onward, "FlightNum": 3, "Dest": "AAA"})
+    _land(first, landing, "a")
+
+    def found():
+        stream = parquet_file_stream(spark, landing + "/*", "*.parquet", schema=first.schema, max_files_per_trigger=1)
+        jobs.await_all(jobs.missed_connection_stream(stream, out, ckpt))
+        rows = spark.read.parquet(out).collect()
+        return sorted((r.FlightNum, r.missed) for r in rows)
+
+    assert found() == []
+    # The arrival lands late, and its row twice, after the flights that it connects to.
+    late = fr.flights(spark, dict(FlightNum=9, ArrDelay=40), dict(FlightNum=9, ArrDelay=40))
+    _land(late, landing, "b")
+    assert found() == [(9, False), (9, True)]
+    _land(late, landing, "c")
+    assert found() == [(9, False), (9, True)]
