@@ -2,9 +2,11 @@
 
 A template is written as words with markup: `[...]` may be left out, and
 `{n}` stands for up to n words of any kind (a name, a year). `{-word}` stands
-for any number of words up to where the template first goes on, and ends
-without a match at the next `word`. It is compiled into an automaton over words, which accepts a passage only when all its
-mandatory words match exactly and in order.
+for any number of words but `word`, up to where the template goes on; with a
+word from the template's beginning, names of any length fit, and no passage
+runs into the next license. A template is compiled into an automaton over
+words, which accepts a passage only when all its mandatory words match exactly
+and in order.
 """
 
 from __future__ import annotations
@@ -38,16 +40,16 @@ BSD_CONDITIONS = (
     "list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution")
 BSD_ADVERTISING = (
     "[3] [c] all advertising materials mentioning features or use of this software must display the following "
-    "[acknowledgement] [acknowledgment] this product includes software developed by {20}")
+    "[acknowledgement] [acknowledgment] this product includes software developed by {-redistribution}")
 BSD_NAMES = [
-    "[3] [4] [c] [d] neither the {1} of {20} nor the names of {3} contributors may be used to endorse or promote products "
+    "[3] [4] [c] [d] neither the {1} of {-redistribution} nor the names of {3} contributors may be used to endorse or promote products "
     "derived from this software without specific prior written permission",
-    "[3] [4] [c] [d] the name [s] of {20} may not be used to endorse or promote products derived from this software "
+    "[3] [4] [c] [d] the name [s] of {-redistribution} may not be used to endorse or promote products derived from this software "
     "without specific prior written permission",
 ]
 BSD_DISCLAIMER = (
-    "this software is provided [by {20}] as is and any express or implied warranties including but not limited to the implied "
-    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {20} be liable for "
+    "this software is provided [by {-redistribution}] as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {-redistribution} be liable for "
     "any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of "
     "substitute goods or services loss of use data or profits or business interruption however caused and on any theory of "
     "liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the "
@@ -61,7 +63,7 @@ TEMPLATES = [
             "the following conditions the above copyright notice and this permission notice [including the next paragraph] "
             "shall be included in all copies or substantial portions of the software the software is provided as is without "
             "warranty of any kind express or implied including but not limited to the warranties of merchantability fitness "
-            "for a particular purpose and [noninfringement] [non infringement] in no event shall {20} be liable for any claim "
+            "for a particular purpose and [noninfringement] [non infringement] in no event shall {-permission} be liable for any claim "
             "damages or other liability whether in an action of contract tort or otherwise arising from out of or in "
             "connection with the software or the use or other dealings in the software"),
     ("mit-opening", MIT_OPENING),
@@ -73,8 +75,8 @@ TEMPLATES = [
     *[("bsd-4-clause", f"{BSD_CONDITIONS} {BSD_ADVERTISING} {names} {BSD_DISCLAIMER}") for names in BSD_NAMES],
     ("bsd-opening", BSD_OPENING),
     ("isc", f"{ISC_OPENING} provided that the above copyright notice and this permission notice appear in all copies the "
-            "software is provided as is and {20} [disclaims] [disclaim] all warranties with regard to this software including "
-            "all implied warranties of merchantability and fitness in no event shall {20} be liable for any special direct "
+            "software is provided as is and {-permission} [disclaims] [disclaim] all warranties with regard to this software including "
+            "all implied warranties of merchantability and fitness in no event shall {-permission} be liable for any special direct "
             "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether "
             "in an action of contract negligence or other tortious action arising out of or in connection with the use or "
             "performance of this software"),
@@ -95,30 +97,29 @@ WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() els
 
 @dataclass(frozen=True)
 class Automaton:
-    """States from 0 on; the last one accepts. A step under None takes any word.
+    """States from 0 on; the last one accepts. A step under None takes any word but that of the state in `barred`.
 
-    With `stop`, the first accepted passage counts, and none goes past that word.
+    Of an automaton with barred words, the shortest accepted passage counts, else the longest.
     """
 
     label: str
     start: bytes
     begin: frozenset[int]
     steps: list[dict[bytes | None, frozenset[int]]]
-    stop: bytes | None = None
+    barred: dict[int, bytes]
 
-    def longest(self, words: list[bytes], first: int) -> int:
-        """Words in the longest accepted passage that starts at `first`; 0 if none does."""
+    def passage(self, words: list[bytes], first: int) -> int:
+        """Words in the accepted passage that starts at `first`; 0 if none does."""
         states, best = self.begin, 0
         for length in range(1, len(words) - first + 1):
             word = words[first + length - 1]
-            if word == self.stop and length > 1:
-                break
-            states = frozenset().union(*(self.steps[s].get(w, frozenset()) for s in states for w in (word, None)))
+            states = frozenset().union(*(self.steps[s].get(w, frozenset()) for s in states
+                                         for w in ((word,) if self.barred.get(s) == word else (word, None))))
             if not states:
                 break
             if len(self.steps) - 1 in states:
                 best = length
-                if self.stop:
+                if self.barred:
                     break
         return best
 
@@ -128,7 +129,7 @@ def compile_template(label: str, template: str) -> Automaton:
     steps: list[list[tuple[bytes | None, int]]] = [[]]
     skips: list[set[int]] = [set()]
     opened: list[int] = []
-    stop = None
+    barred: dict[int, bytes] = {}
 
     def then(word: bytes | None) -> None:
         steps[-1].append((word, len(steps)))
@@ -141,8 +142,12 @@ def compile_template(label: str, template: str) -> Automaton:
         elif part == "]":
             skips[opened.pop()].add(len(steps) - 1)
         elif part[:2] == "{-":
-            stop = part[2:-1].encode()
-            steps[-1].append((None, len(steps) - 1))
+            region = len(steps) - 1
+            barred[region] = part[2:-1].encode()
+            steps[region].append((None, region))
+            skips[region].add(region + 1)
+            steps.append([])
+            skips.append(set())
         elif part[0] == "{":
             for _ in range(int(part[1:-1])):
                 skips[-1].add(len(steps))
@@ -154,7 +159,7 @@ def compile_template(label: str, template: str) -> Automaton:
         reach[s] = frozenset([s]).union(*(reach[t] for t in skips[s]))
     start = re.match(r"[^\[{]+", template)[0].strip()
     return Automaton(label, f" {start} ".encode(), reach[0], [
-        {word: reach[to] for word, to in own} for own in steps], stop)
+        {word: reach[to] for word, to in own} for own in steps], barred)
 
 
 def find_templates(words: list[bytes], automata: list[Automaton]) -> list[tuple[str, int, int]]:
@@ -163,9 +168,10 @@ def find_templates(words: list[bytes], automata: list[Automaton]) -> list[tuple[
     found = []
     for automaton in automata:
         at = line.find(automaton.start)
+        first = counted = 0
         while at >= 0:
-            first = line.count(b" ", 0, at)
-            if length := automaton.longest(words, first):
+            first, counted = first + line.count(b" ", counted, at), at
+            if length := automaton.passage(words, first):
                 found.append((automaton.label, first, length))
             at = line.find(automaton.start, at + 1)
     return found

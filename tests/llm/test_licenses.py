@@ -1,4 +1,5 @@
 import re
+import time
 
 from tarmac.llm import licenses
 
@@ -55,14 +56,14 @@ def test_phrases_match_by_hand(spark, data_dir):
 
 def test_optional_and_replaceable_regions():
     automaton = licenses.compile_template("x", "a b [c [d]] {2} e")
-    accepts = lambda line: automaton.longest(line.encode().split(), 0)
+    accepts = lambda line: automaton.passage(line.encode().split(), 0)
     assert [accepts(x) for x in ("a b e", "a b c e", "a b c d e", "a b q q e", "a b c d q q e z")] == [3, 4, 5, 5, 7]
     assert [accepts(x) for x in ("a b", "a e", "a b q q q e", "a c b e", "")] == [0] * 5
 
 
 def test_notices_of_any_length():
     notice = licenses.compile_template("x", dict(licenses.TEMPLATES)["all-rights-reserved"])
-    accepts = lambda line: notice.longest(line.encode().split(), 0)
+    accepts = lambda line: notice.passage(line.encode().split(), 0)
     regents = "copyright c 1990 1993 the regents of the university of california all rights reserved"
     assert accepts(regents) == accepts(f"{regents} and more all rights reserved") == 14
     assert accepts("copyright c " + "2001 " * 500 + "all rights reserved") == 505
@@ -87,3 +88,35 @@ def test_template_labels(spark, odd_docs, no_docs):
     assert [got[i] for i in (5, 6, 7, 8, 9, 10)] == ["", "all-rights-reserved", "", "apache-2", "", "gpl"]
     assert licenses.scan_licenses(odd_docs, licenses.PHRASES, licenses.TEMPLATES).count() == 12
     assert licenses.scan_licenses(no_docs, licenses.PHRASES, licenses.TEMPLATES).count() == 0
+
+
+def labels_of(text):
+    words = text.encode().translate(licenses.WORD_BYTES).split()
+    automata = [licenses.compile_template(*t) for t in licenses.TEMPLATES]
+    return [label for label, _, _ in licenses.longest_from_each(licenses.find_templates(words, automata))]
+
+
+def test_names_of_any_length():
+    # Made-up holders of a license.
+    holders = " ".join(f"Holder{i} and" for i in range(40)) + " Sons"
+    mit = MIT.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", holders)
+    assert holders in mit and labels_of(mit) == ["mit"] and labels_of(mit + " " + MIT) == ["mit", "mit"]
+    bsd = BSD % NAMES.replace("the copyright holder", holders)
+    assert labels_of(bsd) == labels_of(BSD % NAMES) == ["bsd-3-clause"] and labels_of(BSD % "") == ["bsd-2-clause"]
+    # A text that breaks off in the names does not borrow the end of the next one.
+    cut = MIT[:MIT.index("THE AUTHORS")]
+    assert labels_of(f"{cut} {MIT}") == ["mit-opening", "mit"]
+
+
+def test_time_grows_with_the_text():
+    automata = [licenses.compile_template(*t) for t in licenses.TEMPLATES]
+    cut = MIT[:MIT.index("THE AUTHORS")]
+    for text in ("under the gnu general public license ", cut, "copyright (c) "):
+        words = text.encode().translate(licenses.WORD_BYTES).split()
+        seconds = []
+        for copies in (20_000 // len(words), 160_000 // len(words)):
+            start = time.process_time()
+            licenses.find_templates(words * copies, automata)
+            seconds.append(time.process_time() - start)
+        # Eight times the text; the square would be 64 times.
+        assert seconds[1] < 24 * seconds[0]
