@@ -34,9 +34,11 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
 
     Rows that repeat both id and text are one document and come out once.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), text_key(text_col).alias("own_key"))
-    same = rows.own_id.eqNullSafe(kept.doc_id) & (rows.own_key == kept.text_key)
+    # One plain column for the id, null or not, so that both steps below need the rows dealt out alike, and only once.
+    plain = lambda doc_id: F.coalesce(F.concat(F.lit("="), doc_id.cast("string")), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), plain(F.col(id_col)).alias("own_id"), text_key(text_col).alias("own_key"))
+    named = kept.select(plain(F.col("doc_id")).alias("own_id"), F.col("text_key").alias("own_key"))
     each = Window.partitionBy("own_id", "own_key").orderBy("own_id")
-    return (rows.join(kept, same, "left_semi")
+    return (rows.join(named, ["own_id", "own_key"], "left_semi")
             .withColumn("copy", F.row_number().over(each)).filter("copy = 1")
             .select("row.*"))

@@ -42,3 +42,16 @@ def test_drop_copies_keeps_columns_and_one_row_each(odd_docs, no_docs):
     assert left.columns == odd_docs.columns
     assert sorted(digest(r.text) for r in left.collect()) == sorted({digest(r.text) for r in odd_docs.collect()})
     assert exact_dedup.drop_copies(no_docs).count() == 0
+
+
+def test_texts_are_dealt_out_once(spark, odd_docs):
+    # Too large to be broadcast, as the kept documents of a corpus are.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = exact_dedup.drop_copies(odd_docs.repartition(4))
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        left.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(own_id" in line]
+    assert len(dealt) == 2  # of the documents and of the names of those that stay
