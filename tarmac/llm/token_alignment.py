@@ -125,8 +125,8 @@ class Aligner:
         spaced = " " + text
         # B has no token with a space after other characters, so what lies between spaces can be encoded apart.
         a, b, own = self.first.plain_ids(spaced), b"".join([self.pieces[p] for p in pre_tokens(text)]), spaced.encode()
-        first, second = (memoryview(ids).cast("I").tolist() for ids in (a, b))
-        if self.first.fast.decode_bytes(first) != own or b"".join([self.b_bytes[i] for i in second]) != own:
+        # A byte-level tokenizer changes no byte, so its lengths tell whether all are there.
+        if self.a_sizes[np.frombuffer(a, "u4")].sum() != len(own) or b"".join([self.b_bytes[i] for i in memoryview(b).cast("I")]) != own:
             return b"", b""
         return a, b
 
