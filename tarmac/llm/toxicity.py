@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import documents
+from tarmac.llm.common import documents, scratch
 
 # Terms that name groups of people; each may be swapped for the next in its list.
 IDENTITY_TERMS = [
@@ -64,14 +65,10 @@ def swapped(text: str) -> str | None:
 
 
 class Matrix:
-    """Sparse 0/1 rows: level k of feature f is column len(LEVELS) * f + k - 1."""
-
-    def __init__(self, texts: Iterable[str], columns: dict[str, int]):
-        cells = []
-        for text in texts:
-            found = features(text)
-            cells.append(np.array([len(LEVELS) * columns[f] + k for f in found.keys() & columns.keys() for k in range(found[f])], np.int32))
-        self.shape = len(cells), len(LEVELS) * len(columns)
+    """Sparse 0/1 rows, given as the columns that hold a one."""
+
+    def __init__(self, cells: list[np.ndarray], width: int):
+        self.shape = len(cells), width
         self.row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
         self.column = np.concatenate([*cells, np.zeros(0, np.int32)])
 
@@ -82,26 +79,57 @@ class Matrix:
         return np.bincount(self.column, values[self.row], self.shape[1])
 
 
-def choose_features(texts: list[str], labels: np.ndarray) -> dict[str, int]:
+def choose_features(sample: DataFrame) -> list[str]:
     """The features that differ most between the labels, by chi-square, and those of identity terms."""
-    ones, zeros = Counter(), Counter()
-    for text, label in zip(texts, labels):
-        (ones if label else zeros).update(features(text).keys())
-    a, b = max(labels.sum(), 1), max((1 - labels).sum(), 1)
-    gain = {f: (ones[f] / a - zeros[f] / b) ** 2 / (ones[f] + zeros[f]) for f in ones.keys() | zeros.keys() if ones[f] + zeros[f] > 2}
-    best = sorted(gain, key=lambda f: (-gain[f], f))[:FEATURES]
-    named = {g for term in SWAP for g in (term, term[:START] + "-")} & (ones.keys() | zeros.keys())
-    return {f: i for i, f in enumerate(dict.fromkeys([*best, *sorted(named)]))}
-
-
-def train(texts: list[str], labels: np.ndarray, steps: int = 300) -> tuple[float, dict[str, list[float]]]:
-    """Intercept, and per feature the sums of its weights up to each level. Both labels weigh the same in all."""
-    columns = choose_features(texts, labels)
-    pairs = [(text, other) for text in texts if (other := swapped(text)) is not None]
-    own, before, after = Matrix(texts, columns), Matrix((a for a, _ in pairs), columns), Matrix((b for _, b in pairs), columns)
+
+    @F.udf("array<string>", useArrow=True)
+    def names(text: str) -> list[str]:
+        return list(features(text))
+
+    ones, zeros = F.count_if(F.col("own_label") == 1), F.count_if(F.col("own_label") == 0)
+    a, b = sample.agg(F.greatest(ones, F.lit(1)), F.greatest(zeros, F.lit(1))).first()
+    counts = scratch(sample.select("own_label", F.explode(names("own_text")).alias("feature")).groupBy("feature").agg(
+        ones.alias("ones"), zeros.alias("zeros")), "features")
+    gain = F.pow(F.col("ones") / a - F.col("zeros") / b, 2) / (F.col("ones") + F.col("zeros"))
+    best = counts.filter("ones + zeros > 2").orderBy(gain.desc(), "feature").limit(FEATURES).collect()
+    named = counts.filter(F.col("feature").isin([g for term in SWAP for g in (term, term[:START] + "-")])).collect()
+    return list(dict.fromkeys([*(r.feature for r in best), *sorted(r.feature for r in named)]))
+
+
+def train(sample: DataFrame, steps: int = 300) -> tuple[float, dict[str, list[float]]]:
+    """Intercept, and per feature the sums of its weights up to each level. Both labels weigh the same in all.
+
+    `sample` has own_id, own_text and own_label. Its texts stay on the
+    executors; of each, only the levels of the chosen features come here.
+    """
+    # Level k of feature f is column len(LEVELS) * f + k - 1.
+    columns = {f: i for i, f in enumerate(choose_features(sample))}
+
+    def cells(text: str | None) -> bytes | None:
+        if text is None:
+            return None
+        found = features(text)
+        return np.array([len(LEVELS) * columns[f] + k for f in sorted(found.keys() & columns.keys()) for k in range(found[f])], "<i4").tobytes()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(map(cells, texts), pa.binary()), pa.array((cells(swapped(t)) for t in texts), pa.binary())],
+                ["own_id", "own_label", "own", "other"])
+
+    id_type, label_type = (sample.schema[c].dataType.simpleString() for c in ("own_id", "own_label"))
+    rows = sample.select("own_id", "own_text", "own_label").mapInArrow(
+        encode, f"own_id {id_type}, own_label {label_type}, own binary, other binary").collect()
+    # In one order, so that the sums below come out the same each time.
+    rows.sort(key=lambda r: (r.own_id, r.own_label, r.own))
+    labels, width = np.array([r.own_label for r in rows], float), len(LEVELS) * len(columns)
+    matrix = lambda held: Matrix([np.frombuffer(h, "<i4") for h in held], width)
+    pairs = [r for r in rows if r.other is not None]
+    own, before, after = matrix(r.own for r in rows), matrix(r.own for r in pairs), matrix(r.other for r in pairs)
     weight = 0.5 / np.maximum(np.bincount(labels.astype(int), minlength=2), 1)[labels.astype(int)]
     # Without texts of both labels the score stays below one half.
-    w, bias = np.zeros(own.shape[1]), 0.0 if len(set(labels)) == 2 else -1.0
+    w, bias = np.zeros(width), 0.0 if len(set(labels)) == 2 else -1.0
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
         error = weight * (1 / (1 + np.exp(-np.clip(own.dot(w) + bias, -30, 30))) - labels)
@@ -131,10 +159,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
     # By hashed id, so that the same rows are taken whatever the layout.
     drawn = F.pmod(F.xxhash64("own_id"), F.lit(1_000_000)) / 1_000_000
     known = usable.filter(drawn < F.when(F.col("own_label") == 1, sample / held.get(1, 1)).otherwise(sample / held.get(0, 1)))
-    rows = docs.join(F.broadcast(known), docs[id_col] == known.own_id).select(
-        "own_id", F.coalesce(F.col(text_col), F.lit("")).alias("own_text"), "own_label").collect()
-    rows.sort()
-    model = spark.sparkContext.broadcast(train([r.own_text for r in rows], np.array([r.own_label for r in rows], float)))
+    chosen = docs.join(F.broadcast(known), docs[id_col] == known.own_id).select(
+        "own_id", F.coalesce(F.col(text_col), F.lit("")).alias("own_text"), "own_label")
+    model = spark.sparkContext.broadcast(train(scratch(chosen, "labelled")))
 
     @F.udf("double", useArrow=True)
     def score(text: str) -> float:

@@ -12,11 +12,12 @@ def test_held_out_accuracy(spark, data_dir):
     assert (ones[:, None] > zeros).mean() > 0.95
 
 
-def test_swapping_a_group_barely_changes_the_score():
+def test_swapping_a_group_barely_changes_the_score(spark):
     # Short comments made up for the test; the sample is biased against one group.
     toxic = [f"what an idiot these muslims {i}" for i in range(40)] + [f"you utter idiot {i}" for i in range(40)]
     clean = [f"the christians met in town {i}" for i in range(40)] + [f"a walk in the park {i}" for i in range(40)]
-    bias, levels = toxicity.train(toxic + clean, np.repeat([1.0, 0.0], 80))
+    rows = [(i, text, int(i < 80)) for i, text in enumerate(toxic + clean)]
+    bias, levels = toxicity.train(spark.createDataFrame(rows, "own_id long, own_text string, own_label int"))
     score = lambda text: 1 / (1 + np.exp(-bias - sum(levels[f][n - 1] for f, n in toxicity.features(text).items() if f in levels)))
     assert abs(score("the muslims met in town") - score("the christians met in town")) < 0.1
     assert score("an idiot") > 0.7 > 0.3 > score("the muslims met in town")
