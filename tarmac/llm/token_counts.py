@@ -2,9 +2,10 @@
 
 The model keeps spaces at the start of pieces, so the text falls into
 pre-tokens (a run of spaces and the characters up to the next space) whose
-pieces can be counted apart. The lengths of the most frequent pre-tokens are
-broadcast as a table; a worker encodes any other pre-token once and remembers
-it. Nothing but the bounded summaries of frequent pre-tokens is shuffled.
+pieces can be counted apart. The lengths of pre-tokens that are frequent in a
+sample of the texts are broadcast as a table; a worker encodes any other
+pre-token once and remembers it. Nothing is shuffled. The sample decides how
+often a worker has to encode, never what it counts.
 """
 
 from __future__ import annotations
@@ -19,16 +20,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import documents, scratch
+from tarmac.llm.common import documents
 
 # A run of spaces with what follows up to the next space.
 PRE_TOKEN = re.compile(" +[^ ]*")
-# Pre-tokens that a task reports, and the share of all reported that one has to
-# make up to be in the broadcast table, which so never holds more than 1 / SHARE.
+# Texts in the sample, on average, and the longest that may be in it.
+SAMPLE, SAMPLE_LONGEST = 4_000, 20_000
+# Pre-tokens in the broadcast table, and lengths a worker remembers.
 FREQUENT = 50_000
-SHARE = 2e-6
-# Pre-tokens a task counts at once, and lengths a worker remembers.
-COUNTED = 200_000
 REMEMBERED = 500_000
 # Longer pre-tokens rarely come again and are not remembered.
 LONGEST = 64
@@ -39,18 +38,22 @@ def pre_tokens(text: str) -> list[str]:
     return [p[1:] for p in PRE_TOKEN.findall(" " + text.replace("▁", " "))] if text else []
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Misra-Gries summary of the pre-tokens in a task: COUNTED / 2 at most leave it."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: Counter[str] = Counter()
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            seen.update(pre_tokens(text or ""))
-            if len(seen) > COUNTED:
-                less = sorted(seen.values(), reverse=True)[COUNTED // 2]
-                seen = Counter({p: n - less for p, n in seen.items() if n > less})
-    top = [(p, n) for p, n in seen.most_common(FREQUENT) if n > 1 and len(p) <= LONGEST]
-    yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()),
-                                      pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
+            seen.update(p for p in pre_tokens(text) if len(p) <= LONGEST)
+    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
+
+
+def frequent_pre_tokens(texts: DataFrame) -> list[str]:
+    """The most frequent pre-tokens in a random sample of bounded size."""
+    sample = texts.select("text").sample(min(SAMPLE / max(texts.count(), 1), 1.0), 0).filter(F.length("text") <= SAMPLE_LONGEST)
+    found = sample.mapInArrow(_count, "piece string, n long").toArrow()
+    seen: Counter[str] = Counter()
+    for piece, n in zip(*(c.to_pylist() for c in found.columns)):
+        seen[piece] += n
+    return [p for p, n in seen.most_common(FREQUENT) if n > 1]
 
 
 class Lengths(dict):
@@ -80,12 +83,8 @@ def count_tokens(docs: DataFrame, model: str, limit: int, id_col: str = "doc_id"
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    reported = scratch(texts.select("text").mapInArrow(_frequent, "piece string, n long").groupBy("piece").agg(
-        F.sum("n").alias("n")), "pre-tokens")
-    least = SHARE * (reported.agg(F.sum("n")).first()[0] or 0)
-    frequent = reported.filter(F.col("n") > least)
     encoder = sentencepiece.SentencePieceProcessor(model_file=model)
-    known = spark.sparkContext.broadcast({r.piece: len(encoder.encode(r.piece)) if r.piece else 1 for r in frequent.collect()})
+    known = spark.sparkContext.broadcast({p: len(encoder.encode(p)) if p else 1 for p in frequent_pre_tokens(texts)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = Lengths(model, known.value)

@@ -25,3 +25,9 @@ def test_spacing_and_special_strings(spark, odd_docs, no_docs):
     assert got == {i: len(encoder.encode(t)) for i, t in enumerate(texts)}
     assert token_counts.count_tokens(odd_docs, MODEL, 5).count() == 12
     assert token_counts.count_tokens(no_docs, MODEL, 5).count() == 0
+
+
+def test_counts_need_no_shuffle(spark, odd_docs):
+    plan = token_counts.count_tokens(odd_docs.coalesce(1), MODEL, 5)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
+    assert "word" in token_counts.frequent_pre_tokens(spark.createDataFrame([("a word a word",)] * 3, "text string"))
