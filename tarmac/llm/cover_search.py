@@ -113,13 +113,13 @@ class Search:
 def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each query the k candidates with the highest inner product: query_id, rank, vec_id, score.
 
-    Vectors are arrays of whole numbers of one length. Every row is a
-    candidate, but not for queries of its own id. Ties go to the smaller id.
-    Rows with a null id, a null vector or a null in it take no part; of rows
-    that repeat an id the smallest vector counts.
+    Vectors are arrays of whole numbers. Every row is a candidate, but only
+    for queries of its length and not for those of its own id. Ties go to the
+    smaller id. Rows with a null id, a null or empty vector or a null in it
+    take no part; of rows that repeat an id the smallest vector counts.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("query")).filter(
-        F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+        F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
     rows = scratch(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("query").alias("query")), "vectors")
     total, asked = rows.agg(F.count("*"), F.count_if("query")).first()
     blocks, query_blocks = -(-total // BLOCK) or 1, -(-asked // BLOCK) or 1
@@ -139,7 +139,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                              "score": result.scores[found].astype(np.int64)})
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (queries.unionByName(points).groupBy("query_block", "block")
+    return (queries.unionByName(points).groupBy(F.size("vector"), "query_block", "block")
             .applyInPandas(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

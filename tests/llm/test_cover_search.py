@@ -40,6 +40,12 @@ def test_few_or_no_candidates(spark):
     assert cover_search.top_k(df.limit(0), F.col("vec_id") == 0, 5).count() == 0
 
 
+def test_vectors_only_meet_those_of_their_length(spark):
+    rows = [(0, [1, 1]), (1, [2]), (2, [3, 0]), (3, []), (4, [5]), (5, [1, 2, 3])]
+    got = cover_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), F.col("vec_id") >= 0, 2).collect()
+    assert set(map(tuple, got)) == {(0, 1, 2, 3), (2, 1, 0, 3), (1, 1, 4, 10), (4, 1, 1, 10)}
+
+
 def test_distant_clusters_are_skipped():
     rng = np.random.default_rng(1)
     points = np.concatenate([rng.normal(c, 1, (500, 4)) for c in (-100, 100)])
