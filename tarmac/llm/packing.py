@@ -31,6 +31,8 @@ from tarmac.llm.common import documents, scratch
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token that ends every document.
 END_ID = 2
+# Most rows of a broadcast table; a longer one is joined by a shuffle.
+BROADCAST = 1_000_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -166,8 +168,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     # Pieces are numbered by task and length; what earlier tasks hold comes on top.
     held = pieces.groupBy("part", "length").agg(F.count("*").alias("held"))
     before = F.sum("held").over(Window.partitionBy("length").orderBy("part")) - F.col("held")
-    counts = {r.length: r.n for r in held.groupBy("length").agg(F.sum("held").alias("n")).collect()}
-    runs = plan_sequences(counts, capacity)
+    totals = held.groupBy("length").agg(F.sum("held").alias("n"), F.count("*").alias("tasks")).collect()
+    runs = plan_sequences({r.length: r.n for r in totals}, capacity)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
@@ -175,8 +177,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         run = np.searchsorted((runs[:, 0] << 44) + runs[:, 1], (length.to_numpy() << 44) + number.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": runs[run, 3] + number.to_numpy() - runs[run, 1], "offset": runs[run, 4]})
 
-    # At most `capacity` rows per task; the pieces with their ids stay where they are.
-    return (pieces.join(F.broadcast(held.select("part", "length", before.alias("before"))), ["part", "length"])
+    # Broadcast, the pieces with their ids stay where they are; the table has a row per task and length.
+    earlier = held.select("part", "length", before.alias("before"))
+    if sum(r.tasks for r in totals) <= BROADCAST:
+        earlier = F.broadcast(earlier)
+    return (pieces.join(earlier, ["part", "length"])
             .withColumn("place", place("length", F.col("before") + F.col("number")))
             .select("doc_id", "piece", "start", "length", "ids_crc32", "place.*", *["ids"] * keep_ids))
 

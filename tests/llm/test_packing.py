@@ -78,3 +78,10 @@ def test_plan_covers_every_piece_with_few_sequences():
         halves = sum(n > capacity / 2 for n in lengths)
         thirds = -(-sum(n > capacity / 3 for n in lengths) // 2)
         assert len(places) <= 1.03 * max(halves, thirds, sum(lengths) / capacity) + 1
+
+
+def test_a_long_table_of_tasks_is_not_broadcast(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(packing, "BROADCAST", 0)
+    pieces = packing.pack_documents(odd_docs, TOKENIZER, 2, capacity=50).collect()
+    check_sequences(pieces, 50)
+    assert len({(p.sequence_id, p.offset) for p in pieces}) == len(pieces) > 12
