@@ -33,42 +33,13 @@ from tarmac.llm.token_counts import pre_tokens
 # the length from which a key rarely comes again.
 REMEMBERED, LONGEST = 250_000, 256
 # Between the ids of both tokenizers; no token has this id.
-BETWEEN = b"\xff" * 4
+BETWEEN = 2**32 - 1
 # Pairs that make up more than 1 / FREQUENT of all that documents hold, so never more than FREQUENT, are broadcast.
 FREQUENT = 1_000_000
 # Pairs a task counts before it passes them on.
 COUNTED = 4_000_000
 
 
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Two token lists over the same bytes: (tokens of A and of B in links, ends of groups in A and in B).
-
-    A link is a pair of tokens whose bytes overlap; a group ends where tokens of both end.
-    """
-    if len(a) == 1 or len(b) == 1:
-        return a * len(b), b * len(a), [len(a)], [len(b)]
-    left, right, ends_a, ends_b = [], [], [], []
-    i = j = 0
-    # Bytes by which the token of A ends after that of B.
-    ahead = a_sizes[a[0]] - b_sizes[b[0]]
-    while True:
-        left.append(a[i])
-        right.append(b[j])
-        if ahead < 0:
-            i += 1
-            ahead += a_sizes[a[i]]
-        elif ahead > 0:
-            j += 1
-            ahead -= b_sizes[b[j]]
-        else:
-            i, j = i + 1, j + 1
-            ends_a.append(i)
-            ends_b.append(j)
-            if i == len(a):
-                return left, right, ends_a, ends_b
-            ahead = a_sizes[a[i]] - b_sizes[b[j]]
-
-
 class Memory(dict):
     """Results of a function by its argument, of which the recent ones are kept."""
 
@@ -111,14 +82,40 @@ class Aligner:
         return array("I", self.second.encode(piece) if piece else [self.second.piece_to_id("▁")]).tobytes()
 
     def align_window(self, window: bytes) -> tuple[str, int, bytes]:
-        """(groups, their number, links) of a window, given by its ids."""
+        """(groups, their number, links) of a window, given by its ids.
+
+        A link is a pair of tokens whose bytes overlap; a group ends where tokens of both end.
+        """
         ids = memoryview(window).cast("I").tolist()
-        cut = ids.index(2**32 - 1)
-        a, b = ids[:cut], ids[cut + 1:]
-        left, right, ends_a, ends_b = align(a, b, self.a_lengths, self.b_lengths)
-        a_names, b_names, size = [self.names[i] for i in a], [self.names[i] for i in b], len(self.b_bytes)
-        groups = [",".join(a_names[i:k]) + "|" + ",".join(b_names[j:m]) for i, k, j, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)]
-        return ";".join(groups), len(groups), array(self.pair.char, [x * size + y for x, y in zip(left, right)]).tobytes()
+        names, a_lengths, b_lengths, size = self.names, self.a_lengths, self.b_lengths, len(self.b_bytes)
+        # The second list starts behind the mark between both.
+        i, j, last = 0, ids.index(BETWEEN) + 1, len(ids) - 1
+        x, y = ids[0], ids[j]
+        groups, number, links = "", 1, []
+        left, right = names[x], names[y]
+        # Bytes by which the token of A ends after that of B.
+        ahead = a_lengths[x] - b_lengths[y]
+        while True:
+            links.append(x * size + y)
+            if ahead < 0:
+                i += 1
+                x = ids[i]
+                left += "," + names[x]
+                ahead += a_lengths[x]
+            elif ahead > 0:
+                j += 1
+                y = ids[j]
+                right += "," + names[y]
+                ahead -= b_lengths[y]
+            elif j == last:
+                return f"{groups}{left}|{right}", number, array(self.pair.char, links).tobytes()
+            else:
+                groups += f"{left}|{right};"
+                number += 1
+                i, j = i + 1, j + 1
+                x, y = ids[i], ids[j]
+                left, right = names[x], names[y]
+                ahead = a_lengths[x] - b_lengths[y]
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """Ids of both tokenizers as 32-bit numbers; none if the tokens do not give the text back."""
@@ -138,8 +135,14 @@ class Aligner:
         shared = b_ends[at] == a_ends
         # The last end is shared as well, and ends the last window.
         shared[:-1] &= self.a_spaced[a_ids[1:]] & self.b_spaced[b_ids[np.minimum(at[:-1] + 1, len(b_ids) - 1)]]
-        cuts_a, cuts_b = (4 * (np.nonzero(shared)[0] + 1)).tolist(), (4 * (at[shared] + 1)).tolist()
-        return [self.aligned[a[i:k] + BETWEEN + b[j:m]] for i, k, j, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
+        # Both lists in one, window by window: A's ids, the mark, B's ids. So a window is one slice.
+        cuts_a, cuts_b = np.nonzero(shared)[0] + 1, at[shared] + 1
+        before, window = np.append(0, cuts_b[:-1]), np.arange(len(cuts_a))
+        both = np.full(len(a_ids) + len(b_ids) + len(window), BETWEEN, "u4")
+        both[np.arange(len(a_ids)) + np.repeat(before + window, np.diff(cuts_a, prepend=0))] = a_ids
+        both[np.arange(len(b_ids)) + np.repeat(cuts_a + window + 1, np.diff(cuts_b, prepend=0))] = b_ids
+        ids, ends, aligned = both.tobytes(), (4 * (cuts_a + cuts_b + window + 1)).tolist(), self.aligned
+        return [aligned[ids[i:k]] for i, k in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
