@@ -1,252 +1,200 @@
 """Language-model scores of texts from a probabilistic suffix tree.
 
-The model knows what tends to follow the last few words. A context is kept
-when what follows it diverges from what follows the next shorter one. Contexts
-of real words are counted from a few occurrences on, in tables that grow with
-the corpus and are joined with the texts. Where they are silent or rare, a
-small tree decides, whose symbols are the most frequent words and, for all
-others, their endings. Within a symbol, words are told apart by their counts in
-the corpus, which also make the base score, that of a model without contexts.
-
-The most frequent words are looked up in a broadcast table of fixed size;
-only the others are joined with their counts.
+The model knows what tends to follow the last few words. It is grown context by
+context: one more word into the past is taken in as long as what then follows
+diverges from what follows the shorter context. No length is fixed, and the
+tables that hold the tree grow with the corpus. The shortest context is only
+the ending of the last word, which also helps where words are rare or new.
+
+After a kept context c, of whose N occurrences T distinct words follow often,
+a word w that follows it n times has the chance
+
+    n / (N + T) + backoff(c) * chance after the next shorter context,
+
+and any other word only the second part. backoff(c) is what makes all chances
+add up to one. A text's log10 chance is therefore a plain sum of one number for
+each run of words in it that the tree holds, so texts are scored by looking
+runs up: frequent ones in a broadcast table of fixed size, the rest by a join.
+
+Words and runs of words are named by 64-bit hashes; the top byte of a word's
+tells its ending.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import documents, scratch
 
-# Words that make up more than 1 / FREQUENT of all tokens, so never more than FREQUENT
-# words, are in the broadcast table; of them and of the endings so many are symbols of their own.
-FREQUENT, OWN_WORDS, ENDINGS = 1_000_000, 250, 250
-# Letters of an ending.
-ENDING = 2
-# Longest context, the share of all tokens that one of symbols has to precede, and
-# the tokens that one of real words has to.
-DEPTH, SHARE, LEAST = 3, 0.001, 5
+# Occurrences from which a run of words can be in the tree.
+LEAST = 5
 # Divergence (in nats) from the shorter context from which a context is kept.
-DIVERGENCE = 0.01
-# Tokens that the shorter context's distribution counts for in that of the longer.
+DIVERGENCE = 0.05
+# Tokens that the endings of all words count for in what follows one ending.
 SMOOTHING = 50
 # What every word counts for besides its occurrences.
 EXTRA = 0.1
-# Distinct words a task counts before it passes them on.
-COUNTED = 300_000
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-case (A-Z) words between white space, then the end of the text as an empty one."""
-    return [*(text or "").encode().lower().split(), b""]
+# Places of the broadcast table; the most frequent run of those that share a place has it.
+PLACES = 1 << 20
+# Bits of the broadcast filters that tell which runs may be in a table.
+BITS = 1 << 27
+# Tokens that a task looks at together.
+TOGETHER = 1_000_000
+
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Long texts are hashed in pieces, which end where a word does.
+PIECES = re.compile(rb".{1,1000000}\S*", re.DOTALL)
+BEFORE, END = np.array([1], np.uint64), np.array([2], np.uint64)
+
+
+def mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """One 64-bit hash of two numbers, whose order matters."""
+    x = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (a >> np.uint64(29))
+    x = (x + b) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def words_of(text: str | None) -> np.ndarray:
+    """Hashes of a mark before the text, its lower-case (A-Z) words between white space, and its end."""
+    found = [BEFORE]
+    for piece in PIECES.findall((text or "").encode().lower()):
+        letters = np.frombuffer(piece, np.uint8)
+        at = np.flatnonzero(~WHITE[letters])
+        if len(at):
+            first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+            place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+            names = np.add.reduceat(mixed(place.astype(np.uint64), letters[at].astype(np.uint64)), first)
+            last = np.append(first[1:], len(at)) - 1
+            # Two letters tell the ending: 1 to 255, and 0 for the marks around a text.
+            endings = 1 + (letters[at[last]] + 31 * letters[at[np.maximum(last - 1, first)]].astype(np.uint64)) % np.uint64(255)
+            found.append(names >> np.uint64(8) | endings << np.uint64(56))
+    return np.concatenate([*found, END])
+
+
+def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, the words of their texts (the last column), and the row of each word."""
+    for batch in batches:
+        first, held, size = 0, [], 0
+        for i, text in enumerate(batch.column(batch.num_columns - 1), 1):
+            held.append(words_of(text.as_py()))
+            size += len(held[-1])
+            if size > TOGETHER or i == batch.num_rows:
+                yield batch.slice(first, i - first), np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
+                first, held, size = i, [], 0
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def filter_of(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size that knows every `key`, and few others while there are far fewer keys than BITS."""
+    bit = F.col("key").bitwiseAND(F.lit(BITS - 1)) + 1
+    bits = np.zeros(BITS // 8, np.uint8)
+    for r in keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
+        own = np.frombuffer(r.bits, np.uint8)
+        bits[(r.part - 1) * len(own):r.part * len(own)] = own
+    return bits
+
+
+def ending_pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (before >> np.uint64(56) << np.uint64(8) | after >> np.uint64(56)).astype(np.int64)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(endings, key, n) of every word, the mark before texts and their end; where `endings` is true, of pairs of endings."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(1 << 16, np.int64)
+        for _, words, row in passages(batches):
+            pairs += np.bincount(ending_pairs(words[:-1], words[1:])[row[:-1] == row[1:]], minlength=len(pairs))
+            keys, n = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(n), bool)), pa.array(keys.view(np.int64)), pa.array(n)], ["endings", "key", "n"])
+        keys = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(keys), bool)), pa.array(keys), pa.array(pairs[keys])], ["endings", "key", "n"])
+
+    return (texts.select("text").mapInArrow(count, "endings boolean, key long, n long")
+            .groupBy("endings", "key").agg(F.sum("n").alias("n")))
+
+
+def after_endings(pairs: DataFrame, words: DataFrame, unknown: float) -> np.ndarray:
+    """For each pair of endings, how much likelier words of the second are after the first than anywhere."""
+    seen, alone = np.zeros((256, 256)), np.full(256, unknown)
+    for r in pairs.collect():
+        seen[r.key >> 8, r.key & 255] = r.n
+    for r in words.groupBy(F.shiftrightunsigned("key", 56).alias("ending")).agg(F.sum("chance").alias("chance")).collect():
+        alone[r.ending] += r.chance
+    after = (seen + SMOOTHING * alone / alone.sum()) / (seen.sum(1, keepdims=True) + SMOOTHING)
+    return (after / alone).reshape(-1)
+
+
+def count_runs(texts: DataFrame, size: int, shorter: DataFrame, likelier: Broadcast) -> DataFrame:
+    """(key, prefix, suffix, n, likelier) of the runs of `size` words that occur LEAST times and whose prefix and suffix are in `shorter`."""
+    known = texts.sparkSession.sparkContext.broadcast(filter_of(shorter))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, row in passages(batches):
+            for _ in range(size - 2):
+                keys = mixed(keys[:-1], keys[1:])
+            held = may_hold(known.value, keys)
+            here = np.flatnonzero(held[:-1] & held[1:] & (row[:1 - size] == row[size - 1:]))
+            _, first, n = np.unique(mixed(keys[here], keys[here + 1]), return_index=True, return_counts=True)
+            keys = keys.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[here[first]]), pa.array(keys[here[first] + 1]), pa.array(n)], ["prefix", "suffix", "n"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix, suffix = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+            # Longer contexts have it from the shorter ones.
+            more = likelier.value[ending_pairs(prefix, suffix)] if size == 2 else np.ones(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(mixed(prefix, suffix).view(np.int64)), *batch.columns, pa.array(more)],
+                                             ["key", "prefix", "suffix", "n", "likelier"])
 
+    often = (texts.select("text").mapInArrow(count, "prefix long, suffix long, n long")
+             .groupBy("prefix", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST))
+    return often.mapInArrow(name, "key long, prefix long, suffix long, n long, likelier double")
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter[bytes] = Counter()
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+def grow_tree(texts: DataFrame, words: DataFrame, likelier: Broadcast) -> tuple[list[DataFrame], int]:
+    """What runs of words add to a text's log10 chance, as tables of (key, n, value), and the longest run's length.
 
-    for batch in batches:
-        for text in batch.column(0):
-            seen.update(words_of(text.as_py()))
-            if len(seen) > COUNTED:
-                yield counted()
-                seen.clear()
-    yield counted()
-
-
-def ending(word: bytes) -> str:
-    return word.decode()[-ENDING:]
-
-
-class Symbols(dict):
-    """Number of each frequent word; for any other word -1 - its symbol."""
-
-    def __init__(self, words: list[bytes], counts: list[int]):
-        super().__init__((w, i) for i, w in enumerate(words))
-        # Symbol 0 is the end of a text, which also stands before its first word.
-        own = [w for w in words[:OWN_WORDS] if w]
-        weights: Counter[str] = Counter()
-        for word, n in zip(words, counts):
-            weights[ending(word)] += n if word and word not in own[:OWN_WORDS] else 0
-        self.endings = {e: 1 + len(own) + k for k, (e, _) in enumerate(weights.most_common(ENDINGS))}
-        self.size = 2 + len(own) + len(self.endings)
-        named = {b"": 0} | {w: 1 + k for k, w in enumerate(own)}
-        self.symbols = np.array([named.get(w, self.endings.get(ending(w), self.size - 1)) for w in words], np.int64)
-        self.logs = np.log10(np.array(counts, float) + EXTRA)
-
-    def __missing__(self, word: bytes) -> int:
-        return -1 - (self.endings.get(ending(word), self.size - 1) if word else 0)
-
-    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the words, and their symbols."""
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if not len(self.symbols):
-            return numbers, -1 - numbers
-        return numbers, np.where(numbers < 0, -1 - numbers, self.symbols[np.maximum(numbers, 0)])
-
-
-@dataclass
-class Tree:
-    """Nodes are contexts; below a node, the context that is one symbol longer into the past."""
-
-    children: np.ndarray
-    depths: np.ndarray
-
-    def find(self, texts: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all tokens of the texts: the longest known context, up to `depth`, the symbol, and the text's first token."""
-        flat = np.concatenate([part for t in texts for part in (np.zeros(DEPTH, np.int64), t)])
-        lengths = np.array([len(t) for t in texts])
-        starts = np.cumsum(lengths) - lengths
-        at = np.arange(lengths.sum()) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), lengths)
-        node, alive = np.zeros(len(at), np.int64), np.ones(len(at), bool)
-        for back in range(1, depth + 1):
-            longer = self.children[node, flat[at - back]]
-            alive &= longer > 0
-            node = np.where(alive, longer, node)
-        return node, flat[at], starts
-
-
-def grow_tree(encoded: DataFrame, mass: np.ndarray) -> tuple[Tree, np.ndarray]:
-    """The tree of the encoded texts, and for its nodes log10 of how much likelier than `mass` each symbol is."""
-    size, spark = len(mass), encoded.sparkSession
-    counts = np.zeros((1, size))
-    tree = Tree(np.zeros((1, size), np.int64), np.zeros(1, np.int64))
-    parents = np.zeros(1, np.int64)
-    names: list[tuple[int, ...]] = [()]
-    for depth in range(DEPTH + 1):
-        if depth:
-            # A context's own count is how often its last symbol followed the rest.
-            least = max(SHARE * counts[0].sum(), 1)
-            last = np.nonzero(tree.depths == depth - 1)[0]
-            fresh = [(*names[n], s) for n in last for s in np.nonzero(counts[n] >= least)[0].tolist()]
-            at = {name: i for i, name in enumerate(names)}
-            fresh = [name for name in fresh if name[1:] in at]
-            tree = Tree(np.concatenate([tree.children, np.zeros((len(fresh), size), np.int64)]),
-                        np.concatenate([tree.depths, np.full(len(fresh), depth)]))
-            parents = np.concatenate([parents, [at[name[1:]] for name in fresh]]).astype(np.int64)
-            for i, name in enumerate(fresh, len(names)):
-                tree.children[at[name[1:]], name[0]] = i
-            names += fresh
-            counts = np.concatenate([counts, np.zeros((len(fresh), size))])
-            if not fresh:
-                break
-        shared = spark.sparkContext.broadcast(tree)
-
-        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = shared.value
-            seen = np.zeros(len(own.children) * size, np.int64)
-            for batch in batches:
-                if batch.num_rows:
-                    node, symbol, _ = own.find([np.frombuffer(t.as_py(), "<u2").astype(np.int64) for t in batch.column(0)], depth)
-                    full = own.depths[node] == depth
-                    seen += np.bincount(node[full] * size + symbol[full], minlength=len(seen))
-            cells = np.nonzero(seen)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], ["cell", "n"])
-
-        cells = encoded.select("symbols").mapInArrow(follow, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        np.add.at(counts.reshape(-1), cells.cell.to_numpy(np.int64), cells.n.to_numpy(float))
-
-    # From short to long: smooth with the next shorter context, and test against it.
-    chances, kept = np.tile(mass, (len(names), 1)), np.zeros(len(names), bool)
-    for i in range(len(names)):
-        total, above = counts[i].sum(), chances[parents[i]]
-        chances[i] = (counts[i] + SMOOTHING * above) / (total + SMOOTHING)
-        kept[i] = (chances[i] * np.log(chances[i] / above)).sum() >= DIVERGENCE
-    for i in reversed(range(1, len(names))):
-        # A shorter context stays on the way to a longer one that is kept.
-        kept[parents[i]] |= kept[i]
-        if not kept[i]:
-            tree.children[parents[i], names[i][0]] = 0
-    return tree, np.log10(chances / mass)
-
-
-def word_hash(word: bytes) -> int:
-    """The number that Spark's xxhash64 gives the word."""
-    n = xxhash.xxh64_intdigest(word, 42)
-    return n - (1 << 64) if n >> 63 else n
-
-
-def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """One 64-bit hash of two."""
-    x = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))).view(np.int64)
-
-
-def passages_of(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray, list[np.ndarray]]]:
-    """(row, learnt, hashed words, hashed contexts before each word by depth) of every text; before its first word stand ends."""
-    for batch in batches:
-        for row, learnt, numbers, others in zip(*(c.to_pylist() for c in batch.columns)):
-            numbers = np.frombuffer(numbers, "<i4")
-            words = np.full(DEPTH + len(numbers), word_hash(b""), np.int64)
-            own = words[DEPTH:]
-            own[numbers >= 0] = hashes[numbers[numbers >= 0]]
-            own[numbers < 0] = np.fromiter(map(word_hash, others), np.int64, len(others))
-            contexts = [np.zeros(len(own), np.int64)]
-            for back in range(1, DEPTH + 1):
-                contexts.append(mixed(contexts[-1], words[DEPTH - back:len(words) - back]))
-            yield row, learnt, own, contexts
-
-
-def grow_contexts(passages: DataFrame, hashes: Broadcast, chances: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Contexts of real words that help to predict: (context, total), and what follows them: (context, word, n).
-
-    Both grow with the corpus. A context is kept when each of its words, left
-    out of the counts in turn, is on average likelier by DIVERGENCE after it
-    than after the next shorter one.
+    `words` holds (key, n, chance). A context is tried if it and the next
+    shorter one continue kept contexts, so the tree ends where none is kept.
     """
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            words, *contexts = map(np.concatenate, zip(*held))
-            for depth in range(1, DEPTH + 1):
-                _, first, n = np.unique(mixed(contexts[depth], words), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, (np.full(len(n), depth), contexts[depth - 1][first], contexts[depth][first], words[first], n))],
-                    ["depth", "shorter", "context", "word", "n"])
-            held.clear()
-
-        size = 0
-        for _, _, words, contexts in passages_of(batches, hashes.value):
-            held.append((words, *contexts))
-            size += len(words)
-            if size > COUNTED:
-                yield from counted()
-                size = 0
-        if held:
-            yield from counted()
-
-    seen = scratch(passages.mapInArrow(follow, "depth long, shorter long, context long, word long, n long")
-                   .groupBy("depth", "context", "word").agg(F.first("shorter").alias("shorter"), F.sum("n").alias("n")), "followers")
-    totals = seen.groupBy("depth", "context").agg(F.sum("n").alias("total")).filter(F.col("total") >= LEAST)
-    often = scratch(seen.join(totals, ["depth", "context"]), "frequent-contexts")
-    above = chances.select(F.lit(0).cast("long").alias("shorter"), "word", "chance")
-    kept = []
-    for depth in range(1, DEPTH + 1):
-        own = often.filter(F.col("depth") == depth).join(above, ["shorter", "word"])
-        without = (F.col("n") - 1 + SMOOTHING * F.col("chance")) / (F.col("total") - 1 + SMOOTHING)
-        helps = own.groupBy("context").agg((F.sum(F.col("n") * F.log(without / F.col("chance"))) / F.first("total")).alias("gain"))
-        after = (F.col("n") + SMOOTHING * F.col("chance")) / (F.col("total") + SMOOTHING)
-        level = scratch(own.join(helps, "context").withColumn("kept", F.col("gain") >= DIVERGENCE).select(
-            "context", "word", "n", "total", "kept", F.when(F.col("kept"), after).otherwise(F.col("chance")).alias("chance")), "contexts")
-        above = level.select(F.col("context").alias("shorter"), "word", "chance")
-        kept.append(level.filter("kept"))
-    followers = reduce(DataFrame.union, kept)
-    return scratch(followers.select("context", "total").distinct(), "known-contexts"), followers.select("context", "word", "n")
+    parts, level, size = [], words.filter(F.col("n") >= LEAST), 1
+    while True:
+        runs = scratch(count_runs(texts, size + 1, level, likelier), "runs")
+        runs = (runs.join(level.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
+                .join(level.select(F.col("key").alias("suffix"), F.col("chance").alias("above")), "suffix")
+                .withColumn("above", F.col("above") * F.col("likelier")))
+        # How far the often following words, and all others together, diverge from what the shorter context expects.
+        rest = 1 - F.col("held") / F.col("total")
+        others = F.when(rest > 0, rest * F.log(rest / F.greatest(1 - F.col("covered"), F.lit(1e-12)))).otherwise(0)
+        contexts = scratch(
+            runs.groupBy("prefix").agg(
+                F.first("total").alias("total"), F.sum("n").alias("held"), F.count("*").alias("kinds"), F.sum("above").alias("covered"),
+                F.sum(F.col("n") * F.log(F.col("n") / F.col("above"))).alias("surprise"))
+            .filter((F.col("surprise") - F.col("held") * F.log("total")) / F.col("total") + others >= DIVERGENCE)
+            .select("prefix", (F.col("total") + F.col("kinds")).alias("every"),
+                    ((F.col("total") - F.col("held") + F.col("kinds")) / (F.col("total") + F.col("kinds"))).alias("backoff"),
+                    F.col("total").alias("n")), "contexts")
+        backed = F.col("backoff") * F.col("above")
+        level = scratch(runs.join(contexts.drop("n"), "prefix").withColumn("chance", F.col("n") / F.col("every") + backed)
+                        .select("key", "n", "chance", F.log10(F.col("chance") / backed).alias("value")), "followers")
+        if level.isEmpty():
+            return parts, size
+        parts += [contexts.select(F.col("prefix").alias("key"), "n", F.log10("backoff").alias("value")), level.select("key", "n", "value")]
+        size += 1
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,91 +208,62 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learnt"), F.col(text_col).alias("text"))
-    counts = scratch(texts.filter("learnt").select("text").mapInArrow(_count, "word binary, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "word-counts")
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = sorted(counts.filter(F.col("n") * FREQUENT > tokens).collect(), key=lambda r: (-r.n, r.word))
-    symbols = Symbols([bytes(r.word) for r in frequent], [r.n for r in frequent])
-    table = spark.sparkContext.broadcast((list(symbols), [r.n for r in frequent]))
+    corpus = texts.filter("learnt")
+    counts = scratch(count_words(corpus), "word-counts")
+    words = counts.filter(~F.col("endings")).select("key", "n")
+    is_word = F.col("key") != int(BEFORE[0])
+    tokens, types = words.filter(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     every = tokens + EXTRA * (types + 1)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Symbols(*table.value)
-        for batch in batches:
-            found = []
-            for text in batch.column(2):
-                words = words_of(text.as_py())
-                numbers, own = known.numbers(words)
-                found.append((own.astype("<u2").tobytes(), numbers.astype("<i4").tobytes(), [words[i] for i in np.nonzero(numbers < 0)[0]]))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), *map(pa.array, zip(*found), [pa.binary(), pa.binary(), pa.list_(pa.binary())])],
-                    ["doc_id", "learnt", "symbols", "numbers", "others"])
+    chances = words.withColumn("chance", (F.col("n") + EXTRA) / every)
+    likelier = spark.sparkContext.broadcast(after_endings(counts.filter("endings"), chances.filter(is_word), EXTRA / every))
+    parts, longest = grow_tree(corpus, chances, likelier)
+
+    # `base` is what a known word adds to the score of a model without contexts, in which every token starts as an unknown one.
+    unknown, base = math.log10(EXTRA / every), F.log10((F.col("n") + EXTRA) / EXTRA)
+    alone = words.filter(is_word).select("key", "n", base.alias("value"), base.alias("base"))
+    model = scratch(reduce(DataFrame.union, [alone, *(p.withColumn("base", F.lit(0.0)) for p in parts)])
+                    .groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.sum("base").alias("base")), "model")
+    most = (model.groupBy(F.col("key").bitwiseAND(F.lit(PLACES - 1)).alias("place"))
+            .agg(F.max(F.struct("n", "key", "value", "base")).alias("run")).select("place", "run.key", "run.value", "run.base").toPandas())
+    table = np.zeros(PLACES, [("key", np.uint64), ("value", float), ("base", float)])
+    table["key"][most.place] = most.key.to_numpy(np.int64).view(np.uint64)
+    table["value"][most.place], table["base"][most.place] = most.value, most.base
+    shared = spark.sparkContext.broadcast((table, filter_of(model)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, bits = shared.value
+        for batch, keys, row in passages(batches):
+            sums, asked = np.zeros((3, batch.num_rows)), []
+            tokens = np.bincount(row, minlength=batch.num_rows) - 1
+            inside = row[:-1] == row[1:]
+            sums[0] = np.bincount(row[1:][inside], np.log10(likelier.value)[ending_pairs(keys[:-1], keys[1:])[inside]], batch.num_rows)
+            for size in range(1, longest + 1):
+                if size > 1:
+                    keys = mixed(keys[:-1], keys[1:])
+                here = np.flatnonzero(may_hold(bits, keys) & (row[:len(keys)] == row[size - 1:]))
+                own, at = keys[here], row[here]
+                found = frequent[own & np.uint64(len(frequent) - 1)]
+                hit = found["key"] == own
+                for k, part in enumerate((found["value"], found["base"], found["base"] > 0)):
+                    sums[k] += np.bincount(at[hit], part[hit], batch.num_rows)
+                asked.append((at[~hit], own[~hit]))
+            at, own = map(np.concatenate, zip(*asked))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=batch.num_rows))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *map(pa.array, (tokens, *sums)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own[np.argsort(at, kind="stable")].view(np.int64)))],
+                ["doc_id", "learnt", "n_tokens", "value", "base", "known", "asked"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    encoded = scratch(texts.mapInArrow(encode, f"doc_id {id_type}, learnt boolean, symbols binary, numbers binary, others array<binary>")
-                      .withColumn("row", F.monotonically_increasing_id()), "encoded")
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Symbols(*table.value)
-        held, kinds = np.zeros(known.size, np.int64), np.zeros(known.size, np.int64)
-        for batch in batches:
-            own = known.numbers(batch.column(0).to_pylist())[1]
-            held += np.bincount(own, batch.column(1).to_numpy(), known.size).astype(np.int64)
-            kinds += np.bincount(own, minlength=known.size)
-        yield pa.RecordBatch.from_arrays([pa.array(range(known.size)), pa.array(held), pa.array(kinds)], ["symbol", "n", "types"])
-
-    # What the base score gives to all words of a symbol together.
-    mass = np.full(symbols.size, EXTRA)
-    for r in counts.mapInArrow(weigh, "symbol long, n long, types long").groupBy("symbol").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).collect():
-        mass[r.symbol] += r.n + EXTRA * r.types
-    tree, gains = grow_tree(encoded.filter("learnt"), mass / mass.sum())
-    model = spark.sparkContext.broadcast((tree, gains))
-
-    # What the corpus says of each token: counts of rare words (depth 0), and of the word after each known context.
-    passages = encoded.select("row", "learnt", "numbers", "others")
-    hashes = spark.sparkContext.broadcast(np.array([word_hash(w) for w in symbols], np.int64))
-    contexts, followers = grow_contexts(passages.filter("learnt"), hashes, counts.select(
-        F.xxhash64("word").alias("word"), ((F.col("n") + EXTRA) / every).alias("chance")))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, words, longer in passages_of(batches, hashes.value):
-            for depth in range(1, DEPTH + 1):
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, (np.full(len(words), row), np.arange(len(words)), np.full(len(words), depth), longer[depth], words))],
-                    ["row", "at", "depth", "context", "word"])
-
-    asked = passages.mapInArrow(ask, "row long, at long, depth long, context long, word long").join(contexts, "context")
-    told = asked.join(followers, ["context", "word"], "left").select("row", "at", "depth", F.coalesce("n", F.lit(0)).alias("n"), "total")
-    rare = (encoded.select("row", F.posexplode("others").alias("at", "word")).join(counts, "word")
-            .select("row", F.col("at").cast("long").alias("at"), F.lit(0).cast("long").alias("depth"), "n", F.lit(0).cast("long").alias("total")))
-    facts = told.union(rare).groupBy("row").agg(F.collect_list(F.struct("at", "depth", "n", "total")).alias("facts"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (own, likelier), logs = model.value, Symbols(*table.value).logs
-        for batch in batches:
-            rows = []
-            for symbols, numbers, facts in zip(*(batch.column(c) for c in ("symbols", "numbers", "facts"))):
-                numbers = np.frombuffer(numbers.as_py(), "<i4")
-                node, symbol, _ = own.find([np.frombuffer(symbols.as_py(), "<u2").astype(np.int64)], DEPTH)
-                at, depth, n, total = (facts.values.field(k).to_numpy() for k in range(4)) if facts.is_valid else np.zeros((4, 0), np.int64)
-                others, base = np.nonzero(numbers < 0)[0], np.full(len(numbers), np.log10(EXTRA))
-                base[numbers >= 0] = logs[numbers[numbers >= 0]]
-                base[others[at[depth == 0]]] = np.log10(n[depth == 0] + EXTRA)
-                base -= np.log10(every)
-                chance = 10 ** (base + likelier[node, symbol])
-                for k in range(1, DEPTH + 1):
-                    here = at[depth == k]
-                    chance[here] = (n[depth == k] + SMOOTHING * chance[here]) / (total[depth == k] + SMOOTHING)
-                rows.append((len(numbers), len(numbers) - len(others) + int((depth == 0).sum()), base.sum(), np.log10(chance).sum()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("learnt"), *map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.float64(), pa.float64()])],
-                    ["doc_id", "learnt", "n_tokens", "n_known", "base_score", "score"])
-
-    return encoded.drop("others").join(facts, "row", "left").mapInArrow(
-        score, f"doc_id {id_type}, learnt boolean, n_tokens long, n_known long, base_score double, score double").select(
-        "doc_id", "learnt", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    begun = scratch(texts.mapInArrow(look_up, f"doc_id {id_type}, learnt boolean, n_tokens long, value double, base double, known double, asked array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()), "frequent-runs-scored")
+    rare = (begun.select("row", F.explode("asked").alias("key")).join(model, "key").groupBy("row")
+            .agg(F.sum("value").alias("more"), F.sum("base").alias("more_base"), F.count_if(F.col("base") > 0).alias("more_known")))
+    plus = lambda name, more: F.col(name) + F.coalesce(F.col(more), F.lit(0))
+    return begun.drop("asked").join(rare, "row", "left").select(
+        "doc_id", "learnt", "n_tokens", plus("known", "more_known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("n_tokens") * unknown + plus("base", "more_base")).alias("base_score"),
+        (F.col("n_tokens") * unknown + plus("value", "more")).alias("score"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

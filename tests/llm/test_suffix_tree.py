@@ -17,7 +17,7 @@ def by_hand(texts, learnt):
 
 
 def test_base_scores_match_by_hand_and_contexts_help(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "FREQUENT", 10_000)
+    monkeypatch.setattr(suffix_tree, "PLACES", 1 << 10)
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").collect()}
     want = by_hand(texts, lambda i: zlib.crc32(str(i).encode()) % 10)
     rows = suffix_tree.document_scores(spark, f"{data_dir}/odd").collect()
