@@ -16,6 +16,11 @@ add up to one. A text's log10 chance is therefore a plain sum of one number for
 each run of words in it that the tree holds, so texts are scored by looking
 runs up: frequent ones in a broadcast table of fixed size, the rest by a join.
 
+Long contexts stand in ever fewer places. So only short ones are counted in the
+texts themselves, longer ones in the stretches that hold shorter ones. Once few
+places are left, one task follows them to the end, which may be far where a
+text repeats a word.
+
 Words and runs of words are named by 64-bit hashes; the top byte of a word's
 tells its ending.
 """
@@ -24,7 +29,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -49,6 +55,8 @@ PLACES = 1 << 20
 BITS = 1 << 27
 # Tokens that a task looks at together.
 TOGETHER = 1_000_000
+# Places in the texts from which one task grows the rest of the tree.
+FEW = 1_000_000
 
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Long texts are hashed in pieces, which end where a word does.
@@ -92,6 +100,18 @@ def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
                 first, held, size = i, [], 0
 
 
+def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return ((words, row) for _, words, row in passages(batches))
+
+
+def runs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs of words that `keep_stretches` kept, and the stretch of each."""
+    for batch in batches:
+        for keys, lengths in zip(*batch.columns):
+            lengths = np.frombuffer(lengths.as_py(), np.int64)
+            yield np.frombuffer(keys.as_py(), np.uint64), np.repeat(np.arange(len(lengths)), lengths)
+
+
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys & np.uint64(BITS - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -101,7 +121,7 @@ def filter_of(keys: DataFrame) -> np.ndarray:
     """A filter of fixed size that knows every `key`, and few others while there are far fewer keys than BITS."""
     bit = F.col("key").bitwiseAND(F.lit(BITS - 1)) + 1
     bits = np.zeros(BITS // 8, np.uint8)
-    for r in keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
+    for r in keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
         own = np.frombuffer(r.bits, np.uint8)
         bits[(r.part - 1) * len(own):r.part * len(own)] = own
     return bits
@@ -138,19 +158,65 @@ def after_endings(pairs: DataFrame, words: DataFrame, unknown: float) -> np.ndar
     return (after / alone).reshape(-1)
 
 
-def count_runs(texts: DataFrame, size: int, shorter: DataFrame, likelier: Broadcast) -> DataFrame:
+@dataclass
+class Source:
+    """Where runs of `size` words and longer ones stand: `read` gives those of `size` words and the row of each."""
+
+    table: DataFrame
+    read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+    size: int
+    places: int
+
+    def find(self, size: int, bits: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """Reads the runs of `size` words that `bits` may hold, with their places and rows."""
+        read, more = self.read, size - self.size
+
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for keys, row in read(batches):
+                for _ in range(more):
+                    keys = mixed(keys[:-1], keys[1:])
+                place = np.flatnonzero(may_hold(bits.value, keys) & (row[:len(keys)] == row[more:]))
+                yield keys[place], place, row[place]
+
+        return found
+
+
+def followed(place: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which runs have the next one of their row right behind them, so that both make a longer one."""
+    return np.flatnonzero((np.diff(place) == 1) & (row[:-1] == row[1:]))
+
+
+def keep_stretches(source: Source, level: DataFrame, size: int, places: int) -> Source:
+    """The stretches of the source in which runs of `level` follow each other."""
+    known = level.sparkSession.sparkContext.broadcast(filter_of(level))
+    find = source.find(size, known)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, place, row in find(batches):
+            first = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+            lengths = np.diff(first, append=len(place))
+            several = lengths > 1
+            yield pa.RecordBatch.from_arrays([pa.array([keys[np.repeat(several, lengths)].tobytes()]), pa.array([lengths[several].tobytes()])],
+                                             ["keys", "lengths"])
+
+    kept = scratch(source.table.mapInArrow(keep, "keys binary, lengths binary"), "stretches")
+    known.destroy()
+    return Source(kept, runs_in, size, places)
+
+
+def count_runs(source: Source, size: int, shorter: DataFrame, likelier: Broadcast) -> DataFrame:
     """(key, prefix, suffix, n, likelier) of the runs of `size` words that occur LEAST times and whose prefix and suffix are in `shorter`."""
-    known = texts.sparkSession.sparkContext.broadcast(filter_of(shorter))
+    known = shorter.sparkSession.sparkContext.broadcast(filter_of(shorter))
+    find = source.find(size - 1, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, row in passages(batches):
-            for _ in range(size - 2):
-                keys = mixed(keys[:-1], keys[1:])
-            held = may_hold(known.value, keys)
-            here = np.flatnonzero(held[:-1] & held[1:] & (row[:1 - size] == row[size - 1:]))
+        for keys, place, row in find(batches):
+            here = followed(place, row)
             _, first, n = np.unique(mixed(keys[here], keys[here + 1]), return_index=True, return_counts=True)
-            keys = keys.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[here[first]]), pa.array(keys[here[first] + 1]), pa.array(n)], ["prefix", "suffix", "n"])
+            # Rows with the same prefix together take less room.
+            order = np.argsort(keys[here[first]])
+            here, n, keys = here[first[order]], n[order], keys.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[here]), pa.array(keys[here + 1]), pa.array(n)], ["prefix", "suffix", "n"])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,20 +226,81 @@ def count_runs(texts: DataFrame, size: int, shorter: DataFrame, likelier: Broadc
             yield pa.RecordBatch.from_arrays([pa.array(mixed(prefix, suffix).view(np.int64)), *batch.columns, pa.array(more)],
                                              ["key", "prefix", "suffix", "n", "likelier"])
 
-    often = (texts.select("text").mapInArrow(count, "prefix long, suffix long, n long")
+    often = (source.table.mapInArrow(count, "prefix long, suffix long, n long")
              .groupBy("prefix", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST))
-    return often.mapInArrow(name, "key long, prefix long, suffix long, n long, likelier double")
-
-
-def grow_tree(texts: DataFrame, words: DataFrame, likelier: Broadcast) -> tuple[list[DataFrame], int]:
-    """What runs of words add to a text's log10 chance, as tables of (key, n, value), and the longest run's length.
+    runs = scratch(often.mapInArrow(name, "key long, prefix long, suffix long, n long, likelier double"), "runs")
+    known.destroy()
+    return runs
+
+
+def grow_rest(source: Source, level: DataFrame, likelier: Broadcast) -> DataFrame:
+    """What `grow_tree` finds from `level` on, as one table, by one task that holds the few places left."""
+    names, total, chance = (c.to_numpy() for c in level.select("key", F.col("n").cast("double"), "chance").toArrow().columns)
+    order = np.argsort(names.view(np.uint64))
+    known = level.sparkSession.sparkContext.broadcast((names.view(np.uint64)[order], total[order], chance[order]))
+    size = source.size
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, total, chance = known.value
+        runs, rows, last = [], [], 0
+        for keys, row in runs_in(batches):
+            runs.append(keys)
+            rows.append(row + last)
+            last += len(keys)
+        if not last or not len(names):
+            return
+        keys, row, first = np.concatenate(runs), np.concatenate(rows), size == 1
+        # The run of the level that begins at each place, or -1.
+        run = np.minimum(np.searchsorted(names, keys), len(names) - 1)
+        run[names[run] != keys] = -1
+        while True:
+            here = np.flatnonzero((run[:-1] >= 0) & (run[1:] >= 0) & (row[:-1] == row[1:]))
+            pairs, which, n = np.unique(run[here] * len(names) + run[here + 1], return_inverse=True, return_counts=True)
+            often = np.flatnonzero(n >= LEAST)
+            prefix, suffix = np.divmod(pairs[often], len(names))
+            n = n[often]
+            above = chance[suffix] * (likelier.value[ending_pairs(names[prefix], names[suffix])] if first else 1)
+            held, kinds, covered, surprise = (np.bincount(prefix, of, len(names)) for of in (n, np.ones(len(n)), above, n * np.log(n / above)))
+            rest = 1 - held / total
+            others = rest * np.log(np.where(rest > 0, rest, 1) / np.maximum(1 - covered, 1e-12))
+            context = (kinds > 0) & ((surprise - held * np.log(total)) / total + np.where(rest > 0, others, 0) >= DIVERGENCE)
+            if not context.any():
+                return
+            backoff = (total - held + kinds) / (total + kinds)
+            kept = context[prefix]
+            often, prefix, suffix, n, above = (of[kept] for of in (often, prefix, suffix, n, above))
+            backed = backoff[prefix] * above
+            after = n / (total + kinds)[prefix] + backed
+            fresh = mixed(names[prefix], names[suffix])
+            for key, times, value in ((names[context], total[context], np.log10(backoff[context])), (fresh, n, np.log10(after / backed))):
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times.astype(np.int64)), pa.array(value)], ["key", "n", "value"])
+            number = np.full(len(pairs), -1)
+            number[often] = np.arange(len(often))
+            run = np.full(len(run), -1)
+            run[here] = number[which]
+            names, total, chance, first = fresh, n.astype(float), after, False
+
+    rest = scratch(source.table.coalesce(1).mapInArrow(grow, "key long, n long, value double"), "long-runs")
+    known.destroy()
+    return rest
+
+
+def grow_tree(texts: DataFrame, words: DataFrame, tokens: int, likelier: Broadcast) -> list[DataFrame]:
+    """What runs of words add to a text's log10 chance, as tables of (key, n, value).
 
     `words` holds (key, n, chance). A context is tried if it and the next
     shorter one continue kept contexts, so the tree ends where none is kept.
     """
     parts, level, size = [], words.filter(F.col("n") >= LEAST), 1
+    source = Source(texts.select("text"), words_in, 1, tokens)
     while True:
-        runs = scratch(count_runs(texts, size + 1, level, likelier), "runs")
+        places = level.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        if places <= max(FEW, source.places // 2):
+            source = keep_stretches(source, level, size, places)
+        if places <= FEW:
+            return [*parts, grow_rest(source, level, likelier)]
+        size += 1
+        runs = count_runs(source, size, level, likelier)
         runs = (runs.join(level.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
                 .join(level.select(F.col("key").alias("suffix"), F.col("chance").alias("above")), "suffix")
                 .withColumn("above", F.col("above") * F.col("likelier")))
@@ -191,10 +318,7 @@ def grow_tree(texts: DataFrame, words: DataFrame, likelier: Broadcast) -> tuple[
         backed = F.col("backoff") * F.col("above")
         level = scratch(runs.join(contexts.drop("n"), "prefix").withColumn("chance", F.col("n") / F.col("every") + backed)
                         .select("key", "n", "chance", F.log10(F.col("chance") / backed).alias("value")), "followers")
-        if level.isEmpty():
-            return parts, size
         parts += [contexts.select(F.col("prefix").alias("key"), "n", F.log10("backoff").alias("value")), level.select("key", "n", "value")]
-        size += 1
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,7 +340,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     every = tokens + EXTRA * (types + 1)
     chances = words.withColumn("chance", (F.col("n") + EXTRA) / every)
     likelier = spark.sparkContext.broadcast(after_endings(counts.filter("endings"), chances.filter(is_word), EXTRA / every))
-    parts, longest = grow_tree(corpus, chances, likelier)
+    parts = grow_tree(corpus, chances, tokens, likelier)
 
     # `base` is what a known word adds to the score of a model without contexts, in which every token starts as an unknown one.
     unknown, base = math.log10(EXTRA / every), F.log10((F.col("n") + EXTRA) / EXTRA)
@@ -224,10 +348,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     model = scratch(reduce(DataFrame.union, [alone, *(p.withColumn("base", F.lit(0.0)) for p in parts)])
                     .groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.sum("base").alias("base")), "model")
     most = (model.groupBy(F.col("key").bitwiseAND(F.lit(PLACES - 1)).alias("place"))
-            .agg(F.max(F.struct("n", "key", "value", "base")).alias("run")).select("place", "run.key", "run.value", "run.base").toPandas())
+            .agg(F.max(F.struct("n", "key", "value", "base")).alias("run")).select("place", "run.key", "run.value", "run.base").toArrow())
     table = np.zeros(PLACES, [("key", np.uint64), ("value", float), ("base", float)])
-    table["key"][most.place] = most.key.to_numpy(np.int64).view(np.uint64)
-    table["value"][most.place], table["base"][most.place] = most.value, most.base
+    place, own, value, base_value = (c.to_numpy() for c in most.columns)
+    table["key"][place], table["value"][place], table["base"][place] = own.view(np.uint64), value, base_value
     shared = spark.sparkContext.broadcast((table, filter_of(model)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,16 +361,21 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             tokens = np.bincount(row, minlength=batch.num_rows) - 1
             inside = row[:-1] == row[1:]
             sums[0] = np.bincount(row[1:][inside], np.log10(likelier.value)[ending_pairs(keys[:-1], keys[1:])[inside]], batch.num_rows)
-            for size in range(1, longest + 1):
-                if size > 1:
-                    keys = mixed(keys[:-1], keys[1:])
-                here = np.flatnonzero(may_hold(bits, keys) & (row[:len(keys)] == row[size - 1:]))
-                own, at = keys[here], row[here]
+            place = np.flatnonzero(may_hold(bits, keys))
+            own, at = keys[place], row[place]
+            while True:
                 found = frequent[own & np.uint64(len(frequent) - 1)]
                 hit = found["key"] == own
                 for k, part in enumerate((found["value"], found["base"], found["base"] > 0)):
                     sums[k] += np.bincount(at[hit], part[hit], batch.num_rows)
                 asked.append((at[~hit], own[~hit]))
+                # Both shorter runs of a run in the tree are in it, too.
+                here = followed(place, at)
+                keys = mixed(own[here], own[here + 1])
+                held = may_hold(bits, keys)
+                own, place, at = keys[held], place[here[held]], at[here[held]]
+                if not len(own):
+                    break
             at, own = map(np.concatenate, zip(*asked))
             ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=batch.num_rows))])
             yield pa.RecordBatch.from_arrays(

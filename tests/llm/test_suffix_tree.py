@@ -51,6 +51,21 @@ def test_rare_phrases_are_learnt(spark):
     assert scores[1000].score > scores[1001].score + 2
 
 
+def test_long_contexts_are_the_same_however_many_places_one_task_takes(spark, data_dir, monkeypatch):
+    docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("doc_id", "text")
+    # Made-up texts that repeat one word, whose contexts reach far back.
+    docs = docs.union(spark.createDataFrame([(-i, "again " * (10 + i)) for i in range(1, 5)], "doc_id long, text string"))
+    scores, levels = [], []
+    count_runs = suffix_tree.count_runs
+    monkeypatch.setattr(suffix_tree, "count_runs", lambda *args: levels.append(args[1]) or count_runs(*args))
+    for few in (1_000_000, 200):
+        monkeypatch.setattr(suffix_tree, "FEW", few)
+        scores.append({r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.lit(True)).collect()})
+        # Jobs over the whole corpus are few, however long the contexts.
+        assert len(levels) < 12
+    assert levels and scores[0] == pytest.approx(scores[1])
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     for learn in (F.col("doc_id") > 5, F.lit(False)):
         rows = suffix_tree.score_texts(odd_docs, learn).collect()
