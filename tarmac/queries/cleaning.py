@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import add_schedule_features, audit_columns, lookup_rows, sanitize_strings
+from tarmac.operators.cleaning import (
+    add_schedule_features, audit_columns, deduplicate, lookup_rows, sanitize_strings,
+)
 from tarmac.plans.training import (
     aircraft_dimension, airport_dimension, completed_flights as completed_rows, impute_route_elapsed,
 )
@@ -86,7 +88,7 @@ FROM flights
 
 def deduplicate_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct flight row once (nulls equal, text exact)."""
-    return tables.flights(spark, base_dir).dropDuplicates()
+    return deduplicate(tables.flights(spark, base_dir))
 
 
 DEDUPLICATE_FLIGHTS_SQL = "SELECT DISTINCT * FROM flights"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from tarmac.operators.cleaning import (
-    filter_domain, lookup_rows, normalize_categories, prepare_label, safe_cast,
+    deduplicate, filter_domain, lookup_rows, normalize_categories, prepare_label, safe_cast,
 )
 from tarmac.operators.impute import fit_fill_values, impute_constants, impute_median
 from tarmac.operators.models import linear, param_grid
@@ -27,6 +27,15 @@ def test_category_clean_up_and_label(spark):
     assert labelled.count() == 1 and labelled.schema["ArrDelay"].dataType == T.DoubleType()
 
 
+def test_repeated_rows_meet_before_they_are_grouped(spark, capsys):
+    df = spark.createDataFrame([(1, "a", 0.0), (1, "a", -0.0), (None, "a", 1.5), (None, "a", 1.5), (2, None, None)], "k int, s string, x double")
+    out = deduplicate(df)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(map(tuple, out.collect()), key=str) == [(1, "a", 0.0), (2, None, None), (None, "a", 1.5)]
+
+
 def test_domain_filter(spark):
     df = spark.createDataFrame([(1, 5), (1, None), (1, -1), (None, 3)], "ArrDelay int, PlaneAge int")
     assert filter_domain(df).count() == 2
