@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import (
-    add_schedule_features, audit_columns, deduplicate, lookup_rows, sanitize_strings,
+    add_schedule_features, audit_columns, deduplicate, gather_repeats, lookup_rows, sanitize_strings,
 )
 from tarmac.plans.training import (
     aircraft_dimension, airport_dimension, completed_flights as completed_rows, impute_route_elapsed,
@@ -97,7 +97,7 @@ DEDUPLICATE_FLIGHTS_SQL = "SELECT DISTINCT * FROM flights"
 def duplicate_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct rows, rows repeated at least once and surplus copies of the flight table."""
     f = tables.flights(spark, base_dir)
-    groups = f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    groups = gather_repeats(f).groupBy(*f.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return groups.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
