@@ -1,7 +1,10 @@
 """Mahalanobis scores against a NumPy computation, the chi-square cut-off, and failures."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.functions.stats import SingularCovarianceError, chi2_quantile
 from tarmac.operators.outliers import flag_outliers, mahalanobis_score, remove_outliers
@@ -42,6 +45,15 @@ def test_planted_outlier_is_flagged_and_removed(spark):
     assert kept.count() == flagged.filter("NOT is_outlier").count()
 
 
+def test_removing_outliers_over_many_columns_runs_compiled(spark, capsys):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    columns = [f"c{i}" for i in range(11)]
+    df = spark.range(500).select(*[F.when(F.rand() < 0.99, F.randn(i) * 100).cast("int").alias(c) for i, c in enumerate(columns)]).checkpoint()
+    remove_outliers(df, columns).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_constant_column_is_reported_by_name(spark):
     df = spark.createDataFrame([(float(i), 1.0) for i in range(10)], "a double, k double")
     with pytest.raises(SingularCovarianceError, match="a, k"):
