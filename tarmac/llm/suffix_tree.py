@@ -51,8 +51,10 @@ SMOOTHING = 50
 EXTRA = 0.1
 # Places of the broadcast table; the most frequent run of those that share a place has it.
 PLACES = 1 << 20
-# Bits of the broadcast filters that tell which runs may be in a table.
+# Most bits of the broadcast filters that tell which runs may be in a table.
 BITS = 1 << 27
+# Bits that a filter has for each run in its table, up to BITS.
+ROOM = 128
 # Tokens that a task looks at together.
 TOGETHER = 1_000_000
 # Places in the texts from which one task grows the rest of the tree.
@@ -113,17 +115,20 @@ def runs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(BITS - 1)
+    at = keys & np.uint64(8 * len(bits) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def filter_of(keys: DataFrame) -> np.ndarray:
-    """A filter of fixed size that knows every `key`, and few others while there are far fewer keys than BITS."""
-    bit = F.col("key").bitwiseAND(F.lit(BITS - 1)) + 1
-    bits = np.zeros(BITS // 8, np.uint8)
-    for r in keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
-        own = np.frombuffer(r.bits, np.uint8)
-        bits[(r.part - 1) * len(own):r.part * len(own)] = own
+def filter_of(keys: DataFrame, count: int) -> np.ndarray:
+    """A filter that knows every `key` of a table of `count` rows, and few others while there are far fewer keys than BITS."""
+    # Spark's bitmaps have 2^15 bits.
+    size = min(BITS, 1 << max(15, (ROOM * count - 1).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit(size - 1)) + 1
+    bits = np.zeros(size // 8, np.uint8)
+    found = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    for part, own in zip(*found.columns):
+        own, part = np.frombuffer(own.as_buffer(), np.uint8), part.as_py()
+        bits[(part - 1) * len(own):part * len(own)] = own
     return bits
 
 
@@ -186,9 +191,8 @@ def followed(place: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.flatnonzero((np.diff(place) == 1) & (row[:-1] == row[1:]))
 
 
-def keep_stretches(source: Source, level: DataFrame, size: int, places: int) -> Source:
-    """The stretches of the source in which runs of `level` follow each other."""
-    known = level.sparkSession.sparkContext.broadcast(filter_of(level))
+def keep_stretches(source: Source, known: Broadcast, size: int, places: int) -> Source:
+    """The stretches of the source in which runs of `size` words that the filter `known` may hold follow each other."""
     find = source.find(size, known)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +203,11 @@ def keep_stretches(source: Source, level: DataFrame, size: int, places: int) ->
             yield pa.RecordBatch.from_arrays([pa.array([keys[np.repeat(several, lengths)].tobytes()]), pa.array([lengths[several].tobytes()])],
                                              ["keys", "lengths"])
 
-    kept = scratch(source.table.mapInArrow(keep, "keys binary, lengths binary"), "stretches")
-    known.destroy()
-    return Source(kept, runs_in, size, places)
+    return Source(scratch(source.table.mapInArrow(keep, "keys binary, lengths binary"), "stretches"), runs_in, size, places)
 
 
-def count_runs(source: Source, size: int, shorter: DataFrame, likelier: Broadcast) -> DataFrame:
-    """(key, prefix, suffix, n, likelier) of the runs of `size` words that occur LEAST times and whose prefix and suffix are in `shorter`."""
-    known = shorter.sparkSession.sparkContext.broadcast(filter_of(shorter))
+def count_runs(source: Source, size: int, known: Broadcast, likelier: Broadcast) -> DataFrame:
+    """(key, prefix, suffix, n, likelier) of the runs of `size` words that occur LEAST times and whose prefix and suffix the filter `known` may hold."""
     find = source.find(size - 1, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,9 +229,7 @@ def count_runs(source: Source, size: int, shorter: DataFrame, likelier: Broadcas
 
     often = (source.table.mapInArrow(count, "prefix long, suffix long, n long")
              .groupBy("prefix", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST))
-    runs = scratch(often.mapInArrow(name, "key long, prefix long, suffix long, n long, likelier double"), "runs")
-    known.destroy()
-    return runs
+    return scratch(often.mapInArrow(name, "key long, prefix long, suffix long, n long, likelier double"), "runs")
 
 
 def grow_rest(source: Source, level: DataFrame, likelier: Broadcast) -> DataFrame:
@@ -294,13 +293,16 @@ def grow_tree(texts: DataFrame, words: DataFrame, tokens: int, likelier: Broadca
     parts, level, size = [], words.filter(F.col("n") >= LEAST), 1
     source = Source(texts.select("text"), words_in, 1, tokens)
     while True:
-        places = level.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        places, count = level.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        known = texts.sparkSession.sparkContext.broadcast(filter_of(level, count))
         if places <= max(FEW, source.places // 2):
-            source = keep_stretches(source, level, size, places)
+            source = keep_stretches(source, known, size, places)
         if places <= FEW:
+            known.destroy()
             return [*parts, grow_rest(source, level, likelier)]
         size += 1
-        runs = count_runs(source, size, level, likelier)
+        runs = count_runs(source, size, known, likelier)
+        known.destroy()
         runs = (runs.join(level.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
                 .join(level.select(F.col("key").alias("suffix"), F.col("chance").alias("above")), "suffix")
                 .withColumn("above", F.col("above") * F.col("likelier")))
@@ -348,11 +350,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     model = scratch(reduce(DataFrame.union, [alone, *(p.withColumn("base", F.lit(0.0)) for p in parts)])
                     .groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.sum("base").alias("base")), "model")
     most = (model.groupBy(F.col("key").bitwiseAND(F.lit(PLACES - 1)).alias("place"))
-            .agg(F.max(F.struct("n", "key", "value", "base")).alias("run")).select("place", "run.key", "run.value", "run.base").toArrow())
+            .agg(F.max(F.struct("n", "key", "value", "base")).alias("run")).select("run.key", "run.value", "run.base").toArrow())
     table = np.zeros(PLACES, [("key", np.uint64), ("value", float), ("base", float)])
-    place, own, value, base_value = (c.to_numpy() for c in most.columns)
+    own, value, base_value = (c.to_numpy() for c in most.columns)
+    place = own & (PLACES - 1)
     table["key"][place], table["value"][place], table["base"][place] = own.view(np.uint64), value, base_value
-    shared = spark.sparkContext.broadcast((table, filter_of(model)))
+    del most, own, value, base_value, place
+    shared = spark.sparkContext.broadcast((table, filter_of(model, model.count())))
+    del table
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, bits = shared.value
@@ -386,6 +391,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     id_type = texts.schema["doc_id"].dataType.simpleString()
     begun = scratch(texts.mapInArrow(look_up, f"doc_id {id_type}, learnt boolean, n_tokens long, value double, base double, known double, asked array<long>")
                     .withColumn("row", F.monotonically_increasing_id()), "frequent-runs-scored")
+    for sent in (shared, likelier):
+        sent.destroy()
     rare = (begun.select("row", F.explode("asked").alias("key")).join(model, "key").groupBy("row")
             .agg(F.sum("value").alias("more"), F.sum("base").alias("more_base"), F.count_if(F.col("base") > 0).alias("more_known")))
     plus = lambda name, more: F.col(name) + F.coalesce(F.col(more), F.lit(0))

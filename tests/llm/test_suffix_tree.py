@@ -2,6 +2,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,15 @@ def test_long_contexts_are_the_same_however_many_places_one_task_takes(spark, da
     assert levels and scores[0] == pytest.approx(scores[1])
 
 
+def test_filters_take_room_by_their_keys(spark):
+    names = spark.range(5000).select(F.xxhash64("id").alias("key"))
+    few, more = (suffix_tree.filter_of(names.limit(n), n) for n in (100, 5000))
+    assert len(few) < len(more) < 200_000
+    keys = np.array([r.key for r in names.collect()]).view(np.uint64)
+    assert suffix_tree.may_hold(more, keys).all()
+    assert suffix_tree.may_hold(more, suffix_tree.mixed(keys, 1)).mean() < 0.05
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     for learn in (F.col("doc_id") > 5, F.lit(False)):
         rows = suffix_tree.score_texts(odd_docs, learn).collect()
